@@ -35,10 +35,13 @@ def date_spine(spark: SparkSession, start, end, col: str = "d") -> DataFrame:
     return one.select(F.explode(F.sequence(_lit_date(start), _lit_date(end))).alias(col))
 
 
-def spine_between(bounds: DataFrame, lo: str, hi: str, col: str = "d", step: str | None = None) -> DataFrame:
+def spine_between(
+    bounds: DataFrame, lo: str, hi: str, col: str = "d", step: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Expand a one-row frame of bounds into a spine; empty when either bound is null.
 
-    ``step`` is a SQL interval such as ``'1 month'``; days by default.
+    ``step`` is a SQL interval such as ``'1 month'``; days by default. ``keep`` names bound columns to
+    carry onto every spine row.
     """
     ok = bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
     seq = (
@@ -46,7 +49,7 @@ def spine_between(bounds: DataFrame, lo: str, hi: str, col: str = "d", step: str
         if step is None
         else F.sequence(F.col(lo), F.col(hi), F.expr(f"interval {step}"))
     )
-    return ok.select(F.explode(seq).alias(col))
+    return ok.select(F.explode(seq).alias(col), *keep)
 
 
 def month_spine(bounds: DataFrame, lo: str, hi: str, col: str = "period") -> DataFrame:

@@ -120,7 +120,7 @@ def dim_date(orders: DataFrame, reviews: DataFrame, month_labels=MONTH_NAMES_PL,
         reviews.select(F.to_date("review_creation_date").alias("x"))
     )
     bounds = days.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    spine = spine_between(bounds, "lo", "hi", "d").crossJoin(bounds.select("lo"))
+    spine = spine_between(bounds, "lo", "hi", "d", keep=["lo"])
     return calendar(spine, F.col("lo"), month_labels, season_labels)
 
 
