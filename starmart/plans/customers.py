@@ -13,6 +13,7 @@ from starmart.functions.money import money
 from starmart.functions.text import normal_city, normal_state, normal_zip
 from starmart.functions.timing import elapsed_hours, months_between_floor
 from starmart.operators.quantiles import exact_quantiles
+from starmart.plans import dimensions as D
 
 DELIVERED = "delivered"
 
@@ -150,3 +151,68 @@ def location_match_normalized(dim_customer: DataFrame, dim_location: DataFrame)
         .join(exact, ["zip", "city", "state"], "left")
         .select("customer_sk", "geo_sk", F.coalesce(F.col("exact"), F.lit(False)).alias("exact"))
     )
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over views named after the extracts.
+
+_PERSONS = """
+WITH c AS (SELECT *, row_number() OVER () - 1 AS ord FROM customers),
+fc AS (SELECT customer_id, arg_min_null(customer_unique_id, ord) AS person_id, arg_min_null(customer_state, ord) AS state
+       FROM c GROUP BY customer_id),
+po AS (SELECT fc.person_id, o.order_id, o.order_purchase_timestamp AS purchased_at
+       FROM order_headers o JOIN fc USING (customer_id))"""
+
+REPEAT_CUSTOMER_RATE_SQL = _PERSONS + """,
+pp AS (SELECT person_id, count(DISTINCT order_id) AS n FROM po GROUP BY person_id)
+SELECT CAST(n AS INTEGER) AS orders_per_person, count(*) AS persons, count(*) / (SELECT count(*) FROM pp) AS share
+FROM pp GROUP BY n"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _PERSONS + """,
+pm AS (SELECT DISTINCT person_id, CAST(date_trunc('month', purchased_at) AS DATE) AS m FROM po WHERE purchased_at IS NOT NULL),
+co AS (SELECT person_id, min(m) AS cohort_month FROM pm GROUP BY person_id),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM co GROUP BY cohort_month)
+SELECT co.cohort_month,
+       CAST((year(pm.m) - year(co.cohort_month)) * 12 + month(pm.m) - month(co.cohort_month) AS INTEGER) AS month_offset,
+       count(*) AS persons, sz.cohort_size
+FROM pm JOIN co USING (person_id) JOIN sz USING (cohort_month)
+GROUP BY co.cohort_month, month_offset, sz.cohort_size"""
+
+CUSTOMER_RFM_SQL = _PERSONS + """,
+ref AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS r FROM order_headers),
+pay AS (SELECT order_id, sum(CAST(round_even(payment_value * 100, 0) / 100 AS DECIMAL(12,2))) AS paid
+        FROM (SELECT DISTINCT * FROM payments) GROUP BY order_id),
+per_order AS (SELECT person_id, order_id, max(CAST(purchased_at AS DATE)) AS day FROM po GROUP BY person_id, order_id)
+SELECT person_id, max(day) AS last_purchase, CAST((SELECT r FROM ref) - max(day) AS INTEGER) AS recency_days,
+       count(*) AS orders, CAST(coalesce(sum(paid), 0) AS DECIMAL(22,2)) AS monetary
+FROM per_order LEFT JOIN pay USING (order_id) GROUP BY person_id"""
+
+DELIVERY_TIME_PERCENTILES_SQL = _PERSONS + """,
+dh AS (SELECT fc.state, date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 3600000000.0 AS hours
+       FROM order_headers o JOIN fc USING (customer_id)
+       WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL),
+rk AS (SELECT state, hours, row_number() OVER (PARTITION BY state ORDER BY hours) AS rn,
+              count(*) OVER (PARTITION BY state) AS n FROM dh)
+SELECT state, max(n) AS orders, min(hours) FILTER (WHERE rn = (n + 1) // 2) AS p50_hours,
+       min(hours) FILTER (WHERE rn = (9 * n + 9) // 10) AS p90_hours
+FROM rk GROUP BY state"""
+
+_LOC_OVER_DIMS = D.WAREHOUSE_CTES_SQL
+
+CUSTOMER_LOCATION_MATCH_SQL = _LOC_OVER_DIMS + """,
+loc AS (SELECT zip, city, state, min(geo_sk) AS geo_sk, count(*) AS points FROM d_location GROUP BY zip, city, state)
+SELECT c.customer_sk, l.geo_sk, coalesce(l.points, 0) AS points
+FROM d_customer c LEFT JOIN loc l ON l.zip = c.zip AND l.city = c.city AND l.state = c.state"""
+
+_NZ = "CASE WHEN length(trim({z})) >= 5 THEN trim({z}) ELSE lpad(trim({z}), 5, '0') END"
+_NC = "strip_accents(lower(regexp_replace(trim({c}), ' +', ' ', 'g')))"
+_NS = "upper(trim({s}))"
+
+LOCATION_MATCH_NORMALIZED_SQL = _LOC_OVER_DIMS + f""",
+nl AS (SELECT {_NZ.format(z="zip")} AS nz, {_NC.format(c="city")} AS nc, {_NS.format(s="state")} AS ns, min(geo_sk) AS geo_sk
+       FROM d_location GROUP BY 1, 2, 3),
+ex AS (SELECT DISTINCT zip, city, state FROM d_location)
+SELECT c.customer_sk, nl.geo_sk, ex.zip IS NOT NULL AS exact
+FROM d_customer c
+LEFT JOIN nl ON nl.nz = {_NZ.format(z="c.zip")} AND nl.nc = {_NC.format(c="c.city")} AND nl.ns = {_NS.format(s="c.state")}
+LEFT JOIN ex ON ex.zip = c.zip AND ex.city = c.city AND ex.state = c.state"""

@@ -431,3 +431,34 @@ f_review AS (
 FACT_ORDER_ITEM_SQL = FACT_CTES_SQL + "SELECT * FROM f_item"
 FACT_PAYMENT_SQL = FACT_CTES_SQL + "SELECT * FROM f_payment"
 FACT_REVIEW_SQL = FACT_CTES_SQL + "SELECT * FROM f_review"
+
+LOOKUP_REJECTS_SQL = FACT_CTES_SQL + """,
+flags AS (
+  SELECT o.order_id,
+         EXISTS (SELECT 1 FROM d_customer c WHERE c.customer_id = o.customer_id) AS has_customer,
+         EXISTS (SELECT 1 FROM cust_loc cl WHERE cl.customer_id = o.customer_id) AS has_location,
+         EXISTS (SELECT 1 FROM d_status s WHERE s.status = o.order_status) AS has_status,
+         EXISTS (SELECT 1 FROM d_date t WHERE t.cal_date = CAST(o.order_purchase_timestamp AS DATE)) AS has_date,
+         EXISTS (SELECT 1 FROM d_fx f WHERE f.rate_date = CAST(o.order_purchase_timestamp AS DATE)) AS has_rate
+  FROM order_headers o),
+rej_items AS (
+  SELECT 'order_items' AS source_table, i.ord AS row_index, i.order_id,
+         CASE WHEN f.order_id IS NULL THEN 'order' WHEN NOT f.has_customer THEN 'customer'
+              WHEN NOT EXISTS (SELECT 1 FROM d_product p WHERE p.product_id = i.product_id) THEN 'product'
+              WHEN NOT EXISTS (SELECT 1 FROM d_seller s WHERE s.seller_id = i.seller_id) THEN 'seller'
+              WHEN NOT f.has_status THEN 'status' WHEN NOT f.has_location THEN 'location'
+              WHEN NOT f.has_date THEN 'date' WHEN NOT f.has_rate THEN 'rate' END AS failed_lookup
+  FROM src_items i LEFT JOIN flags f ON f.order_id = i.order_id),
+rej_payments AS (
+  SELECT 'payments' AS source_table, p.ord AS row_index, p.order_id,
+         CASE WHEN f.order_id IS NULL THEN 'order' WHEN NOT f.has_customer THEN 'customer'
+              WHEN NOT f.has_date THEN 'date' WHEN NOT f.has_rate THEN 'rate' END AS failed_lookup
+  FROM src_payments p LEFT JOIN flags f ON f.order_id = p.order_id),
+rej_reviews AS (
+  SELECT 'reviews' AS source_table, r.ord AS row_index, r.order_id,
+         CASE WHEN f.order_id IS NULL THEN 'order' WHEN NOT f.has_customer THEN 'customer'
+              WHEN NOT EXISTS (SELECT 1 FROM d_date t WHERE t.cal_date = CAST(r.review_creation_date AS DATE)) THEN 'date'
+         END AS failed_lookup
+  FROM src_reviews r LEFT JOIN flags f ON f.order_id = r.order_id)
+SELECT * FROM (SELECT * FROM rej_items UNION ALL SELECT * FROM rej_payments UNION ALL SELECT * FROM rej_reviews)
+WHERE failed_lookup IS NOT NULL"""

@@ -30,3 +30,9 @@ def heavy_hitter_products(order_items: DataFrame, min_share: float = 0.01) -> Da
     return counts.where(F.col("_n") >= F.lit(min_share) * total).select(
         "product_id", F.col("_n").cast("double").alias("lines_estimate")
     )
+
+
+# Reference SQL (DuckDB): exact line counts of products with at least one percent of all lines.
+HEAVY_HITTER_PRODUCTS_SQL = """
+SELECT product_id, CAST(count(*) AS DOUBLE) AS lines_estimate FROM order_items GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_items)"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.geo import haversine_km
 from starmart.functions.timing import elapsed_hours
+from starmart.plans.facts import FACT_CTES_SQL
 
 Tables = Mapping[str, DataFrame]
 
@@ -296,3 +297,140 @@ def business_id_conflicts(t: Tables) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the fact and dimension CTEs of ``facts.FACT_CTES_SQL``.
+
+def _over_facts(ctes: str, select: str) -> str:
+    return FACT_CTES_SQL + (",\n" + ctes if ctes else "") + "\n" + select
+
+
+_DIV = "CASE WHEN {d} <> 0 THEN CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END"
+
+PAYMENTS_BY_QUARTER_TYPE_SQL = _over_facts("", """
+SELECT t.year, t.quarter, p.payment_type, count(*) AS payments,
+       CAST(sum(p.amount) AS DECIMAL(22,2)) AS amount, CAST(sum(p.amount_converted) AS DECIMAL(22,2)) AS amount_converted
+FROM f_payment p JOIN d_date t USING (time_sk) GROUP BY t.year, t.quarter, p.payment_type""")
+
+SELLER_LATE_DELIVERY_RATE_SQL = _over_facts("", f"""
+SELECT s.seller_id, count(*) AS lines, count(*) FILTER (WHERE f.is_delivered) AS delivered_lines,
+       count(*) FILTER (WHERE f.is_late) AS late_lines,
+       {_DIV.format(n="count(*) FILTER (WHERE f.is_late)", d="count(*) FILTER (WHERE f.is_delivered)")} AS late_share
+FROM f_item f JOIN d_seller s USING (seller_sk) GROUP BY s.seller_id""")
+
+DELAY_VS_REVIEW_SCORE_SQL = _over_facts(
+    "od AS (SELECT DISTINCT order_id, delay_days FROM f_item WHERE delay_days IS NOT NULL)",
+    """SELECT CAST(od.delay_days AS INTEGER) AS delay_days, count(DISTINCT od.order_id) AS orders, count(*) AS reviews,
+       avg(CAST(r.score AS DOUBLE)) AS avg_score
+FROM od JOIN f_review r USING (order_id) GROUP BY od.delay_days""")
+
+SELLER_RATING_SUMMARY_SQL = _over_facts(
+    """so AS (SELECT DISTINCT s.seller_id, f.order_id FROM f_item f JOIN d_seller s USING (seller_sk)),
+sr AS (SELECT DISTINCT so.seller_id, r.review_id, r.score FROM so JOIN f_review r USING (order_id))""",
+    """SELECT seller_id, count(*) AS reviews, avg(CAST(score AS DOUBLE)) AS avg_score,
+       count(*) FILTER (WHERE score <= 2) AS low_scores
+FROM sr GROUP BY seller_id""")
+
+_ZC = "zc AS (SELECT zip, count(*) AS points, avg(latitude) AS latitude, avg(longitude) AS longitude FROM d_location GROUP BY zip)"
+
+ZIP_CENTROIDS_SQL = _over_facts(_ZC, "SELECT zip, points, latitude, longitude FROM zc")
+
+SELLER_CUSTOMER_DISTANCE_SQL = _over_facts(_ZC, """
+SELECT f.order_id, f.item_no,
+       2 * 6371.0 * asin(sqrt(pow(sin((radians(cz.latitude) - radians(sz.latitude)) / 2), 2)
+         + cos(radians(sz.latitude)) * cos(radians(cz.latitude))
+           * pow(sin((radians(cz.longitude) - radians(sz.longitude)) / 2), 2))) AS distance_km,
+       CASE WHEN f.is_delivered THEN date_diff('microsecond', o.order_purchase_timestamp,
+            o.order_delivered_customer_date) / 3600000000.0 END AS delivery_hours
+FROM f_item f JOIN d_seller s USING (seller_sk) JOIN d_customer c USING (customer_sk)
+LEFT JOIN zc sz ON sz.zip = s.zip LEFT JOIN zc cz ON cz.zip = c.zip
+JOIN order_headers o ON o.order_id = f.order_id""")
+
+REVIEW_RESPONSE_BY_MONTH_SQL = _over_facts("", """
+SELECT d.year, d.month, count(*) AS reviews, count(r.response_hours) AS answered,
+       avg(CAST(r.response_hours AS DOUBLE)) AS avg_response_hours,
+       count(*) FILTER (WHERE r.response_hours < 0) AS negative
+FROM f_review r JOIN d_date d USING (time_sk) GROUP BY d.year, d.month""")
+
+SELLER_MONTHLY_SCORECARD_SQL = _over_facts(
+    f"""sl AS (SELECT s.seller_id, d.year, d.month, f.order_id, f.price, f.is_late, f.is_delivered
+           FROM f_item f JOIN d_seller s USING (seller_sk) JOIN d_date d USING (time_sk)),
+base AS (SELECT seller_id, year, month, count(*) AS lines, CAST(sum(price) AS DECIMAL(22,2)) AS revenue,
+         {_DIV.format(n="count(*) FILTER (WHERE is_late)", d="count(*) FILTER (WHERE is_delivered)")} AS late_share
+         FROM sl GROUP BY seller_id, year, month),
+rv AS (SELECT seller_id, year, month, avg(CAST(score AS DOUBLE)) AS avg_score FROM (
+         SELECT DISTINCT o.seller_id, o.year, o.month, r.review_sk, r.score
+         FROM (SELECT DISTINCT seller_id, year, month, order_id FROM sl) o JOIN f_review r USING (order_id))
+       GROUP BY seller_id, year, month)""",
+    """SELECT b.seller_id, b.year, b.month, b.lines, b.revenue, b.late_share, rv.avg_score
+FROM base b LEFT JOIN rv USING (seller_id, year, month)""")
+
+MONTHLY_REVENUE_BY_STATE_SQL = _over_facts("", """
+SELECT d.year, d.month, c.state, count(*) AS lines, CAST(sum(f.price) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(f.price_converted) AS DECIMAL(22,2)) AS revenue_converted,
+       CAST(sum(f.price_real) AS DECIMAL(22,2)) AS revenue_real, CAST(sum(f.freight) AS DECIMAL(22,2)) AS freight
+FROM f_item f JOIN d_date d USING (time_sk) JOIN d_customer c USING (customer_sk)
+GROUP BY d.year, d.month, c.state""")
+
+CATEGORY_SALES_RANKING_SQL = _over_facts(
+    """g AS (SELECT d.year, d.month, p.category, CAST(sum(f.price_real) AS DECIMAL(22,2)) AS revenue_real,
+         count(*) AS lines, max(p.category_en) AS category_en
+         FROM f_item f JOIN d_date d USING (time_sk) JOIN d_product p USING (product_sk)
+         GROUP BY d.year, d.month, p.category),
+rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+         ORDER BY revenue_real DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank FROM g)""",
+    "SELECT year, month, rank, category, category_en, revenue_real, lines FROM rk WHERE rank <= 10")
+
+TOP_SELLERS_BY_REVENUE_SQL = _over_facts(
+    """ps AS (SELECT s.seller_id, CAST(sum(f.price) AS DECIMAL(22,2)) AS revenue, count(*) AS lines
+          FROM f_item f JOIN d_seller s USING (seller_sk) GROUP BY s.seller_id)""",
+    """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, seller_id ASC) AS INTEGER) AS rank, seller_id, revenue, lines
+FROM ps ORDER BY revenue DESC, seller_id ASC LIMIT 20""")
+
+REAL_VS_NOMINAL_REVENUE_SQL = _over_facts("", f"""
+SELECT d.year, d.month, CAST(sum(f.price) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(f.price_real) AS DECIMAL(22,2)) AS revenue_real,
+       {_DIV.format(n="CAST(sum(f.price_real) AS DECIMAL(22,2))", d="CAST(sum(f.price) AS DECIMAL(22,2))")} AS ratio
+FROM f_item f JOIN d_date d USING (time_sk) GROUP BY d.year, d.month""")
+
+RUNNING_REVENUE_BY_MONTH_SQL = _over_facts(
+    """m AS (SELECT d.year, d.month, CAST(sum(f.price_converted) AS DECIMAL(22,2)) AS revenue_converted
+         FROM f_item f JOIN d_date d USING (time_sk) GROUP BY d.year, d.month)""",
+    """SELECT year, month, revenue_converted,
+       CAST(sum(revenue_converted) OVER (ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(22,2)) AS cumulative
+FROM m""")
+
+FX_EXPOSURE_MONTHLY_SQL = _over_facts(
+    """rm AS (SELECT CAST(date_trunc('month', rate_date) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
+          avg(CAST(CAST(rate AS DECIMAL(10,6)) AS DOUBLE)) AS avg_rate,
+          min(CAST(rate AS DECIMAL(10,6))) AS min_rate, max(CAST(rate AS DECIMAL(10,6))) AS max_rate
+          FROM d_fx GROUP BY 1),
+pm AS (SELECT CAST(date_trunc('month', d.cal_date) AS DATE) AS month, count(*) AS payments,
+          CAST(sum(p.amount) AS DECIMAL(22,2)) AS amount, CAST(sum(p.amount_converted) AS DECIMAL(22,2)) AS amount_converted
+          FROM f_payment p JOIN d_date d USING (time_sk) GROUP BY 1)""",
+    """SELECT rm.month, rm.days, rm.avg_rate, rm.min_rate, rm.max_rate, coalesce(pm.payments, 0) AS payments,
+       CAST(coalesce(pm.amount, 0) AS DECIMAL(22,2)) AS amount,
+       CAST(coalesce(pm.amount_converted, 0) AS DECIMAL(22,2)) AS amount_converted
+FROM rm LEFT JOIN pm USING (month)""")
+
+PAYMENT_MIX_BY_INSTALLMENTS_SQL = _over_facts("", """
+SELECT payment_type, installments, count(*) AS payments, CAST(sum(amount) AS DECIMAL(22,2)) AS amount,
+       count(*) / (SELECT count(*) FROM f_payment) AS share
+FROM f_payment GROUP BY payment_type, installments""")
+
+FREIGHT_SHARE_BY_ROUTE_SQL = _over_facts("", f"""
+SELECT s.state AS seller_state, c.state AS customer_state, count(*) AS lines,
+       CAST(sum(f.freight) AS DECIMAL(22,2)) AS freight, CAST(sum(f.price) AS DECIMAL(22,2)) AS revenue,
+       {_DIV.format(n="CAST(sum(f.freight) AS DECIMAL(22,2))", d="CAST(sum(f.price) AS DECIMAL(22,2))")} AS freight_share
+FROM f_item f JOIN d_seller s USING (seller_sk) JOIN d_customer c USING (customer_sk)
+GROUP BY s.state, c.state""")
+
+BUSINESS_ID_CONFLICTS_SQL = _over_facts("", """
+SELECT 'dim_customer' AS table_name, customer_id AS business_id, count(*) AS rows, CAST(min(customer_sk) AS INTEGER) AS first_sk
+FROM d_customer GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_product', product_id, count(*), CAST(min(product_sk) AS INTEGER) FROM d_product GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_seller', seller_id, count(*), CAST(min(seller_sk) AS INTEGER) FROM d_seller GROUP BY seller_id HAVING count(*) > 1""")

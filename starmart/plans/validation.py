@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.schemas import EXTRACT_SCHEMAS
+
 GROWING_TABLES = (
     "order_items",
     "order_headers",
@@ -51,10 +53,10 @@ def _row_rules(table: str, columns: list[str]) -> list[tuple[str, str, F.Column]
     rules = [("null", c, F.col(c).isNull()) for c in columns]
     if table in ZIP_COLUMNS:
         c = ZIP_COLUMNS[table]
-        rules.append(("zip_format", c, ~F.col(c).rlike("^[0-9]{5}$")))
+        rules.append(("zip_format", c, ~(F.col(c).rlike("^[0-9]{5}$") & (F.length(c) == 5))))
     if table in STATE_COLUMNS:
         c = STATE_COLUMNS[table]
-        rules.append(("state_format", c, ~F.col(c).rlike("^[A-Z]{2}$")))
+        rules.append(("state_format", c, ~(F.col(c).rlike("^[A-Z]{2}$") & (F.length(c) == 2))))
     for c, test in RANGE_RULES.get(table, {}).items():
         rules.append(("range", c, test(F.col(c))))
     return rules
@@ -135,3 +137,38 @@ def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
     for q in quarantine[1:]:
         out_q = out_q.unionByName(q)
     return out_counts, out_q
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), generated from the rules above and the declared extract schemas.
+
+def _validation_sql() -> str:
+    ranges = {
+        ("reviews", "review_score"): "review_score < 1 OR review_score > 5",
+        ("order_items", "price"): "price < 0",
+        ("order_items", "freight_value"): "freight_value < 0",
+        ("payments", "payment_value"): "payment_value < 0",
+    }
+    parts = []
+    for t in GROWING_TABLES:
+        cols = EXTRACT_SCHEMAS[t].names
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, 'null' AS rule, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS bad_rows FROM {t}")
+        if t in ZIP_COLUMNS:
+            c = ZIP_COLUMNS[t]
+            parts.append(f"SELECT '{t}', 'zip_format', '{c}', count(*) FILTER (WHERE NOT regexp_full_match({c}, '[0-9]{{5}}')) FROM {t}")
+        if t in STATE_COLUMNS:
+            c = STATE_COLUMNS[t]
+            parts.append(f"SELECT '{t}', 'state_format', '{c}', count(*) FILTER (WHERE NOT regexp_full_match({c}, '[A-Z]{{2}}')) FROM {t}")
+        for (rt, c), cond in ranges.items():
+            if rt == t:
+                parts.append(f"SELECT '{t}', 'range', '{c}', count(*) FILTER (WHERE {cond}) FROM {t}")
+        parts.append(f"SELECT '{t}', 'repeated', '*', (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))")
+    for t, c, ref, rc in ORPHAN_RULES:
+        parts.append(f"SELECT '{t}', 'orphan', '{c}', count(*) FROM {t} x WHERE x.{c} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{rc} = x.{c})")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_VALIDATION_SQL = _validation_sql()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starmart.operators import audits as A
 from starmart.plans import dimensions as D
 from starmart.plans import facts as FF
-from starmart.plans.schema import DIMENSIONS, FACTS, TABLES, conform
+from starmart.plans.schema import DIMENSIONS, FACTS, FOREIGN_KEYS, TABLES, conform
 from starmart.session import scratch_root
 from starmart.sources.extracts import Extracts
 
@@ -296,3 +296,74 @@ def publish_result(spark: SparkSession, extracts_root: str, name: str, df: DataF
     wh, _ = session_warehouse(spark, extracts_root)
     wh.publish(name, df, new_run_id())
     return wh.table(name)
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the audits and the profile, generated from the declared schemas over the
+# table CTEs of ``facts.FACT_CTES_SQL``.
+
+SQL_TABLE_NAMES = {
+    "dim_customer": "d_customer",
+    "dim_product": "d_product",
+    "dim_location": "d_location",
+    "dim_fx_rate": "d_fx",
+    "dim_date": "d_date",
+    "dim_seller": "d_seller",
+    "dim_order_status": "d_status",
+    "fact_order_item": "f_item",
+    "fact_payment": "f_payment",
+    "fact_review": "f_review",
+}
+
+
+def _audit_sql() -> dict[str, str]:
+    not_null, domain, pk, fk, profile = [], [], [], [], []
+    for t in (*DIMENSIONS, *FACTS):
+        v = SQL_TABLE_NAMES[t]
+        spec = TABLES[t]
+        for c in spec:
+            if not c.nullable:
+                not_null.append(f"SELECT '{t}' AS table_name, '{c.name}' AS column_name, "
+                                f"count(*) FILTER (WHERE {c.name} IS NULL) AS violations FROM {v}")
+            if c.max_length is not None:
+                domain.append(f"SELECT '{t}' AS table_name, '{c.name}' AS column_name, 'length' AS rule, "
+                              f"count(*) FILTER (WHERE length({c.name}) > {c.max_length}) AS violations FROM {v}")
+            if c.int_range is not None:
+                lo, hi = c.int_range
+                domain.append(f"SELECT '{t}', '{c.name}', 'range', "
+                              f"count(*) FILTER (WHERE {c.name} < {lo} OR {c.name} > {hi}) FROM {v}")
+            if c.abs_below is not None:
+                domain.append(f"SELECT '{t}', '{c.name}', 'range', "
+                              f"count(*) FILTER (WHERE abs(CAST({c.name} AS DOUBLE)) >= {c.abs_below!r}) FROM {v}")
+        for i, c in enumerate(spec):
+            profile.append(f"SELECT '{t}' AS table_name, '{c.name}' AS column_name, {i + 1} AS ordinal, "
+                           f"'{c.type}' AS data_type, count(*) AS rows, count({c.name}) AS non_null FROM {v}")
+        k = spec[0].name
+        pk.append(
+            f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) FILTER (WHERE {k} IS NULL) AS null_keys, "
+            f"(SELECT count(*) FROM (SELECT {k} FROM {v} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS duplicate_keys, "
+            f"count(*) FILTER (WHERE {k} < 1 OR {k} > (SELECT count(*) FROM {v})) AS out_of_range FROM {v}"
+        )
+    for fact, col, dim in FOREIGN_KEYS:
+        k = TABLES[dim][0].name
+        fk.append(
+            f"SELECT '{fact}' AS fact_table, '{col}' AS column_name, '{dim}' AS dim_table, count(*) AS orphans "
+            f"FROM {SQL_TABLE_NAMES[fact]} f WHERE f.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {SQL_TABLE_NAMES[dim]} d WHERE d.{k} = f.{col})"
+        )
+    join = "\nUNION ALL\n".join
+    return {
+        "audit_not_null": FF.FACT_CTES_SQL + join(not_null),
+        "audit_domain": FF.FACT_CTES_SQL + join(domain),
+        "audit_primary_key": FF.FACT_CTES_SQL + join(pk),
+        "audit_foreign_keys": FF.FACT_CTES_SQL + join(fk),
+        "table_profile": FF.FACT_CTES_SQL + join(profile),
+    }
+
+
+_AUDIT_SQL = _audit_sql()
+AUDIT_NOT_NULL_SQL = _AUDIT_SQL["audit_not_null"]
+AUDIT_DOMAIN_SQL = _AUDIT_SQL["audit_domain"]
+AUDIT_PRIMARY_KEY_SQL = _AUDIT_SQL["audit_primary_key"]
+AUDIT_FOREIGN_KEYS_SQL = _AUDIT_SQL["audit_foreign_keys"]
+TABLE_PROFILE_SQL = _AUDIT_SQL["table_profile"]
