@@ -1,21 +1,23 @@
 """Staging, auditing and publishing the ten warehouse tables.
 
 A refresh builds every table into a staging folder of its run, audits the staged tables, and only then
-publishes: each table is written with its declared types into a new versioned folder, and the version is
-recorded in an append-only catalog. Readers resolve a table to its latest recorded version, so a
-published table never changes under a reader, nothing is deleted, and a refresh stopped at any point
-leaves the previous version in place.
+publishes: each table is written with its declared types into a new versioned folder, and the versions
+are recorded in an append-only log (dimensions first, then facts). Readers resolve a table to its latest
+published version, so a published table never changes under a reader, nothing is deleted, and a refresh
+stopped at any point leaves the previous versions in place.
 
-Restarting a refresh with the same ``run_id`` reuses every table whose staged or published folder was
-completed (it has a ``_SUCCESS`` marker); the builders are deterministic, so the result is the same as
+The log also records every completed staging write. Restarting a refresh with the same ``run_id``
+skips the tables its log already holds; the builders are deterministic, so the result is the same as
 one uninterrupted run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,18 +32,47 @@ from starmart.sources.extracts import Extracts
 
 PRICE_INDEX = "price_index"
 AUDITS = ("audit_not_null", "audit_domain", "audit_primary_key", "audit_foreign_keys")
+LOG_SCHEMA = "kind string, table_name string, run_id string, path string, rows bigint, logged_at timestamp_ntz"
+
+# Independent tables are written as concurrent Spark jobs; small jobs then share the executors instead
+# of running one after another.
+PARALLEL_JOBS = 4
+_LOG_LOCK = threading.Lock()
+
+
+def run_parallel(tasks: dict[str, Callable[[], object]], workers: int = PARALLEL_JOBS) -> dict[str, object]:
+    """Run independent job-submitting callables on a thread pool; results by name, errors re-raised."""
+    if len(tasks) <= 1 or workers <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
 
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+# Log entries read or written by this process, per warehouse root. Every ``Warehouse`` object of a
+# root shares them, so a refresh and a reader in the same process agree without re-reading the log.
+_LOGS: dict[str, list[tuple]] = {}
+
+
 class Warehouse:
-    """Versioned Parquet tables under ``root`` with an append-only catalog of published versions."""
+    """Versioned Parquet tables under ``root`` with an append-only log of staged and published versions.
+
+    ``new=True`` declares a root this process has just created (no log to read yet).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        if new:
+            _LOGS.setdefault(self.root, [])
 
     # -- paths ------------------------------------------------------------------------------------
     def staged_path(self, run_id: str, name: str) -> str:
@@ -54,57 +85,99 @@ class Warehouse:
         return f"{self.root}/audits/{run_id}/{name}"
 
     @property
-    def catalog_path(self) -> str:
-        return f"{self.root}/_catalog"
-
-    # -- io ---------------------------------------------------------------------------------------
-    def complete(self, path: str) -> bool:
-        """Whether a folder holds a committed Spark write (its ``_SUCCESS`` marker exists)."""
+    def log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    # -- log --------------------------------------------------------------------------------------
+    def log(self) -> list[tuple]:
+        """All log entries ``(kind, table_name, run_id, path, rows, logged_at)``; read once per process."""
+        if self.root not in _LOGS:
+            _LOGS[self.root] = self.reload()
+        return _LOGS[self.root]
+
+    def reload(self) -> list[tuple]:
+        """Read the log from storage, picking up entries written by other processes."""
         try:
-            self.spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-            return True
+            log = self.spark.read.parquet(self.log_path)
+            entries = [tuple(r) for r in log.select(*[f.split()[0] for f in LOG_SCHEMA.split(", ")]).collect()]
         except AnalysisException:
-            return False
+            entries = []
+        _LOGS[self.root] = entries
+        return entries
+
+    def record(self, entries: list[tuple[str, str, str, str, int]]) -> None:
+        """Append entries ``(kind, table_name, run_id, path, rows)`` to the log in one small write."""
+        at = _now()
+        rows = [(*e, at) for e in entries]
+        # Every append gets its own folder, so concurrent writers never share a commit directory.
+        batch = f"{self.log_path}/batch={uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(batch)
+        with _LOG_LOCK:
+            self.log().extend(rows)
+
+    def logged(self, kind: str, name: str, run_id: str) -> tuple | None:
+        for e in self.log():
+            if e[0] == kind and e[1] == name and e[2] == run_id:
+                return e
+        return None
 
-    def write_once(self, df: DataFrame, path: str) -> int | None:
-        """Write ``df`` to a folder of this run unless a committed write is already there.
+    # -- io ---------------------------------------------------------------------------------------
+    def read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
 
-        Returns the written row count, measured in the same pass with an observation.
-        """
-        if self.complete(path):
-            return None
+    def _write(self, df: DataFrame, path: str) -> int:
+        """Write ``df`` to a folder of this run; the row count is observed in the same pass."""
         obs = Observation()
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return int(obs.get["rows"])
 
-    def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
+        """Stage a table for ``run_id`` unless the log shows it was staged already; returns the staged rows."""
+        path = self.staged_path(run_id, name)
+        if self.logged("staged", name, run_id) is None:
+            rows = self._write(df, path)
+            self.record([("staged", name, run_id, path, rows)])
+        return self.read(path)
+
+    def keep_result(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
+        path = self.audit_path(run_id, name)
+        if self.logged("audit", name, run_id) is None:
+            rows = self._write(df, path)
+            self.record([("audit", name, run_id, path, rows)])
+        return self.read(path)
+
+    def stage_many(self, run_id: str, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Stage independent tables concurrently; each is logged as soon as it is written."""
+        return run_parallel({n: (lambda n=n, b=b: self.stage(run_id, n, b())) for n, b in builders.items()})
+
+    def publish_many(self, tables: dict[str, DataFrame], run_id: str) -> dict[str, int]:
+        """Write declared-type versions of ``tables`` concurrently, then record them all in one log append."""
+        counts: dict[str, int] = {}
+        todo = {}
+        for name, staged in tables.items():
+            done = self.logged("published", name, run_id)
+            if done is not None:
+                counts[name] = done[4]
+            else:
+                out = conform(staged, name) if name in TABLES else staged
+                todo[name] = (lambda out=out, name=name: self._write(out, self.version_path(name, run_id)))
+        written = run_parallel(todo)
+        counts.update(written)
+        if written:
+            self.record([("published", n, run_id, self.version_path(n, run_id), written[n]) for n in written])
+        return counts
 
-    # -- catalog ----------------------------------------------------------------------------------
     def publish(self, name: str, staged: DataFrame, run_id: str) -> int:
-        """Write the declared-type version of a staged table and record it as current."""
-        path = self.version_path(name, run_id)
-        out = conform(staged, name) if name in TABLES else staged
-        rows = self.write_once(out, path)
-        if rows is None:
-            rows = self.read(path).count()
-        entry = self.spark.createDataFrame(
-            [(name, run_id, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "table_name string, run_id string, path string, rows bigint, published_at timestamp_ntz",
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.catalog_path)
-        return rows
+        return self.publish_many({name: staged}, run_id)[name]
 
+    # -- catalog ----------------------------------------------------------------------------------
     def current(self) -> dict[str, tuple[str, int]]:
-        """Latest published (path, rows) per table; the catalog has one small row per publish."""
-        try:
-            cat = self.read(self.catalog_path)
-        except AnalysisException:
-            return {}
-        latest = cat.groupBy("table_name").agg(
-            F.max_by(F.struct("path", "rows"), "published_at").alias("v")
-        )
-        return {r["table_name"]: (r["v"]["path"], r["v"]["rows"]) for r in latest.collect()}
+        """Latest published ``(path, rows)`` per table."""
+        latest: dict[str, tuple] = {}
+        for kind, name, _run, path, rows, at in self.log():
+            if kind == "published" and (name not in latest or at >= latest[name][2]):
+                latest[name] = (path, rows, at)
+        return {n: (v[0], v[1]) for n, v in latest.items()}
 
     def table(self, name: str) -> DataFrame:
         cur = self.current()
@@ -156,6 +229,16 @@ def dimensions_from(tables: dict[str, DataFrame], fx_window: tuple[str, str]) ->
     )
 
 
+def stage_all(wh: Warehouse, run_id: str, x: Extracts, fx_window: tuple[str, str]) -> dict[str, DataFrame]:
+    """Stage the dimensions and the price index, then the facts built from the staged dimensions."""
+    staged = wh.stage_many(
+        run_id, {n: (lambda n=n: DIMENSION_BUILDERS[n](x, fx_window)) for n in (*DIMENSIONS, PRICE_INDEX)}
+    )
+    dims = dimensions_from(staged, fx_window)
+    staged.update(wh.stage_many(run_id, {n: (lambda n=n: build_fact(n, x, dims)) for n in FACTS}))
+    return staged
+
+
 def run_audits(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "audit_not_null": A.audit_not_null(tables),
@@ -176,32 +259,20 @@ def refresh(
     """Full refresh: stage seven dimensions, then three facts; audit; publish dimensions, then facts.
 
     Facts are built from the staged dimensions, which are exactly the rows that get published. Audit
-    results are kept under ``audits/<run_id>``; violations are reported, not blocking. Returns
-    ``table_name, rows`` of the published tables.
+    results are kept under ``audits/<run_id>``; violations are reported, not blocking. No published
+    table is replaced before all ten are staged. Returns ``table_name, rows`` of the published tables.
     """
     run_id = run_id or new_run_id()
     wh = Warehouse(spark, warehouse_root)
     x = Extracts(spark, extracts_root)
 
-    staged: dict[str, DataFrame] = {}
-    for name in (*DIMENSIONS, PRICE_INDEX):
-        path = wh.staged_path(run_id, name)
-        wh.write_once(DIMENSION_BUILDERS[name](x, fx_window), path)
-        staged[name] = wh.read(path)
-    dims = dimensions_from(staged, fx_window)
-    for name in FACTS:
-        path = wh.staged_path(run_id, name)
-        wh.write_once(build_fact(name, x, dims), path)
-        staged[name] = wh.read(path)
-
+    staged = stage_all(wh, run_id, x, fx_window)
     if audit:
         ten = {n: staged[n] for n in (*DIMENSIONS, *FACTS)}
-        for name, result in run_audits(ten).items():
-            wh.write_once(result, wh.audit_path(run_id, name))
+        run_parallel({n: (lambda n=n, r=r: wh.keep_result(run_id, n, r)) for n, r in run_audits(ten).items()})
 
-    rows = {}
-    for name in (*DIMENSIONS, PRICE_INDEX, *FACTS):
-        rows[name] = wh.publish(name, staged[name], run_id)
+    rows = wh.publish_many({n: staged[n] for n in (*DIMENSIONS, PRICE_INDEX)}, run_id)
+    rows.update(wh.publish_many({n: staged[n] for n in FACTS}, run_id))
     return spark.createDataFrame(
         [(n, rows[n]) for n in (*DIMENSIONS, *FACTS)], "table_name string, rows bigint"
     )
@@ -209,8 +280,10 @@ def refresh(
 
 def audit_results(spark: SparkSession, warehouse_root: str, run_id: str, name: str) -> DataFrame:
     """Audit results kept by a refresh run."""
-    wh = Warehouse(spark, warehouse_root)
-    return wh.read(wh.audit_path(run_id, name))
+    entry = Warehouse(spark, warehouse_root).logged("audit", name, run_id)
+    if entry is None:
+        raise KeyError(f"no {name} results for run {run_id} under {warehouse_root}")
+    return spark.read.parquet(entry[3])
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -227,7 +300,7 @@ def session_warehouse(spark: SparkSession, extracts_root: str) -> tuple[Warehous
     """
     key = (spark.sparkContext.applicationId, extracts_root)
     if key not in _SESSION_RUNS:
-        _SESSION_RUNS[key] = (Warehouse(spark, scratch_root(spark, "warehouse", extracts_root)), new_run_id())
+        _SESSION_RUNS[key] = (Warehouse(spark, scratch_root(spark, "warehouse", extracts_root), new=True), new_run_id())
     return _SESSION_RUNS[key]
 
 
@@ -236,18 +309,7 @@ def staged_tables(
 ) -> dict[str, DataFrame]:
     """The ten tables and the price index as staged (wide types), staging them on first use."""
     wh, run_id = session_warehouse(spark, extracts_root)
-    x = Extracts(spark, extracts_root)
-    staged: dict[str, DataFrame] = {}
-    for name in (*DIMENSIONS, PRICE_INDEX):
-        path = wh.staged_path(run_id, name)
-        wh.write_once(DIMENSION_BUILDERS[name](x, fx_window), path)
-        staged[name] = wh.read(path)
-    dims = dimensions_from(staged, fx_window)
-    for name in FACTS:
-        path = wh.staged_path(run_id, name)
-        wh.write_once(build_fact(name, x, dims), path)
-        staged[name] = wh.read(path)
-    return staged
+    return stage_all(wh, run_id, Extracts(spark, extracts_root), fx_window)
 
 
 def published_tables(spark: SparkSession, extracts_root: str) -> dict[str, DataFrame]:
@@ -255,11 +317,10 @@ def published_tables(spark: SparkSession, extracts_root: str) -> dict[str, DataF
     wh, run_id = session_warehouse(spark, extracts_root)
     names = (*DIMENSIONS, PRICE_INDEX, *FACTS)
     cur = wh.current()
-    if any(n not in cur for n in names):
+    missing = [n for n in names if n not in cur]
+    if missing:
         staged = staged_tables(spark, extracts_root)
-        for name in names:
-            if name not in cur:
-                wh.publish(name, staged[name], run_id)
+        wh.publish_many({n: staged[n] for n in missing}, run_id)
     return wh.tables(names)
 
 
@@ -271,8 +332,7 @@ def published_dimensions(spark: SparkSession, extracts_root: str, fx_window: tup
     missing = [n for n in names if n not in cur]
     if missing:
         x = Extracts(spark, extracts_root)
-        for name in missing:
-            wh.publish(name, DIMENSION_BUILDERS[name](x, fx_window), run_id)
+        wh.publish_many({n: DIMENSION_BUILDERS[n](x, fx_window) for n in missing}, run_id)
     return dimensions_from(wh.tables(names), fx_window)
 
 
