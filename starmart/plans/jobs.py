@@ -22,6 +22,7 @@ from starmart.plans.schema import DIMENSIONS, FACTS
 from starmart.session import scratch_root
 from starmart.sources.extracts import Extracts
 from starmart.sources.rate_feed import quarantined_payloads
+from starmart.streaming import jobs as S
 
 
 def _x(spark: SparkSession, root: str) -> Extracts:
@@ -232,3 +233,25 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     return R.seller_customer_distance(
         WH.published_tables(spark, root), _x(spark, root).table("order_headers", positioned=False)
     )
+
+
+# -- streams ---------------------------------------------------------------------------------------
+def _stream_out(spark: SparkSession, root: str, name: str) -> str:
+    return scratch_root(spark, "streams", root, name, WH.new_run_id())
+
+
+def review_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return S.review_dedup(spark, root, _stream_out(spark, root, "review_stream_dedup"))
+
+
+def late_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
+    return S.late_delivery_alerts(spark, root, _stream_out(spark, root, "late_delivery_stream"))
+
+
+def order_item_stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    orders = _x(spark, root).table("order_headers", positioned=False)
+    return S.daily_line_revenue(spark, root, orders, _stream_out(spark, root, "order_item_stream_daily_revenue"))
+
+
+def rate_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return S.rate_upsert(spark, root, _stream_out(spark, root, "rate_stream_upsert"))

@@ -79,3 +79,56 @@ def latest_quotes(payloads: DataFrame) -> DataFrame:
         .agg(best.alias("q"))
         .select("quote_date", "q.quote_no", "q.rate", "q.fetched_at")
     )
+
+
+# ---------------------------------------------------------------------------------------------------
+# Requesting the feed.
+
+LANDED_SCHEMA = "window_start date, window_end date, fetched_at timestamp_ntz, http_status int, body string"
+
+
+def request_windows(spark, start: str, end: str, max_days: int = 366):
+    """Adjacent request windows of at most ``max_days`` days covering ``[start, end]`` inclusive.
+
+    2016-09-04..2018-10-17 gives windows ending 2017-09-04, 2018-09-05 and 2018-10-17.
+    """
+    import datetime as dt
+
+    s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    if s > e:
+        raise ValueError(f"window start {s} is after end {e}")
+    starts = spark.range(1).select(
+        F.explode(F.sequence(F.lit(s), F.lit(e), F.expr(f"interval {max_days} days"))).alias("window_start")
+    )
+    return starts.select("window_start", F.least(F.date_add("window_start", max_days - 1), F.lit(e)).alias("window_end"))
+
+
+def request_urls(windows, template: str):
+    """Add ``url``: ``template`` formatted with the window's ISO start and end dates (``%s`` twice)."""
+    return windows.withColumn(
+        "url",
+        F.format_string(template, F.date_format("window_start", "yyyy-MM-dd"), F.date_format("window_end", "yyyy-MM-dd")),
+    )
+
+
+def fetch_payloads(windows, fetch):
+    """Call ``fetch(window_start, window_end) -> (http_status, body)`` once per window, on the executors.
+
+    The windows are spread over tasks with ``mapInPandas``; each task calls the service for its own
+    windows, so requests run in parallel and no payload passes through the driver. The result has the
+    landed payload shape and can be appended to the landing table as is.
+    """
+    import datetime as dt
+
+    import pandas as pd
+
+    def call(batches):
+        for pdf in batches:
+            out = []
+            for ws, we in zip(pdf["window_start"], pdf["window_end"]):
+                status, body = fetch(ws, we)
+                out.append((ws, we, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(status), body))
+            yield pd.DataFrame(out, columns=["window_start", "window_end", "fetched_at", "http_status", "body"])
+
+    spread = windows.select("window_start", "window_end").repartition("window_start")
+    return spread.mapInPandas(call, LANDED_SCHEMA)
