@@ -144,14 +144,11 @@ def order_item_candidates(order_items: DataFrame, orders: DataFrame, dims: Dimen
     )
 
 
-def fact_order_item(order_items: DataFrame, orders: DataFrame, dims: Dimensions) -> DataFrame:
-    """Order-line fact: the first candidate per (order_id, item_no) by line position, then customer key."""
-    first = keep_first(
-        order_item_candidates(order_items, orders, dims), ["order_id", "item_no"], ["ord", "customer_sk"]
-    )
+def order_item_measures(first: DataFrame) -> DataFrame:
+    """Measures of kept order lines: rounded, converted and inflation-adjusted prices and delivery flags."""
     is_delivered, delay, is_late = delivery_measures(F.col("status"), F.col("delivered_at"), F.col("estimated_at"))
     price = round2("price")
-    measured = first.select(
+    return first.select(
         "ord",
         "order_id",
         "item_no",
@@ -170,7 +167,17 @@ def fact_order_item(order_items: DataFrame, orders: DataFrame, dims: Dimensions)
         is_late.alias("is_late"),
         is_delivered.alias("is_delivered"),
     )
-    return dense_key(measured, "order_item_sk", "ord", key_type="bigint").drop("ord")
+
+
+def first_order_item_candidates(candidates: DataFrame) -> DataFrame:
+    """The first candidate per (order_id, item_no) by line position, then customer key."""
+    return keep_first(candidates, ["order_id", "item_no"], ["ord", "customer_sk"])
+
+
+def fact_order_item(order_items: DataFrame, orders: DataFrame, dims: Dimensions) -> DataFrame:
+    """Order-line fact: the first candidate per (order_id, item_no) by line position, then customer key."""
+    first = first_order_item_candidates(order_item_candidates(order_items, orders, dims))
+    return dense_key(order_item_measures(first), "order_item_sk", "ord", key_type="bigint").drop("ord")
 
 
 def fact_payment(payments: DataFrame, orders: DataFrame, dims: Dimensions, dedupe: bool = True) -> DataFrame:
