@@ -469,3 +469,10 @@ rej_reviews AS (
   FROM src_reviews r LEFT JOIN flags f ON f.order_id = r.order_id)
 SELECT * FROM (SELECT * FROM rej_items UNION ALL SELECT * FROM rej_payments UNION ALL SELECT * FROM rej_reviews)
 WHERE failed_lookup IS NOT NULL"""
+
+LOOKUP_REJECT_SUMMARY_SQL = LOOKUP_REJECTS_SQL.replace(
+    "SELECT * FROM (SELECT * FROM rej_items UNION ALL SELECT * FROM rej_payments UNION ALL SELECT * FROM rej_reviews)\nWHERE failed_lookup IS NOT NULL",
+    "SELECT source_table, failed_lookup, count(*) AS rows, count(DISTINCT order_id) AS orders FROM ("
+    "SELECT * FROM rej_items UNION ALL SELECT * FROM rej_payments UNION ALL SELECT * FROM rej_reviews)\n"
+    "WHERE failed_lookup IS NOT NULL GROUP BY source_table, failed_lookup",
+)

@@ -109,6 +109,16 @@ def lookup_rejects(spark: SparkSession, root: str) -> DataFrame:
     return WH.publish_result(spark, root, "lookup_rejects", rejects)
 
 
+def lookup_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.lookup_reject_summary(FF.lookup_rejects(_x(spark, root), WH.published_dimensions(spark, root)))
+
+
+def payment_dedup_loss(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    every = FF.fact_payment(x.payments, x.table("order_headers", positioned=False), WH.published_dimensions(spark, root), dedupe=False)
+    return R.payment_dedup_loss(WH.published_tables(spark, root), every)
+
+
 def business_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return R.business_id_conflicts(WH.published_tables(spark, root))
 

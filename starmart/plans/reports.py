@@ -434,3 +434,46 @@ UNION ALL
 SELECT 'dim_product', product_id, count(*), CAST(min(product_sk) AS INTEGER) FROM d_product GROUP BY product_id HAVING count(*) > 1
 UNION ALL
 SELECT 'dim_seller', seller_id, count(*), CAST(min(seller_sk) AS INTEGER) FROM d_seller GROUP BY seller_id HAVING count(*) > 1""")
+
+
+def payment_dedup_loss(t: Tables, all_payments: DataFrame) -> DataFrame:
+    """Per purchase month: joined payment rows, rows kept by the distinct-after-projection payment fact,
+    rows collapsed, and the amount the collapse removes (equal real payments of one order count once).
+
+    ``all_payments`` is the payment fact built without de-duplication.
+    """
+    cal = t["dim_date"].select("time_sk", "year", "month")
+    every = all_payments.join(cal, "time_sk").groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("payment_rows"), _dsum("amount").alias("amount_all")
+    )
+    kept = t["fact_payment"].join(cal, "time_sk").groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("fact_rows"), _dsum("amount").alias("amount_fact")
+    )
+    return every.join(kept, ["year", "month"]).select(
+        "year",
+        "month",
+        "payment_rows",
+        "fact_rows",
+        (F.col("payment_rows") - F.col("fact_rows")).alias("collapsed_rows"),
+        "amount_all",
+        "amount_fact",
+        (F.col("amount_all") - F.col("amount_fact")).cast("decimal(22,2)").alias("amount_lost"),
+    )
+
+
+def lookup_reject_summary(rejects: DataFrame) -> DataFrame:
+    """Rows dropped by the fact lookups, per source extract and first failed lookup."""
+    return rejects.groupBy("source_table", "failed_lookup").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+PAYMENT_DEDUP_LOSS_SQL = _over_facts(
+    """pa AS (SELECT d.year, d.month, count(*) AS payment_rows,
+               CAST(sum(CAST(p.amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS amount_all
+        FROM pay_rows p JOIN d_date d USING (time_sk) GROUP BY d.year, d.month),
+pf AS (SELECT d.year, d.month, count(*) AS fact_rows, CAST(sum(p.amount) AS DECIMAL(22,2)) AS amount_fact
+        FROM f_payment p JOIN d_date d USING (time_sk) GROUP BY d.year, d.month)""",
+    """SELECT pa.year, pa.month, pa.payment_rows, pf.fact_rows, pa.payment_rows - pf.fact_rows AS collapsed_rows,
+       pa.amount_all, pf.amount_fact, CAST(pa.amount_all - pf.amount_fact AS DECIMAL(22,2)) AS amount_lost
+FROM pa JOIN pf USING (year, month)""")
