@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -24,15 +26,23 @@ def dense_key(
     tiebreak: Sequence[str | Column] = (),
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     key_type: str = "int",
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``key`` = 1..N in ``(position, *tiebreak)`` order, without gaps.
 
     ``position`` must be a non-negative long such as a source row position: rows per bucket are then
     bounded by ``bucket_width`` times the fan-out of equal positions, so no task holds an unbounded group.
     The key column is placed first.
+
+    Numbering reads the rows twice (bucket counts, then numbering). With ``materialize`` the rows are
+    first checkpointed into ``spark.checkpoint.dir``, so an expensive upstream plan (joins, shuffles)
+    runs once instead of twice; the checkpoint also cuts the lineage and survives lost executors.
     """
     bucket = F.floor(F.col(position) / F.lit(bucket_width)).cast("long")
     staged = df.withColumn("_key_bucket", bucket)
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        staged = staged.checkpoint(eager=True)
     counts = staged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_key_rows"))
     earlier = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

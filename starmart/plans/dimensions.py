@@ -36,7 +36,7 @@ def dim_customer(customers: DataFrame) -> DataFrame:
         "ord",
     )
     distinct = first_occurrence(rows, ["customer_id", "zip", "city", "state"])
-    return dense_key(distinct, "customer_sk", "ord").drop("ord")
+    return dense_key(distinct, "customer_sk", "ord", materialize=True).drop("ord")
 
 
 def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
         "ord",
     ).join(names, "category", "left")
     cols = ["product_id", "category", "category_en", "weight_g", "length_cm", "height_cm", "width_cm"]
-    return dense_key(first_occurrence(rows, cols), "product_sk", "ord").select("product_sk", *cols)
+    return dense_key(first_occurrence(rows, cols), "product_sk", "ord", materialize=True).select("product_sk", *cols)
 
 
 def dim_location(geolocation: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def dim_location(geolocation: DataFrame) -> DataFrame:
         "ord",
     )
     cols = ["zip", "latitude", "longitude", "city", "state"]
-    return dense_key(first_occurrence(rows, cols), "geo_sk", "ord").select("geo_sk", *cols)
+    return dense_key(first_occurrence(rows, cols), "geo_sk", "ord", materialize=True).select("geo_sk", *cols)
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
         "ord",
     )
     cols = ["seller_id", "zip", "city", "state"]
-    return dense_key(first_occurrence(rows, cols), "seller_sk", "ord").select("seller_sk", *cols)
+    return dense_key(first_occurrence(rows, cols), "seller_sk", "ord", materialize=True).select("seller_sk", *cols)
 
 
 def dim_order_status(orders: DataFrame) -> DataFrame:

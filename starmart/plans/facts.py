@@ -177,7 +177,7 @@ def first_order_item_candidates(candidates: DataFrame) -> DataFrame:
 def fact_order_item(order_items: DataFrame, orders: DataFrame, dims: Dimensions) -> DataFrame:
     """Order-line fact: the first candidate per (order_id, item_no) by line position, then customer key."""
     first = first_order_item_candidates(order_item_candidates(order_items, orders, dims))
-    return dense_key(order_item_measures(first), "order_item_sk", "ord", key_type="bigint").drop("ord")
+    return dense_key(order_item_measures(first), "order_item_sk", "ord", key_type="bigint", materialize=True).drop("ord")
 
 
 def fact_payment(payments: DataFrame, orders: DataFrame, dims: Dimensions, dedupe: bool = True) -> DataFrame:
@@ -215,7 +215,7 @@ def fact_payment(payments: DataFrame, orders: DataFrame, dims: Dimensions, dedup
     cols = ["order_id", "customer_sk", "time_sk", "fx_sk", "payment_type", "amount", "amount_converted", "installments"]
     if dedupe:
         rows = first_occurrence(rows, cols)
-    return dense_key(rows, "payment_sk", "ord", tiebreak=["customer_sk"], key_type="bigint").drop("ord")
+    return dense_key(rows, "payment_sk", "ord", tiebreak=["customer_sk"], key_type="bigint", materialize=True).drop("ord")
 
 
 def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions) -> DataFrame:
@@ -252,7 +252,7 @@ def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions) -> Data
         "review_count",
         round2(elapsed_hours("review_creation_date", "review_answer_timestamp")).alias("response_hours"),
     )
-    return dense_key(first, "review_sk", "ord", key_type="bigint").drop("ord")
+    return dense_key(first, "review_sk", "ord", key_type="bigint", materialize=True).drop("ord")
 
 
 # ---------------------------------------------------------------------------------------------------

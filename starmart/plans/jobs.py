@@ -15,6 +15,7 @@ from starmart.plans import dimensions as D
 from starmart.plans import facts as FF
 from starmart.plans import marketplace as M
 from starmart.plans import orders as O
+from starmart.plans import regions as G
 from starmart.plans import reports as R
 from starmart.plans import validation as V
 from starmart.plans import warehouse as WH
@@ -203,6 +204,10 @@ def location_match_normalized(spark: SparkSession, root: str) -> DataFrame:
     return C.location_match_normalized(t.dim_customer, t.dim_location)
 
 
+def location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return G.location_clusters(WH.published_dimensions(spark, root).dim_location)
+
+
 # -- marketplace -----------------------------------------------------------------------------------
 def seller_product_components(spark: SparkSession, root: str) -> DataFrame:
     return M.seller_product_components(_x(spark, root).table("order_items", positioned=False))

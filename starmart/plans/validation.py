@@ -96,14 +96,19 @@ def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
         )
         counts.append(agg.select(F.explode(arr).alias("s")).select(F.lit(table).alias("table_name"), "s.rule", "s.column_name", "s.bad_rows"))
         record = F.to_json(F.struct(*[F.col(c) for c in columns]))
-        for rule, col, cond in rules:
-            if rule != "null":
-                quarantine.append(
-                    df.where(F.coalesce(cond, F.lit(False))).select(
-                        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                        F.col("ord").alias("row_index"), record.alias("record"),
-                    )
+        row_rules = [(rule, col, cond) for rule, col, cond in rules if rule != "null"]
+        if row_rules:
+            # One scan: every row carries the list of rules it breaks, exploded into quarantine rows.
+            broken = F.filter(
+                F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                          for rule, col, cond in row_rules]),
+                lambda x: x.isNotNull(),
+            )
+            quarantine.append(
+                df.select(F.col("ord").alias("row_index"), record.alias("record"), F.explode(broken).alias("_b")).select(
+                    F.lit(table).alias("table_name"), "_b.rule", "_b.column_name", "row_index", "record"
                 )
+            )
         rep = _repeated_rows(df, columns)
         counts.append(
             rep.agg(F.count(F.lit(1)).alias("bad_rows")).select(

@@ -60,6 +60,7 @@ def _now() -> dt.datetime:
 # Log entries read or written by this process, per warehouse root. Every ``Warehouse`` object of a
 # root shares them, so a refresh and a reader in the same process agree without re-reading the log.
 _LOGS: dict[str, list[tuple]] = {}
+_READS: dict[tuple[str, str], DataFrame] = {}
 
 
 class Warehouse:
@@ -123,7 +124,12 @@ class Warehouse:
 
     # -- io ---------------------------------------------------------------------------------------
     def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        """Read a staged or published folder. Folders never change once written (each run and version
+        has its own), so the DataFrame is kept and reused for later reads of the same path."""
+        key = (self.spark.sparkContext.applicationId, path)
+        if key not in _READS:
+            _READS[key] = self.spark.read.parquet(path)
+        return _READS[key]
 
     def _write(self, df: DataFrame, path: str) -> int:
         """Write ``df`` to a folder of this run; the row count is observed in the same pass."""
