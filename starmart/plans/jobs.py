@@ -125,9 +125,9 @@ def business_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_validation(spark: SparkSession, root: str) -> DataFrame:
-    counts, quarantine = V.validate_extracts(_x(spark, root))
-    WH.publish_result(spark, root, "source_quarantine", quarantine)
-    return WH.publish_result(spark, root, "source_validation", counts)
+    x = _x(spark, root)
+    quarantine = WH.publish_result(spark, root, "source_quarantine", V.quarantine_rows(x))
+    return WH.publish_result(spark, root, "source_validation", V.rule_counts(x, quarantine))
 
 
 # -- rate feed -------------------------------------------------------------------------------------

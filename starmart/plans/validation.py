@@ -75,28 +75,42 @@ def _orphans(extracts, table: str, column: str, ref: str, ref_col: str) -> DataF
     return extracts.table(table).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
-    """``(counts, quarantine)`` for the growing extracts of an ``Extracts`` folder.
+def rule_list(extracts) -> list[tuple[str, str, str]]:
+    """Every (table, rule, column) that validation reports, including rules with no violations."""
+    out = []
+    for table in GROWING_TABLES:
+        columns = EXTRACT_SCHEMAS[table].names
+        out += [(table, rule, col) for rule, col, _ in _row_rules(table, columns)]
+        out.append((table, "repeated", "*"))
+    out += [(t, "orphan", c) for t, c, _, _ in ORPHAN_RULES]
+    return out
 
-    ``counts``: ``table_name, rule, column_name, bad_rows`` with zero counts included. ``quarantine``:
-    ``table_name, rule, column_name, row_index, record`` for rows that break a rule other than ``null``
-    (``record`` is the row as JSON).
-    """
-    counts, quarantine = [], []
+
+def null_counts(extracts) -> DataFrame:
+    """Null counts of every column of the growing extracts, one scan per table."""
+    parts = []
+    for table in GROWING_TABLES:
+        df = extracts.table(table, positioned=False)
+        cols = EXTRACT_SCHEMAS[table].names
+        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("bad_rows")) for c in cols])
+        parts.append(agg.select(F.explode(arr).alias("s")).select(
+            F.lit(table).alias("table_name"), F.lit("null").alias("rule"), "s.column_name", "s.bad_rows"
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantine_rows(extracts) -> DataFrame:
+    """Rows breaking a rule other than ``null``: ``table_name, rule, column_name, row_index, record``."""
+    quarantine = []
     for table in GROWING_TABLES:
         df = extracts.table(table)
         columns = [c for c in df.columns if c != "ord"]
-        rules = _row_rules(table, columns)
-        agg = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
-        arr = F.array(
-            *[
-                F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"r{i}").cast("bigint").alias("bad_rows"))
-                for i, (rule, col, _) in enumerate(rules)
-            ]
-        )
-        counts.append(agg.select(F.explode(arr).alias("s")).select(F.lit(table).alias("table_name"), "s.rule", "s.column_name", "s.bad_rows"))
         record = F.to_json(F.struct(*[F.col(c) for c in columns]))
-        row_rules = [(rule, col, cond) for rule, col, cond in rules if rule != "null"]
+        row_rules = [(rule, col, cond) for rule, col, cond in _row_rules(table, columns) if rule != "null"]
         if row_rules:
             # One scan: every row carries the list of rules it breaks, exploded into quarantine rows.
             broken = F.filter(
@@ -109,14 +123,8 @@ def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
                     F.lit(table).alias("table_name"), "_b.rule", "_b.column_name", "row_index", "record"
                 )
             )
-        rep = _repeated_rows(df, columns)
-        counts.append(
-            rep.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-                F.lit(table).alias("table_name"), F.lit("repeated").alias("rule"), F.lit("*").alias("column_name"), "bad_rows"
-            )
-        )
         quarantine.append(
-            rep.select(
+            _repeated_rows(df, columns).select(
                 F.lit(table).alias("table_name"), F.lit("repeated").alias("rule"), F.lit("*").alias("column_name"),
                 F.col("ord").alias("row_index"), record.alias("record"),
             )
@@ -124,24 +132,36 @@ def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
     for table, column, ref, ref_col in ORPHAN_RULES:
         orphans = _orphans(extracts, table, column, ref, ref_col)
         cols = [c for c in orphans.columns if c != "ord"]
-        counts.append(
-            orphans.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-                F.lit(table).alias("table_name"), F.lit("orphan").alias("rule"), F.lit(column).alias("column_name"), "bad_rows"
-            )
-        )
         quarantine.append(
             orphans.select(
                 F.lit(table).alias("table_name"), F.lit("orphan").alias("rule"), F.lit(column).alias("column_name"),
                 F.col("ord").alias("row_index"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("record"),
             )
         )
-    out_counts = counts[0]
-    for c in counts[1:]:
-        out_counts = out_counts.unionByName(c)
-    out_q = quarantine[0]
+    out = quarantine[0]
     for q in quarantine[1:]:
-        out_q = out_q.unionByName(q)
-    return out_counts, out_q
+        out = out.unionByName(q)
+    return out
+
+
+def rule_counts(extracts, quarantine: DataFrame) -> DataFrame:
+    """``table_name, rule, column_name, bad_rows`` for every rule: nulls counted directly, the other
+    rules counted from the quarantine (pass the written quarantine to avoid recomputing it)."""
+    spark = quarantine.sparkSession
+    expected = spark.createDataFrame(
+        [r for r in rule_list(extracts) if r[1] != "null"], "table_name string, rule string, column_name string"
+    )
+    found = quarantine.groupBy("table_name", "rule", "column_name").agg(F.count(F.lit(1)).alias("bad_rows"))
+    others = expected.join(found, ["table_name", "rule", "column_name"], "left").select(
+        "table_name", "rule", "column_name", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows")
+    )
+    return null_counts(extracts).unionByName(others)
+
+
+def validate_extracts(extracts) -> tuple[DataFrame, DataFrame]:
+    """``(counts, quarantine)`` for the growing extracts of an ``Extracts`` folder (both lazy)."""
+    quarantine = quarantine_rows(extracts)
+    return rule_counts(extracts, quarantine), quarantine
 
 
 # ---------------------------------------------------------------------------------------------------

@@ -137,11 +137,15 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return int(obs.get["rows"])
 
-    def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
-        """Stage a table for ``run_id`` unless the log shows it was staged already; returns the staged rows."""
+    def stage(self, run_id: str, name: str, build: Callable[[], DataFrame] | DataFrame) -> DataFrame:
+        """Stage a table for ``run_id`` unless the log shows it was staged already; returns the staged rows.
+
+        ``build`` is called only when the table still has to be staged (building a keyed table already
+        runs jobs, since its rows are checkpointed before numbering).
+        """
         path = self.staged_path(run_id, name)
         if self.logged("staged", name, run_id) is None:
-            rows = self._write(df, path)
+            rows = self._write(build() if callable(build) else build, path)
             self.record([("staged", name, run_id, path, rows)])
         return self.read(path)
 
@@ -154,7 +158,7 @@ class Warehouse:
 
     def stage_many(self, run_id: str, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Stage independent tables concurrently; each is logged as soon as it is written."""
-        return run_parallel({n: (lambda n=n, b=b: self.stage(run_id, n, b())) for n, b in builders.items()})
+        return run_parallel({n: (lambda n=n, b=b: self.stage(run_id, n, b)) for n, b in builders.items()})
 
     def publish_many(self, tables: dict[str, DataFrame], run_id: str) -> dict[str, int]:
         """Write declared-type versions of ``tables`` concurrently, then record them all in one log append."""

@@ -31,7 +31,7 @@ def test_restart_after_partial_staging_publishes_the_same_tables(spark):
     # A stopped run: only two dimensions were staged and nothing was published.
     x = WH.Extracts(spark, root)
     for name in ("dim_customer", "dim_date"):
-        wh.stage("two", name, WH.DIMENSION_BUILDERS[name](x, WH.D.FX_WINDOW))
+        wh.stage("two", name, lambda name=name: WH.DIMENSION_BUILDERS[name](x, WH.D.FX_WINDOW))
     assert wh.current() == {}
     WH.refresh(spark, root, resumed, run_id="two")
     assert _snapshot(wh) == _snapshot(WH.Warehouse(spark, clean))
