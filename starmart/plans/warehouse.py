@@ -36,7 +36,7 @@ LOG_SCHEMA = "kind string, table_name string, run_id string, path string, rows b
 
 # Independent tables are written as concurrent Spark jobs; small jobs then share the executors instead
 # of running one after another.
-PARALLEL_JOBS = 4
+PARALLEL_JOBS = 8
 _LOG_LOCK = threading.Lock()
 
 

@@ -17,6 +17,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, executor_cores: int, executors: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized to the input volume and the cluster.
+
+    The initial shuffle partition count targets ``partition_bytes`` per partition for a shuffle as
+    large as the input (and at least two waves of the cluster's cores); adaptive execution then
+    coalesces small partitions and splits skewed ones at run time. Scans split files at the same size.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        # Joins are broadcast only when a side is measured below this size at run time.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

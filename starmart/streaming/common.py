@@ -1,4 +1,4 @@
-"""Stream sources, the first-seen operator and running a stream to completion."""
+"""Stream sources, the first-seen aggregate and running a stream to completion."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart.sources.schemas import EXTRACT_SCHEMAS
 
@@ -36,42 +34,27 @@ def stream_extract(
     )
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Pass on each key's first row in stream order, once, however many times the key returns.
+def first_seen_updates(stream: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """A streaming aggregate that remembers each key's first row, for ``outputMode("update")``.
 
-    A stateful operator: state per key records that the key was seen. Within a batch the earliest row
-    by ``order`` wins; rows of a key arrive in Arrow chunks and only the running first row is kept, so
-    memory per key is constant.
+    Per key the state holds the first row by ``order`` (``min_by``) and the first and latest
+    micro-batch times the key was seen (``current_timestamp()`` is the batch time in a stream, and is
+    restored on replay). Each batch emits the keys it touched; ``new_in_batch`` keeps those whose
+    first row arrived in that batch. Everything runs in the JVM state store.
     """
-    schema = stream.select(*keys, *values).schema
-    cols = [*keys, *values]
-    ordering = list(order)
-
-    def keep_first(key, chunks, state):
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best = None
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(ordering, kind="stable").head(1)
-            if best is None or tuple(top[ordering].iloc[0]) < tuple(best[ordering].iloc[0]):
-                best = top
-        if best is not None:
-            state.update((True,))
-            yield best[cols]
-
-    return stream.select(*cols, *ordering).groupBy(*keys).applyInPandasWithState(
-        keep_first,
-        outputStructType=schema,
-        stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(
+        F.min_by(F.struct(*values), F.struct(*order)).alias("_first"),
+        F.min("_seen_at").alias("_first_seen"),
+        F.max("_seen_at").alias("_last_seen"),
     )
 
 
+def new_in_batch(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of an update batch of ``first_seen_updates`` whose key was first seen in this batch."""
+    return batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*keys, "_first.*")
+
+
 def run_to_completion(writer: DataStreamWriter, checkpoint: str, sink: str | None = None) -> None:
     """Process everything available now, then stop; a later run resumes from ``checkpoint``."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -97,4 +80,12 @@ def write_epoch(folder: str):
     return write
 
 
-__all__ = ["ARRIVAL", "first_seen", "latest_epoch", "run_to_completion", "stream_extract", "write_epoch"]
+__all__ = [
+    "ARRIVAL",
+    "first_seen_updates",
+    "latest_epoch",
+    "new_in_batch",
+    "run_to_completion",
+    "stream_extract",
+    "write_epoch",
+]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +16,37 @@ from starmart.plans import dimensions as D
 from starmart.plans.facts import delivery_measures
 from starmart.sources.rate_feed import RATE_BODY_SCHEMA
 from starmart.operators.series import date_spine, fill_forward_backward
-from starmart.streaming.common import first_seen, latest_epoch, run_to_completion, stream_extract, write_epoch
+from starmart.streaming.common import (
+    first_seen_updates,
+    latest_epoch,
+    new_in_batch,
+    run_to_completion,
+    stream_extract,
+)
 
 
 def review_dedup(spark: SparkSession, source: str, out: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Pass on each review id the first time it is seen; accepted rows are appended to ``out/accepted``."""
+    """Pass on each review id the first time it is seen; accepted rows are appended to ``out/accepted``.
+
+    Each batch's newly seen ids are written to their own ``batch=<id>`` folder, which a replay of the
+    same batch rewrites with the same rows, so the output is exactly-once.
+    """
     reviews = stream_extract(spark, source, "reviews", glob, max_files)
-    firsts = first_seen(reviews, ["review_id"], ["order_id", "review_score", "review_creation_date"])
-    run_to_completion(firsts.writeStream.format("parquet").outputMode("append"), f"{out}/_checkpoint", f"{out}/accepted")
-    return spark.read.parquet(f"{out}/accepted").select("review_id", "order_id", "review_score", "review_creation_date")
+    values = ["order_id", "review_score", "review_creation_date"]
+    updates = first_seen_updates(reviews, ["review_id"], values)
+
+    def append_new(batch: DataFrame, epoch: int) -> None:
+        new_in_batch(batch, ["review_id"]).write.mode("overwrite").parquet(f"{out}/accepted/batch={epoch}")
+
+    run_to_completion(updates.writeStream.outputMode("update").foreachBatch(append_new), f"{out}/_checkpoint")
+    return _read_or_empty(spark, f"{out}/accepted", reviews.select("review_id", *values).schema).drop("batch")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def late_delivery_alerts(spark: SparkSession, source: str, out: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -44,21 +67,33 @@ def daily_line_revenue(
 ) -> DataFrame:
     """Daily line count and revenue per purchase day, with late lines updating earlier days.
 
-    Stage one keeps each (order_id, order_item_id) line the first time it is seen, joins the static
-    orders and appends accepted lines to a file sink. Stage two streams the accepted lines into a
-    per-day aggregate (state bounded by the calendar) and writes the complete result per epoch.
+    A streaming aggregate remembers the first line of every (order_id, order_item_id). Each batch takes
+    the lines first seen in it, joins the static orders, writes them to ``lines/batch=<id>``, and writes
+    the new daily totals (previous totals plus this batch, a calendar-sized table) to
+    ``daily/epoch=<id>``. A replayed batch rewrites the same folders, so nothing is counted twice.
     """
     lines = stream_extract(spark, source, "order_items", glob, max_files)
-    firsts = first_seen(lines, ["order_id", "order_item_id"], ["price"])
+    keys = ["order_id", "order_item_id"]
+    updates = first_seen_updates(lines, keys, ["price"])
     days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    accepted = firsts.join(days, "order_id").select("order_id", "order_item_id", "purchase_date", money("price").alias("price"))
-    run_to_completion(accepted.writeStream.format("parquet").outputMode("append"), f"{out}/_checkpoint_lines", f"{out}/lines")
 
-    accepted_stream = spark.readStream.schema(spark.read.parquet(f"{out}/lines").schema).parquet(f"{out}/lines")
-    daily = accepted_stream.groupBy("purchase_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").cast("decimal(22,2)").alias("revenue")
-    )
-    run_to_completion(daily.writeStream.outputMode("complete").foreachBatch(write_epoch(f"{out}/daily")), f"{out}/_checkpoint_daily")
+    def add_batch(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        new = new_in_batch(batch, keys).join(days, "order_id").select(
+            *keys, "purchase_date", money("price").alias("price")
+        )
+        new.write.mode("overwrite").parquet(f"{out}/lines/batch={epoch}")
+        added = session.read.parquet(f"{out}/lines/batch={epoch}").groupBy("purchase_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("price").cast("decimal(22,2)").alias("revenue")
+        )
+        empty = session.createDataFrame([], added.schema)
+        prev = _read_or_empty(session, f"{out}/daily/epoch={epoch - 1}", added.schema) if epoch > 0 else empty
+        total = prev.unionByName(added).groupBy("purchase_date").agg(
+            F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+        )
+        total.write.mode("overwrite").parquet(f"{out}/daily/epoch={epoch}")
+
+    run_to_completion(updates.writeStream.outputMode("update").foreachBatch(add_batch), f"{out}/_checkpoint")
     return latest_epoch(spark, f"{out}/daily")
 
 

@@ -72,3 +72,12 @@ def test_normal_forms(spark):
 def test_haversine_quarter_meridian(spark):
     df = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(90.0)))
     assert abs(df.first()[0] - 6371.0 * 3.141592653589793 / 2) < 1e-6
+
+
+def test_scale_conf_sizes_partitions_to_input():
+    from starmart.session import scale_conf
+
+    conf = scale_conf(100 << 40, executor_cores=4, executors=1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    small = scale_conf(1 << 20, executor_cores=8, executors=1)
+    assert small["spark.sql.shuffle.partitions"] == "16"
