@@ -144,11 +144,15 @@ def order_item_candidates(order_items: DataFrame, orders: DataFrame, dims: Dimen
     )
 
 
-def order_item_measures(first: DataFrame) -> DataFrame:
-    """Measures of kept order lines: rounded, converted and inflation-adjusted prices and delivery flags."""
+def order_item_measures(first: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Measures of kept order lines: rounded, converted and inflation-adjusted prices and delivery flags.
+
+    ``keep`` names extra columns to carry through (such as the purchase day of a daily batch).
+    """
     is_delivered, delay, is_late = delivery_measures(F.col("status"), F.col("delivered_at"), F.col("estimated_at"))
     price = round2("price")
     return first.select(
+        *keep,
         "ord",
         "order_id",
         "item_no",

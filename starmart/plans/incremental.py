@@ -15,12 +15,12 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_key
 from starmart.plans import facts as FF
-from starmart.plans.schema import conform
+from starmart.plans.schema import TABLES
 
 COMMIT_SCHEMA = "purchase_day date, path string, rows bigint, last_key bigint, committed_at timestamp_ntz"
 
@@ -39,14 +39,16 @@ class DailyFactTable:
             return []
         return sorted(tuple(r) for r in log.select(*[c.split()[0] for c in COMMIT_SCHEMA.split(", ")]).collect())
 
-    def commit(self, day: dt.date, path: str, rows: int, last_key: int) -> None:
-        entry = [(day, path, rows, last_key, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, COMMIT_SCHEMA).coalesce(1).write.parquet(
+    def commit_many(self, entries: list[tuple[dt.date, str, int, int]]) -> None:
+        """Commit days ``(purchase_day, path, rows, last_key)`` in one log append."""
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(*e, at) for e in entries], COMMIT_SCHEMA).coalesce(1).write.parquet(
             f"{self.root}/_commits/batch={uuid.uuid4().hex}"
         )
 
     def read(self) -> DataFrame | None:
-        paths = [c[1] for c in self.commits()]
+        """The committed rows (days whose batch kept no row have no folder)."""
+        paths = [c[1] for c in self.commits() if c[2] > 0]
         return self.spark.read.parquet(*paths) if paths else None
 
 
@@ -58,30 +60,34 @@ def stage_candidates(order_items: DataFrame, orders: DataFrame, dims: FF.Dimensi
 
 
 def run_daily_batches(
-    table: DailyFactTable, candidates: DataFrame, stop_after: int | None = None
+    table: DailyFactTable, candidates: DataFrame, stop_after: int | None = None, days_per_job: int = 1
 ) -> DataFrame | None:
     """Append one batch per purchase day after the last committed day, in date order.
 
-    ``stop_after`` ends the run after that many batches (a planned stop; a later call resumes).
+    ``days_per_job`` consecutive days may be computed by one Spark job; each day is still its own
+    batch with its own folder, row count and key range, and the days of a job are committed together
+    after its write, so a stop never leaves a day half committed. ``stop_after`` ends the run after
+    that many days (a planned stop; a later call resumes).
     """
     commits = table.commits()
     last_day = commits[-1][0] if commits else None
     last_key = max((c[3] for c in commits), default=0)
     days = [r[0] for r in candidates.select("purchase_day").distinct().orderBy("purchase_day").collect()]
-    done = 0
-    for day in days:
-        if last_day is not None and day <= last_day:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        first = FF.first_order_item_candidates(candidates.where(F.col("purchase_day") == F.lit(day)))
-        keyed = dense_key(FF.order_item_measures(first), "_k", "ord", key_type="bigint")
+    todo = [d for d in days if last_day is None or d > last_day]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for i in range(0, len(todo), max(1, days_per_job)):
+        group = todo[i : i + max(1, days_per_job)]
+        first = FF.first_order_item_candidates(candidates.where(F.col("purchase_day").isin(group)))
+        keyed = dense_key(FF.order_item_measures(first, keep=("purchase_day",)), "_k", "ord", key_type="bigint")
         rows = keyed.withColumn("order_item_sk", F.col("_k") + F.lit(last_key))
-        path = f"{table.root}/purchase_day={day.isoformat()}/attempt={uuid.uuid4().hex}"
-        obs = Observation()
-        conform(rows, "fact_order_item").observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
-        n = int(obs.get["n"])
-        last_key += n
-        table.commit(day, path, n, last_key)
-        done += 1
+        attempt = f"{table.root}/attempt={uuid.uuid4().hex}"
+        typed = rows.select(*[F.col(c.name).cast(c.type) for c in TABLES["fact_order_item"]], "purchase_day")
+        typed.write.partitionBy("purchase_day").parquet(attempt)
+        per_day = {
+            r[0]: r[1]
+            for r in table.spark.read.parquet(attempt).groupBy("purchase_day").agg(F.count(F.lit(1))).collect()
+        }
+        last_key += sum(per_day.values())
+        table.commit_many([(d, f"{attempt}/purchase_day={d.isoformat()}", per_day.get(d, 0), last_key) for d in group])
     return table.read()

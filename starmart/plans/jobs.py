@@ -13,13 +13,14 @@ from starmart.operators import audits as A
 from starmart.plans import customers as C
 from starmart.plans import dimensions as D
 from starmart.plans import facts as FF
+from starmart.plans import incremental as I
 from starmart.plans import marketplace as M
 from starmart.plans import orders as O
 from starmart.plans import regions as G
 from starmart.plans import reports as R
 from starmart.plans import validation as V
 from starmart.plans import warehouse as WH
-from starmart.plans.schema import DIMENSIONS, FACTS
+from starmart.plans.schema import DIMENSIONS, FACTS, ddl
 from starmart.session import scratch_root
 from starmart.sources.extracts import Extracts
 from starmart.sources.rate_feed import quarantined_payloads
@@ -270,3 +271,16 @@ def order_item_stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame
 
 def rate_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     return S.rate_upsert(spark, root, _stream_out(spark, root, "rate_stream_upsert"))
+
+
+# -- incremental loads -----------------------------------------------------------------------------
+def fact_order_item_incremental(spark: SparkSession, root: str, days_per_job: int = 92) -> DataFrame:
+    """The order-line fact appended one purchase day at a time (days committed in date order)."""
+    x = _x(spark, root)
+    work = scratch_root(spark, "incremental", root, WH.new_run_id())
+    cands = I.stage_candidates(
+        x.order_items, x.table("order_headers", positioned=False), WH.published_dimensions(spark, root), f"{work}/_candidates"
+    )
+    table = I.DailyFactTable(spark, f"{work}/fact_order_item")
+    out = I.run_daily_batches(table, cands, days_per_job=days_per_job)
+    return out if out is not None else spark.createDataFrame([], ddl("fact_order_item"))

@@ -40,3 +40,22 @@ def test_daily_batches_resume_after_a_stop_and_equal_the_full_fact(spark):
     keys = [r.order_item_sk for r in got.collect()]
     assert len(set(keys)) == len(keys) == 4 and min(keys) >= 1
     assert I.run_daily_batches(table, cands).count() == 4
+
+
+def test_several_days_per_job_commit_each_day(spark):
+    tables = mini_extracts()
+    base = tables["order_headers"][0]
+    tables["order_headers"] = [(f"o{d}", "c1", "delivered", ts(2017, 1, d, 10)) + base[4:] for d in range(2, 9)]
+    tables["order_items"] = [(f"o{d}", 1, "p1", "s1", ts(2017, 1, 8), float(d), 1.0) for d in range(2, 9)]
+    x = Extracts(spark, write_extracts(spark, tables))
+    dims = FF.build_dimensions(x)
+    orders = x.table("order_headers", positioned=False)
+    root = tempfile.mkdtemp(prefix="starmart-daily-")
+    cands = I.stage_candidates(x.order_items, orders, dims, root + "/_candidates")
+    table = I.DailyFactTable(spark, root + "/fact")
+    I.run_daily_batches(table, cands, stop_after=4, days_per_job=3)
+    assert [c[0].day for c in table.commits()] == [2, 3, 4, 5]
+    got = I.run_daily_batches(table, cands, days_per_job=3)
+    assert [c[0].day for c in table.commits()] == [2, 3, 4, 5, 6, 7, 8]
+    assert sorted(r.price for r in got.collect()) == [float(d) for d in range(2, 9)]
+    assert len({r.order_item_sk for r in got.collect()}) == 7
