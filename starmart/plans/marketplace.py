@@ -36,3 +36,15 @@ def heavy_hitter_products(order_items: DataFrame, min_share: float = 0.01) -> Da
 HEAVY_HITTER_PRODUCTS_SQL = """
 SELECT product_id, CAST(count(*) AS DOUBLE) AS lines_estimate FROM order_items GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_items)"""
+
+# Reference SQL (DuckDB): components by transitive closure over shared products (fine at test sizes).
+SELLER_PRODUCT_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT seller_id AS s, product_id AS p FROM order_items),
+reach(s, root) AS (
+  SELECT DISTINCT s, s FROM edges
+  UNION
+  SELECT e2.s, r.root FROM reach r JOIN edges e1 ON e1.s = r.s JOIN edges e2 ON e2.p = e1.p),
+seller_comp AS (SELECT s, min(root) AS component FROM reach GROUP BY s)
+SELECT 'seller' AS node_type, s AS node_id, component FROM seller_comp
+UNION ALL
+SELECT 'product', e.p, min(c.component) FROM edges e JOIN seller_comp c ON c.s = e.s GROUP BY e.p"""

@@ -437,3 +437,7 @@ AUDIT_DOMAIN_SQL = _AUDIT_SQL["audit_domain"]
 AUDIT_PRIMARY_KEY_SQL = _AUDIT_SQL["audit_primary_key"]
 AUDIT_FOREIGN_KEYS_SQL = _AUDIT_SQL["audit_foreign_keys"]
 TABLE_PROFILE_SQL = _AUDIT_SQL["table_profile"]
+
+WAREHOUSE_REFRESH_SQL = FF.FACT_CTES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {SQL_TABLE_NAMES[t]}" for t in (*DIMENSIONS, *FACTS)
+)

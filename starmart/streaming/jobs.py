@@ -138,3 +138,29 @@ def rate_upsert(
 
     run_to_completion(latest.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint_rates")
     return latest_epoch(spark, f"{out}/rates")
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final result after the whole extract has streamed in file order.
+
+REVIEW_STREAM_DEDUP_SQL = """
+WITH r AS (SELECT *, row_number() OVER () - 1 AS ord FROM reviews)
+SELECT review_id, order_id, review_score, review_creation_date FROM r
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ord) = 1"""
+
+LATE_DELIVERY_STREAM_SQL = """
+SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS purchase_date,
+       CAST(floor(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date) / 86400000000.0) AS INTEGER) AS delay_days
+FROM order_headers
+WHERE order_status = 'delivered'
+  AND floor(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date) / 86400000000.0) > 0"""
+
+ORDER_ITEM_STREAM_DAILY_REVENUE_SQL = """
+WITH i AS (SELECT *, row_number() OVER () - 1 AS ord FROM order_items),
+firsts AS (SELECT * FROM i QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY ord) = 1)
+SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, count(*) AS lines,
+       CAST(sum(CAST(round_even(f.price * 100, 0) / 100 AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue
+FROM firsts f JOIN order_headers o ON o.order_id = f.order_id
+GROUP BY 1"""
+
+RATE_STREAM_UPSERT_SQL = D.WAREHOUSE_CTES_SQL + "SELECT rate_date, CAST(rate AS DECIMAL(10,6)) AS rate FROM d_fx"
