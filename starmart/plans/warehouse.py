@@ -195,6 +195,15 @@ class Warehouse:
             raise KeyError(f"table {name} is not published under {self.root}")
         return self.read(cur[name][0])
 
+    def register_views(self, names=None) -> list[str]:
+        """Expose the latest published version of each table as a temporary view of the session, so
+        ``spark.sql("SELECT ... FROM fact_order_item JOIN dim_date USING (time_sk)")`` works."""
+        cur = self.current()
+        names = list(cur) if names is None else list(names)
+        for n in names:
+            self.read(cur[n][0]).createOrReplaceTempView(n)
+        return names
+
     def tables(self, names) -> dict[str, DataFrame]:
         cur = self.current()
         missing = [n for n in names if n not in cur]

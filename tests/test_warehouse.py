@@ -48,3 +48,15 @@ def test_a_second_refresh_publishes_a_new_version_without_touching_the_first(spa
     assert wh.current()["fact_order_item"][0] != first_path
     assert sorted(tuple(r) for r in wh.read(first_path).collect()) == before["fact_order_item"]
     assert _snapshot(wh) == before
+
+
+def test_published_tables_are_queryable_by_name(spark):
+    root = write_extracts(spark, mini_extracts())
+    target = tempfile.mkdtemp(prefix="starmart-wh-")
+    WH.refresh(spark, root, target, run_id="v", audit=False)
+    names = WH.Warehouse(spark, target).register_views()
+    assert set(DIMENSIONS) | set(FACTS) <= set(names)
+    row = spark.sql(
+        "SELECT d.year, sum(f.price) AS revenue FROM fact_order_item f JOIN dim_date d USING (time_sk) GROUP BY d.year"
+    ).first()
+    assert (row.year, str(row.revenue)) == (2017, "100.00")
