@@ -132,7 +132,8 @@ def dim_fx_rate(payloads: DataFrame, start: str = FX_WINDOW[0], end: str = FX_WI
     """One rate per day of ``[start, end]``: the day's quote, else the latest earlier quote in the window,
     else (before the first quote) the first quote. ``fx_sk`` numbers the days in date order.
 
-    The spine is bounded by the window parameters, so it is broadcast to the quotes.
+    Both sides are bounded by the window parameters (one row per day), so the join and the fill run on
+    calendar-sized data.
     """
     spark = payloads.sparkSession
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
