@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import round2
@@ -244,8 +244,11 @@ def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions) -> Data
         )
         .join(order_side, "order_id")
         .join(cal, "creation_day")
-        .withColumn("review_count", F.count("review_id").over(Window.partitionBy("order_id")))
     )
+    # Reviews per order as an aggregate joined back (not a window), so an order with a huge number of
+    # reviews is combined map-side and its join can be split by adaptive skew handling.
+    per_order = joined.groupBy("order_id").agg(F.count("review_id").alias("review_count"))
+    joined = joined.join(per_order, "order_id")
     first = keep_first(joined, ["review_id"], ["ord", "customer_sk"]).select(
         "ord",
         "review_id",

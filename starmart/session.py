@@ -34,6 +34,9 @@ def scale_conf(input_bytes: int, executor_cores: int, executors: int, partition_
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        # Split a skewed join partition even when the next operator (such as keep-first per order
+        # line) then needs its own shuffle; that shuffle is preceded by a map-side limit.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Joins are broadcast only when a side is measured below this size at run time.
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
     }
