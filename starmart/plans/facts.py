@@ -26,16 +26,20 @@ DELIVERED = "delivered"
 
 @dataclass
 class Dimensions:
-    """Staged (or published) dimensions plus the monthly price index the order-line fact needs."""
-
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_location: DataFrame
-    dim_fx_rate: DataFrame
-    dim_date: DataFrame
-    dim_seller: DataFrame
-    dim_order_status: DataFrame
-    price_index: DataFrame
+    """Staged (or published) dimensions plus the monthly price index the order-line fact needs.
+
+    A fact build only reads the dimensions it looks up (see ``FACT_DEPENDENCIES``); the others may be
+    left out.
+    """
+
+    dim_customer: DataFrame | None = None
+    dim_product: DataFrame | None = None
+    dim_location: DataFrame | None = None
+    dim_fx_rate: DataFrame | None = None
+    dim_date: DataFrame | None = None
+    dim_seller: DataFrame | None = None
+    dim_order_status: DataFrame | None = None
+    price_index: DataFrame | None = None
     fx_days: int = D.window_days(*D.FX_WINDOW)
 
     def as_dict(self) -> dict[str, DataFrame]:
@@ -50,6 +54,17 @@ class Dimensions:
         }
 
 
+# The dimensions (and price index) each fact looks up.
+FACT_DEPENDENCIES = {
+    "fact_order_item": (
+        "dim_customer", "dim_product", "dim_location", "dim_fx_rate", "dim_date", "dim_seller", "dim_order_status",
+        "price_index",
+    ),
+    "fact_payment": ("dim_customer", "dim_date", "dim_fx_rate"),
+    "fact_review": ("dim_customer", "dim_date"),
+}
+
+
 def build_dimensions(x, fx_window: tuple[str, str] = D.FX_WINDOW) -> Dimensions:
     """All seven dimensions and the price index from an ``Extracts`` folder."""
     return Dimensions(

@@ -118,11 +118,11 @@ def lookup_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def payment_dedup_loss(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     every = FF.fact_payment(x.payments, x.table("order_headers", positioned=False), WH.published_dimensions(spark, root), dedupe=False)
-    return R.payment_dedup_loss(WH.published_tables(spark, root), every)
+    return R.payment_dedup_loss(WH.published_tables(spark, root, (PAYS, "dim_date")), every)
 
 
 def business_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return R.business_id_conflicts(WH.published_tables(spark, root))
+    return R.business_id_conflicts(WH.published_tables(spark, root, ("dim_customer", "dim_product", "dim_seller")))
 
 
 def source_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -219,36 +219,39 @@ def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- warehouse reports -----------------------------------------------------------------------------
-def _report(fn):
+def _report(fn, *tables: str):
+    """A job running report ``fn`` over the published ``tables`` (built first when missing)."""
+
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return fn(WH.published_tables(spark, root))
+        return fn(WH.published_tables(spark, root, tables))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-payments_by_quarter_type = _report(R.payments_by_quarter_type)
-seller_late_delivery_rate = _report(R.seller_late_delivery_rate)
-delay_vs_review_score = _report(R.delay_vs_review_score)
-seller_rating_summary = _report(R.seller_rating_summary)
-review_response_by_month = _report(R.review_response_by_month)
-seller_monthly_scorecard = _report(R.seller_monthly_scorecard)
-monthly_revenue_by_state = _report(R.monthly_revenue_by_state)
-category_sales_ranking = _report(R.category_sales_ranking)
-top_sellers_by_revenue = _report(R.top_sellers_by_revenue)
-real_vs_nominal_revenue = _report(R.real_vs_nominal_revenue)
-running_revenue_by_month = _report(R.running_revenue_by_month)
-fx_exposure_monthly = _report(R.fx_exposure_monthly)
-payment_mix_by_installments = _report(R.payment_mix_by_installments)
-freight_share_by_route = _report(R.freight_share_by_route)
-zip_centroids = _report(R.zip_centroids)
+ITEMS, PAYS, REVIEWS = "fact_order_item", "fact_payment", "fact_review"
+
+payments_by_quarter_type = _report(R.payments_by_quarter_type, PAYS, "dim_date")
+seller_late_delivery_rate = _report(R.seller_late_delivery_rate, ITEMS, "dim_seller")
+delay_vs_review_score = _report(R.delay_vs_review_score, ITEMS, REVIEWS)
+seller_rating_summary = _report(R.seller_rating_summary, ITEMS, "dim_seller", REVIEWS)
+review_response_by_month = _report(R.review_response_by_month, REVIEWS, "dim_date")
+seller_monthly_scorecard = _report(R.seller_monthly_scorecard, ITEMS, "dim_seller", "dim_date", REVIEWS)
+monthly_revenue_by_state = _report(R.monthly_revenue_by_state, ITEMS, "dim_date", "dim_customer")
+category_sales_ranking = _report(R.category_sales_ranking, ITEMS, "dim_date", "dim_product")
+top_sellers_by_revenue = _report(R.top_sellers_by_revenue, ITEMS, "dim_seller")
+real_vs_nominal_revenue = _report(R.real_vs_nominal_revenue, ITEMS, "dim_date")
+running_revenue_by_month = _report(R.running_revenue_by_month, ITEMS, "dim_date")
+fx_exposure_monthly = _report(R.fx_exposure_monthly, "dim_fx_rate", PAYS, "dim_date")
+payment_mix_by_installments = _report(R.payment_mix_by_installments, PAYS)
+freight_share_by_route = _report(R.freight_share_by_route, ITEMS, "dim_seller", "dim_customer")
+zip_centroids = _report(R.zip_centroids, "dim_location")
 
 
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
-    return R.seller_customer_distance(
-        WH.published_tables(spark, root), _x(spark, root).table("order_headers", positioned=False)
-    )
+    tables = WH.published_tables(spark, root, (ITEMS, "dim_seller", "dim_customer", "dim_location"))
+    return R.seller_customer_distance(tables, _x(spark, root).table("order_headers", positioned=False))
 
 
 # -- streams ---------------------------------------------------------------------------------------

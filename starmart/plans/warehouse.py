@@ -242,19 +242,33 @@ def build_fact(name: str, x: Extracts, dims: FF.Dimensions) -> DataFrame:
 
 def dimensions_from(tables: dict[str, DataFrame], fx_window: tuple[str, str]) -> FF.Dimensions:
     return FF.Dimensions(
-        **{n: tables[n] for n in DIMENSIONS},
-        price_index=tables[PRICE_INDEX],
+        **{n: tables.get(n) for n in DIMENSIONS},
+        price_index=tables.get(PRICE_INDEX),
         fx_days=D.window_days(*fx_window),
     )
 
 
-def stage_all(wh: Warehouse, run_id: str, x: Extracts, fx_window: tuple[str, str]) -> dict[str, DataFrame]:
-    """Stage the dimensions and the price index, then the facts built from the staged dimensions."""
+def with_dependencies(names) -> tuple[str, ...]:
+    """``names`` plus the dimensions and price index their facts look up, dimensions first."""
+    wanted = set(names)
+    for n in names:
+        wanted.update(FF.FACT_DEPENDENCIES.get(n, ()))
+    return tuple(n for n in (*DIMENSIONS, PRICE_INDEX, *FACTS) if n in wanted)
+
+
+def stage_all(
+    wh: Warehouse, run_id: str, x: Extracts, fx_window: tuple[str, str], names=None
+) -> dict[str, DataFrame]:
+    """Stage the dimensions and the price index, then the facts built from the staged dimensions.
+
+    ``names`` limits staging to those tables and what their facts look up (all tables by default).
+    """
+    wanted = with_dependencies(names if names is not None else (*DIMENSIONS, PRICE_INDEX, *FACTS))
     staged = wh.stage_many(
-        run_id, {n: (lambda n=n: DIMENSION_BUILDERS[n](x, fx_window)) for n in (*DIMENSIONS, PRICE_INDEX)}
+        run_id, {n: (lambda n=n: DIMENSION_BUILDERS[n](x, fx_window)) for n in wanted if n not in FACTS}
     )
     dims = dimensions_from(staged, fx_window)
-    staged.update(wh.stage_many(run_id, {n: (lambda n=n: build_fact(n, x, dims)) for n in FACTS}))
+    staged.update(wh.stage_many(run_id, {n: (lambda n=n: build_fact(n, x, dims)) for n in wanted if n in FACTS}))
     return staged
 
 
@@ -324,23 +338,25 @@ def session_warehouse(spark: SparkSession, extracts_root: str) -> tuple[Warehous
 
 
 def staged_tables(
-    spark: SparkSession, extracts_root: str, fx_window: tuple[str, str] = D.FX_WINDOW
+    spark: SparkSession, extracts_root: str, fx_window: tuple[str, str] = D.FX_WINDOW, names=None
 ) -> dict[str, DataFrame]:
-    """The ten tables and the price index as staged (wide types), staging them on first use."""
+    """Staged tables (wide types), staging on first use: ``names`` and what they depend on, or all."""
     wh, run_id = session_warehouse(spark, extracts_root)
-    return stage_all(wh, run_id, Extracts(spark, extracts_root), fx_window)
+    return stage_all(wh, run_id, Extracts(spark, extracts_root), fx_window, names)
 
 
-def published_tables(spark: SparkSession, extracts_root: str) -> dict[str, DataFrame]:
-    """All ten published tables (and the price index), publishing the staged tables that are missing."""
+def published_tables(spark: SparkSession, extracts_root: str, names=None) -> dict[str, DataFrame]:
+    """Published tables of the session warehouse: ``names`` and what they depend on (all by default),
+    publishing the staged tables that are missing (dimensions before facts)."""
     wh, run_id = session_warehouse(spark, extracts_root)
-    names = (*DIMENSIONS, PRICE_INDEX, *FACTS)
+    wanted = with_dependencies(names if names is not None else (*DIMENSIONS, PRICE_INDEX, *FACTS))
     cur = wh.current()
-    missing = [n for n in names if n not in cur]
+    missing = [n for n in wanted if n not in cur]
     if missing:
-        staged = staged_tables(spark, extracts_root)
-        wh.publish_many({n: staged[n] for n in missing}, run_id)
-    return wh.tables(names)
+        staged = staged_tables(spark, extracts_root, names=missing)
+        wh.publish_many({n: staged[n] for n in missing if n not in FACTS}, run_id)
+        wh.publish_many({n: staged[n] for n in missing if n in FACTS}, run_id)
+    return wh.tables(wanted)
 
 
 def published_dimensions(spark: SparkSession, extracts_root: str, fx_window: tuple[str, str] = D.FX_WINDOW) -> FF.Dimensions:
