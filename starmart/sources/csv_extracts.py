@@ -42,11 +42,22 @@ def csv_options(table: str) -> dict[str, str]:
     }
 
 
-def read_csv_positioned(spark: SparkSession, path: str, table: str, position: str = "ord") -> DataFrame:
-    """Read one extract's text file(s) with the declared schema and add its record position."""
+def read_csv_positioned(
+    spark: SparkSession, path: str, table: str, position: str = "ord", null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read one extract's text file(s) with the declared schema and add its record position.
+
+    ``null_tokens`` (such as ``("NA", "N/A")``) turns those exact text values into nulls, for
+    deliveries that write missing values as tokens; by default text is kept exactly as delivered.
+    """
     schema = EXTRACT_SCHEMAS[table]
     df = spark.read.options(**csv_options(table)).schema(schema).csv(path)
-    cols = [F.col(c) for c in schema.names]
+    cols = [
+        F.when(F.col(f.name).isin(*null_tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        if null_tokens and f.dataType.simpleString() == "string"
+        else F.col(f.name)
+        for f in schema.fields
+    ]
     located = df.select(
         *cols,
         F.col("_metadata.file_path").alias("_src_file"),

@@ -38,3 +38,12 @@ def test_multiline_review_text_is_one_record(spark):
     assert len(rows) == 2
     assert rows[0].review_comment_message == "chegou\r\nantes do prazo" and rows[0].review_comment_title is None
     assert rows[1].review_comment_title == "" and rows[1].review_answer_timestamp is None
+
+
+def test_null_tokens_are_optional(spark):
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "sellers.csv"), "w", encoding="utf-8") as f:
+        f.write('seller_id,seller_zip_code_prefix,seller_city,seller_state\n"s1","01037","NA","SP"\n')
+    path = os.path.join(folder, "sellers.csv")
+    assert read_csv_positioned(spark, path, "sellers").first().seller_city == "NA"
+    assert read_csv_positioned(spark, path, "sellers", null_tokens=("NA",)).first().seller_city is None
