@@ -498,3 +498,9 @@ LOOKUP_REJECT_SUMMARY_SQL = LOOKUP_REJECTS_SQL.replace(
     "SELECT * FROM rej_items UNION ALL SELECT * FROM rej_payments UNION ALL SELECT * FROM rej_reviews)\n"
     "WHERE failed_lookup IS NOT NULL GROUP BY source_table, failed_lookup",
 )
+
+FACT_PAYMENT_ALL_ROWS_SQL = FACT_CTES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY ord, customer_sk) AS BIGINT) AS payment_sk, order_id, customer_sk, time_sk, fx_sk,
+       payment_type, CAST(amount AS DECIMAL(12,2)) AS amount, CAST(amount_converted AS DECIMAL(12,2)) AS amount_converted,
+       CAST(installments AS TINYINT) AS installments
+FROM pay_rows"""

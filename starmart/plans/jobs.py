@@ -20,7 +20,7 @@ from starmart.plans import regions as G
 from starmart.plans import reports as R
 from starmart.plans import validation as V
 from starmart.plans import warehouse as WH
-from starmart.plans.schema import DIMENSIONS, FACTS, ddl
+from starmart.plans.schema import DIMENSIONS, FACTS, conform, ddl
 from starmart.session import scratch_root
 from starmart.sources.extracts import Extracts
 from starmart.sources.rate_feed import quarantined_payloads
@@ -138,6 +138,17 @@ def rate_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return WH.publish_result(spark, root, "rate_quotes", O.rate_feed_quotes(payloads))
 
 
+def rate_request_windows(spark: SparkSession, root: str) -> DataFrame:
+    return O.rate_request_windows(_x(spark, root).table("rate_payloads", positioned=False))
+
+
+def fact_payment_all_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The payment fact without projection de-duplication: one row per payment row and customer record."""
+    x = _x(spark, root)
+    rows = FF.fact_payment(x.payments, x.table("order_headers", positioned=False), WH.published_dimensions(spark, root), dedupe=False)
+    return conform(rows, "fact_payment")
+
+
 def order_rate_asof(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return O.order_rate_asof(x.table("order_headers", positioned=False), x.table("rate_payloads", positioned=False))
