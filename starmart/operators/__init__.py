@@ -1,6 +1,7 @@
 """DataFrame operators used to compose the star schema."""
 
 from starmart.operators.dedup import first_occurrence, keep_first
+from starmart.operators.inspect import preview
 from starmart.operators.keys import dense_key, small_domain_key
 from starmart.operators.series import (
     date_spine,
@@ -16,6 +17,7 @@ __all__ = [
     "first_occurrence",
     "keep_first",
     "month_spine",
+    "preview",
     "running_product",
     "small_domain_key",
 ]

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.operators import dense_key, fill_forward_backward, first_occurrence, keep_first, running_product
+from starmart.operators import dense_key, fill_forward_backward, first_occurrence, keep_first, preview, running_product
 from starmart.operators.graph import bipartite_components
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.series import date_spine
@@ -115,3 +115,8 @@ def test_bipartite_components_match_union_find(spark):
     got = {("s", r.node_id): r.component for r in left.collect()}
     got.update({("p", r.node_id): r.component for r in right.collect()})
     assert got == _union_find_components(edges)
+
+
+def test_preview_takes_lowest_keys(spark):
+    df = spark.range(1000).selectExpr("(id * 7919) % 1000 AS k").repartition(5)
+    assert [r.k for r in preview(df, "k", 5).collect()] == [0, 1, 2, 3, 4]
