@@ -1,0 +1,17 @@
+"""Tables written once in the shared folder, so that a costly step runs once and lost executors cost little."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from starmart.session import checkpoint_root
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return it as read back from there."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
