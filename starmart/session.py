@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffles, split skewed join partitions, and switch a join to
@@ -46,10 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always read from the session. Only when it
-    is unset (a local run) is a fresh temporary folder taken and registered as the checkpoint folder.
+    is unset and the master is local is a fresh temporary folder taken and registered as the checkpoint
+    folder: on a cluster, other machines would not see it, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -67,3 +72,14 @@ def scratch_root(spark: SparkSession, purpose: str, *keys: str) -> str:
     """A folder for this application under the checkpoint root, named by ``purpose`` and ``keys``."""
     digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12] if keys else "default"
     return f"{checkpoint_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}/{digest}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return it as read back from there.
+
+    Cuts the lineage: the steps behind ``df`` run once, and a lost executor loses none of their result.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
