@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.credentials import LEARNT, PATTERNS, find_secrets, train_secrets
 from starmart.llm.languages import identify_languages, language_dictionaries
 from starmart.llm.mixing import mix_sources
+from starmart.llm.near_documents import near_duplicates
+from starmart.llm.near_vectors import near_vectors
 from starmart.llm.packing import pack, token_pieces
-from starmart.llm.staging import written
+from starmart.session import written
 from starmart.llm.top_k import top_k
+from starmart.llm.toxicity import score_toxicity, train_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +31,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates(table(spark, folder, "documents"), width=3, threshold=(85, 100))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors(table(spark, folder, "embeddings"), threshold=0.95)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all documents takes from each, sources weighted 3, 1, 2 in turn."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"), weights=(3, 1, 2), share=1.5, max_repeats=2)
@@ -50,3 +64,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best-scoring other vectors for every twentieth vector."""
     return top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, table(spark, folder, "labels").where(~in_fold(5)))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", in_fold(5).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a checksum of the patterns' spans, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_secrets(docs))
+    written_out = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"] != LEARNT)
+    return found.select(
+        "doc_id", *(count(p[0]) for p in PATTERNS), F.sha2(written_out(base), 256).alias("base_sha256"), written_out(F.col("secrets")).alias("spans")
+    )

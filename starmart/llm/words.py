@@ -6,6 +6,8 @@ A word is a longest run of bytes other than space and U+0009 to U+000D, with A-Z
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,7 +15,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -42,32 +44,45 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [b"" if t is None else t.lower() for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the number of its words."""
-    hashes, counts, part, held = [], [], [], 0
+class Runs:
+    """The words of several texts, as hashes of any of their leading parts."""
+
+    def __init__(self, texts: list[bytes], apart: np.ndarray = _SPACE):
+        """``apart`` marks the byte values that separate words."""
+        self.data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
+        out = apart[self.data]
+        edge = np.flatnonzero(out[1:] != out[:-1]) + 1
+        self.start, self.end = edge[0::2], edge[1::2]
+        self.text_start = np.cumsum([1, *(len(t) + 1 for t in texts)])
+        self.counts = np.diff(np.searchsorted(self.start, self.text_start))
+        # A word's polynomial hash is a difference of prefix sums, shifted back to its first byte.
+        self._sums = np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(self.data)))
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each ``start`` to before ``end``."""
+        return mix((self._sums[end - 1] - self._sums[start - 1]) * _powers_of(_INVERSE, len(self.data))[start])
+
+
+def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Successive texts in lists of a few hundred kilobytes, which stay in the processor's cache."""
+    part, held = [], 0
     for text in texts:
         part.append(text)
         held += len(text) + 1
         if held >= _CHUNK:
-            h, c = _word_hashes(part)
-            hashes.append(h), counts.append(c)
+            yield part
             part, held = [], 0
-    h, c = _word_hashes(part)
-    return np.concatenate([*hashes, h]), np.concatenate([*counts, c])
-
-
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    if not texts:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
-    space = _SPACE[data]
-    edge = np.flatnonzero(space[1:] != space[:-1]) + 1
-    start, end = edge[0::2], edge[1::2]
-    # A word's polynomial hash is a difference of prefix sums, shifted back to its first byte.
-    prefix = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)))
-    hashes = mix((prefix[end - 1] - prefix[start - 1]) * _powers_of(_INVERSE, len(data))[start])
-    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.diff(np.searchsorted(start, bounds))
+    if part:
+        yield part
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the number of its words."""
+    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for part in chunks(texts):
+        runs = Runs(part)
+        hashes.append(runs.hashes(runs.start, runs.end)), counts.append(runs.counts)
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
