@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.credentials import LEARNT, PATTERNS, find_secrets, train_secrets
+from starmart.llm.katz import katz_scores
 from starmart.llm.languages import identify_languages, language_dictionaries
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_documents import near_duplicates
@@ -84,3 +85,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(p[0]) for p in PATTERNS), F.sha2(written_out(base), 256).alias("base_sha256"), written_out(F.col("secrets")).alias("spans")
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model of nine tenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = katz_scores(docs, ~in_fold(10))
+    return scores.select("doc_id", in_fold(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
