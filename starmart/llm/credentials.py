@@ -162,7 +162,7 @@ def _windows(reach: int):
                 for start, end, kind in spans:
                     a, b = (len(text[:x].encode()) + 1 for x in (start, end))
                     own = np.flatnonzero((tokens.start < b) & (tokens.end > a))
-                    own = own[tokens.end[own] - tokens.start[own] >= 8] if kind == "assign" else own
+                    own = own[[tokens.raw[tokens.start[i] : tokens.end[i]].lower() not in _NAMES for i in own]]
                     tag[own] = _IN
                     tag[own[:1]] = _BEGIN
                 size = np.where(tag == 0, tokens.end - tokens.start, 0)
