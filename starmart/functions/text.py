@@ -5,6 +5,7 @@ The exact lookups never normalise; these are only for recovering matches that sp
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -18,13 +19,13 @@ def _c(col: Column | str) -> Column:
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their base letters.
+    """Precomposed letters and their base letters.
 
-    Built by rule: every code point in Latin-1 Supplement and Latin Extended-A/B whose canonical
+    Built by rule: every code point whose canonical
     decomposition (NFD) is one base character followed only by combining marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         d = unicodedata.normalize("NFD", ch)
         if len(d) > 1 and all(unicodedata.combining(x) for x in d[1:]):

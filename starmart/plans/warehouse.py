@@ -289,11 +289,12 @@ def refresh(
     fx_window: tuple[str, str] = D.FX_WINDOW,
     audit: bool = True,
 ) -> DataFrame:
-    """Full refresh: stage seven dimensions, then three facts; audit; publish dimensions, then facts.
+    """Full refresh: stage seven dimensions, then three facts; audit; publish all of them at once.
 
     Facts are built from the staged dimensions, which are exactly the rows that get published. Audit
-    results are kept under ``audits/<run_id>``; violations are reported, not blocking. No published
-    table is replaced before all ten are staged. Returns ``table_name, rows`` of the published tables.
+    results are kept under ``audits/<run_id>``; violations are reported, not blocking. One log entry
+    publishes all tables after every one is written in its declared types, so a failure before it leaves
+    the previous tables in force. Returns ``table_name, rows`` of the published tables.
     """
     run_id = run_id or new_run_id()
     wh = Warehouse(spark, warehouse_root)
@@ -304,8 +305,7 @@ def refresh(
         ten = {n: staged[n] for n in (*DIMENSIONS, *FACTS)}
         run_parallel({n: (lambda n=n, r=r: wh.keep_result(run_id, n, r)) for n, r in run_audits(ten).items()})
 
-    rows = wh.publish_many({n: staged[n] for n in (*DIMENSIONS, PRICE_INDEX)}, run_id)
-    rows.update(wh.publish_many({n: staged[n] for n in FACTS}, run_id))
+    rows = wh.publish_many({n: staged[n] for n in (*DIMENSIONS, PRICE_INDEX, *FACTS)}, run_id)
     return spark.createDataFrame(
         [(n, rows[n]) for n in (*DIMENSIONS, *FACTS)], "table_name string, rows bigint"
     )

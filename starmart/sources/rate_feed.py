@@ -7,7 +7,7 @@ Parsing stays in the JVM (``from_json`` + ``inline``), so the feed scales with t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +32,18 @@ RATE_BODY_SCHEMA = T.StructType(
 )
 
 
+def parsed_body(body: Column) -> Column:
+    """The body as a struct, or null unless it is exactly one JSON value: text after it makes it unusable."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(RATE_BODY_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``parsed`` (the body as a struct, or null) and ``reason`` (null for a good payload).
 
     A payload is good when ``http_status`` is 200 and its body parses as JSON with a ``rates`` list.
     """
-    parsed = F.from_json(F.col("body"), RATE_BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = parsed_body(F.col("body"))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
         .when(F.col("_parsed").isNull() | F.col("_parsed.rates").isNull(), F.lit("unparseable_body"))
@@ -55,14 +61,17 @@ def quarantined_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
-    """All quotes of the good payloads: ``quote_no, quote_date, rate, fetched_at`` (duplicates kept)."""
+    """All quotes of the good payloads: ``quote_no, quote_date, rate, fetched_at`` (duplicates kept).
+
+    A quote whose rate is missing or not a number is left out, so it never replaces an earlier one.
+    """
     good = classify_payloads(payloads).where(F.col("reason").isNull())
     return good.select("fetched_at", F.inline(F.col("_parsed.rates"))).select(
         F.col("no").alias("quote_no"),
         F.to_date(F.col("effectiveDate")).alias("quote_date"),
         F.col("mid").alias("rate"),
         "fetched_at",
-    )
+    ).where(F.col("rate").isNotNull())
 
 
 def latest_quotes(payloads: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import money
 from starmart.plans import dimensions as D
 from starmart.plans.facts import delivery_measures
-from starmart.sources.rate_feed import RATE_BODY_SCHEMA
+from starmart.sources.rate_feed import parsed_body
 from starmart.operators.series import date_spine, fill_forward_backward
 from starmart.streaming.common import (
     first_seen_updates,
@@ -112,7 +112,7 @@ def rate_upsert(
     latest quote per date (state bounded by the calendar); every epoch rewrites the filled daily table.
     """
     payloads = stream_extract(spark, source, "rate_payloads", glob, max_files)
-    parsed = payloads.withColumn("_parsed", F.from_json("body", RATE_BODY_SCHEMA))
+    parsed = payloads.withColumn("_parsed", parsed_body(F.col("body")))
     bad = (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("_parsed").isNull() | F.col("_parsed.rates").isNull()
     quarantine = parsed.where(bad).select(
         "window_start", "window_end", "fetched_at", "http_status",
@@ -121,7 +121,7 @@ def rate_upsert(
     )
     run_to_completion(quarantine.writeStream.format("parquet").outputMode("append"), f"{out}/_checkpoint_quarantine", f"{out}/quarantine")
 
-    quotes = parsed.where(~bad).select("fetched_at", F.inline("_parsed.rates")).select(
+    quotes = parsed.where(~bad).select("fetched_at", F.inline("_parsed.rates")).where(F.col("mid").isNotNull()).select(
         F.to_date("effectiveDate").alias("quote_date"), F.col("mid").alias("rate"), "fetched_at", F.col("no").alias("quote_no")
     )
     latest = quotes.groupBy("quote_date").agg(

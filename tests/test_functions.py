@@ -81,3 +81,10 @@ def test_scale_conf_sizes_partitions_to_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     small = scale_conf(1 << 20, executor_cores=8, executors=1)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_accents_of_every_script_are_stripped(spark):
+    from starmart.functions.text import strip_accents
+
+    row = spark.createDataFrame([("jẽ ế Ǻ ά",)], "t string").select(strip_accents("t").alias("t")).first()
+    assert row.t == "je e A α"

@@ -52,3 +52,17 @@ def test_latest_fetch_wins_and_repeats_change_nothing(spark):
     twice = [tuple(r) for r in latest_quotes(df.unionByName(df)).collect()]
     assert once == twice and once[0][2] == 2.0
     assert latest_quotes(df).where(F.col("quote_date") == dt.date(2017, 1, 2)).count() == 1
+
+
+def test_text_after_the_json_and_missing_rates_change_nothing(spark):
+    good = '{"rates": [{"no": "1", "effectiveDate": "2020-01-02", "mid": 1.5}]}'
+    rows = [
+        (1, good),
+        (2, good.replace("1.5", "2.5") + " and more"),
+        (3, good.replace("1.5", "2.5") + "," + good),
+        (4, good.replace("1.5", "null")),
+    ]
+    payloads = spark.createDataFrame([(dt.datetime(2020, 1, n), 200, body) for n, body in rows], "fetched_at timestamp_ntz, http_status int, body string")
+    payloads = payloads.withColumn("window_start", F.to_date("fetched_at")).withColumn("window_end", F.to_date("fetched_at"))
+    assert [q.rate for q in latest_quotes(payloads).collect()] == [1.5]
+    assert quarantined_payloads(payloads).count() == 2

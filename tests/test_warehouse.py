@@ -1,5 +1,7 @@
 import tempfile
 
+import pytest
+
 from starmart.plans import warehouse as WH
 from starmart.plans.schema import DIMENSIONS, FACTS, TABLES
 from tests.helpers import mini_extracts, write_extracts
@@ -60,3 +62,15 @@ def test_published_tables_are_queryable_by_name(spark):
         "SELECT d.year, sum(f.price) AS revenue FROM fact_order_item f JOIN dim_date d USING (time_sk) GROUP BY d.year"
     ).first()
     assert (row.year, str(row.revenue)) == (2017, "100.00")
+
+
+def test_a_refresh_with_a_value_out_of_range_publishes_nothing(spark):
+    target = tempfile.mkdtemp(prefix="starmart-wh-")
+    good = mini_extracts()
+    WH.refresh(spark, write_extracts(spark, good), target, run_id="good", audit=False)
+    wh = WH.Warehouse(spark, target)
+    before = wh.current()
+    bad = {**good, "payments": [("o1", 1, "credit_card", 200, 110.0)]}
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        WH.refresh(spark, write_extracts(spark, bad), target, run_id="bad", audit=False)
+    assert WH.Warehouse(spark, target).current() == before
