@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all of them.
 
-Each pass draws random hyperplanes, writes down for every vector on which sides it lies, and sorts by these
-bits. Similar vectors tend to be close in that order, so only neighbours within a window are compared. Pairs
-that pass the exact test connect vectors into components, over all passes. Within a component every link is
-then counted: vectors close to its centre are all linked to each other, and the rest are compared exactly.
+Vectors are dealt into blocks by a hash of their id, and every pair of blocks is multiplied as matrices in a
+task of its own, so no link is missed however dense the vectors lie. From each pair of blocks come only the
+number of links per vector and as many links as it takes to connect the same vectors; these give the groups.
+Work grows with the square of the number of vectors, and data sent between tasks with the number of blocks.
 """
 
 from __future__ import annotations
@@ -35,103 +35,53 @@ def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"vec_id": ids, "unit": kept, "length": [len(k) // 8 for k in kept]})
 
 
-def _matrix(units: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
-
-
-def _sides(passes: int):
-    """One row per pass: the sides of 64 random hyperplanes as a sort key."""
-
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for length, part in batch.groupby("length"):
-                x = _matrix(part["unit"])
-                for i in range(passes):
-                    planes = np.random.default_rng([i, length]).standard_normal((length, 64))
-                    key = np.packbits(x @ planes > 0, axis=1).view(">u8")[:, 0].astype(np.uint64) ^ np.uint64(1 << 63)
-                    yield part.assign(turn=i, key=key.view(np.int64))
-
-    return project
-
-
-def _neighbours(window: int, threshold: float):
-    """Compare each vector with the ``window`` before it; only links that connect something new are returned."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, group = None, np.empty(0, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), window):
-                now = batch.iloc[at : at + window]
-                both = now if held is None else pd.concat([held, now])
-                group = np.concatenate([group, np.arange(len(now)) + group.max(initial=-1) + 1])
-                links = []
-                for _, rows in both.assign(place=np.arange(len(both))).groupby(["turn", "length"]):
-                    x, ids, place = _matrix(rows["unit"]), rows["vec_id"].to_numpy(), rows["place"].to_numpy()
-                    distance = place[:, None] - place[None, :]
-                    close = (x @ x.T >= threshold) & (distance > 0) & (distance <= window)
-                    close[place < len(both) - len(now)] = False  # compared with the last step
-                    for one in np.flatnonzero(close.any(axis=1)):
-                        others = np.flatnonzero(close[one])
-                        groups, first = np.unique(group[place[others]], return_index=True)
-                        new = groups != group[place[one]]
-                        links += [(ids[one], ids[others[k]]) for k in first[new]]
-                        group[np.isin(group, groups)] = group[place[one]]
-                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-                held, group = now, group[-len(now) :]
-
-    return compare
-
-
-def _partial_centres(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for component, rows in batch.groupby("component"):
-            yield pd.DataFrame({"component": [component], "total": [_matrix(rows["unit"]).sum(axis=0).tobytes()]})
-
-
-def _centre(rows: pd.DataFrame) -> pd.DataFrame:
-    total = _matrix(rows["total"]).sum(axis=0)
-    return pd.DataFrame({"component": [rows["component"].iloc[0]], "centre": [(total / (math.sqrt(total @ total) or 1.0)).tobytes()]})
-
-
-def _inside(threshold: float):
-    """Mark vectors within half the threshold's angle of their component's centre: any two of them are linked."""
-    half = math.sqrt((1 + threshold) / 2) + 1e-9
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = [float(np.frombuffer(u) @ np.frombuffer(c)) >= half for u, c in zip(batch["unit"], batch["centre"], strict=True)]
-            yield batch[["vec_id", "component", "unit"]].assign(inside=near)
-
-    return mark
-
-
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "component": [rows["component"].iloc[0]],
+            "length": [rows["length"].iloc[0]],
+            "part": [rows["part"].iloc[0]],
             "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
-            "inside": [rows["inside"].to_numpy(bool).tobytes()],
             "units": [b"".join(rows["unit"])],
         }
     )
 
 
-def _count_links(threshold: float):
-    """Links between a block of a component's members and a block of those outside its centre."""
+def _compare(threshold: float, strip: int = 256):
+    """Compare two blocks, or one with itself.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids, outer = np.frombuffer(row.ids, np.int64), np.frombuffer(row.outer_ids, np.int64)
-                x, y = (np.frombuffer(u, np.float64).reshape(len(n), -1) for u, n in ((row.units, ids), (row.outer_units, outer)))
-                linked = (y @ x.T >= threshold) & (outer[:, None] != ids[None, :])
-                inside = np.frombuffer(row.inside, bool)
-                yield pd.DataFrame({"vec_id": np.concatenate([outer, ids[inside]]), "n": np.concatenate([linked.sum(axis=1), linked.sum(axis=0)[inside]])})
+    Returns each linked vector with itself and its number of links, and links with 0 that connect what is linked.
+    """
+
+    def compare(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        if len(blocks) == 1 and key[1] != key[2]:  # the other block has no vectors of this length
+            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
+        own = [np.frombuffer(i, np.int64) for i in blocks["ids"]]
+        x, y = (np.frombuffer(blocks["units"].iloc[k], np.float64).reshape(len(own[k]), -1) for k in (0, -1))
+        ids = np.concatenate(own)
+        first = len(ids) - len(y)  # place of the second block; 0 if there is one
+        group, n, links = np.arange(len(ids)), np.zeros(len(ids), np.int64), []
+        for at in range(0, len(x), strip):
+            close = x[at : at + strip] @ y.T >= threshold
+            if not first:
+                close = np.tril(close, at - 1)  # each pair once
+            for one in np.flatnonzero(close.any(axis=1)):
+                others = np.flatnonzero(close[one]) + first
+                one += at
+                n[one] += len(others)
+                n[others] += 1
+                new = others[group[others] != group[one]]
+                if len(new):
+                    groups, which = np.unique(group[new], return_index=True)
+                    links += [(ids[one], ids[k], 0) for k in new[which]]
+                    group[np.isin(group, groups)] = group[one]
+        some = n > 0
+        counts = pd.DataFrame({"a": ids[some], "b": ids[some], "n": n[some]})
+        return pd.concat([counts, pd.DataFrame(links, columns=["a", "b", "n"], dtype="int64")])
 
-    return count
+    return compare
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, passes: int = 12, window: int = 256, block: int = 1024) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, block: int = 8192) -> DataFrame:
     """Groups of vectors connected by a cosine of at least ``threshold``, computed in double precision.
 
     Returns one row per row of ``vectors`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept``.
@@ -140,34 +90,25 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, passes: int = 12,
     components link with nothing, and neither do vectors of different lengths. A repeated id counts once, with
     its smallest vector; rows without an id get a null ``component_id`` and are kept.
 
-    More ``passes`` or a larger ``window`` find more of the components; within a component no link is lost.
+    ``block`` is about how many vectors of up to 64 components a task compares with as many others; of longer
+    vectors it takes fewer. It changes no result.
     """
     named = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = named.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull()))
     units = usable.mapInPandas(_unit, "vec_id long, unit binary, length int").groupBy("vec_id").agg(F.min(F.struct("unit", "length")).alias("v"))
     units = written(units.select("vec_id", "v.unit", "v.length"), "units")
-    order = ["turn", "length", "key", "vec_id"]
-    sides = units.mapInPandas(_sides(passes), "vec_id long, unit binary, length int, turn int, key long")
-    links = sides.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours(window, threshold), "a long, b long")
-    components = connected_components(links)
-
-    grouped = units.join(components.withColumnRenamed("node", "vec_id"), "vec_id").select("vec_id", "unit", "component")
-    centres = grouped.mapInPandas(_partial_centres, "component long, total binary").groupBy("component").applyInPandas(_centre, "component long, centre binary")
-    members = written(grouped.join(centres, "component").mapInPandas(_inside(threshold), "vec_id long, component long, unit binary, inside boolean"), "members")
-    sizes = members.groupBy("component").agg(F.count_if("inside").alias("centred"), F.count(F.lit(1)).alias("size"))
-    loose = members.join(sizes.where(F.col("centred") < F.col("size")), "component")
-    blocks = loose.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("size") / block)))
-    packed = "component long, ids binary, inside binary, units binary"
-    every = blocks.groupBy("component", "part").applyInPandas(_pack, packed)
-    outer = blocks.where(~F.col("inside")).groupBy("component", "part").applyInPandas(_pack, packed)
-    outer = outer.select("component", F.col("ids").alias("outer_ids"), F.col("units").alias("outer_units"))
-    others = every.join(outer, "component").mapInPandas(_count_links(threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
-    central = F.when(F.col("inside"), F.col("centred") - 1).otherwise(0)
-    counted = members.join(sizes, "component").join(others, "vec_id", "left").select(
-        "vec_id", F.col("component").alias("found"), (central + F.coalesce("n", F.lit(0))).alias("links")
-    )
+    size = units.agg(F.sum(F.greatest("length", F.lit(64)).cast("long"))).first()[0] or 0
+    parts = max(1, -(-size // (64 * block)))
+    dealt = units.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    blocks = written(dealt.groupBy("length", "part").applyInPandas(_pack, "length int, part long, ids binary, units binary"), "blocks")
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    both = met.groupBy("length", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    links = written(both.applyInPandas(_compare(threshold), "a long, b long, n long"), "links")
+
+    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("links"))
+    components = connected_components(links.select("a", "b")).select(F.col("node").alias("vec_id"), F.col("component").alias("found"))
     component = F.coalesce("found", "vec_id")
-    return named.select("vec_id").join(counted, "vec_id", "left").select(
+    return named.select("vec_id").join(counts.join(components, "vec_id"), "vec_id", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),

@@ -26,7 +26,7 @@ def test_links_match_all_pairs(vectors):
     group = np.arange(len(x))
     while (new := np.where(linked, group[None, :], len(x)).min(axis=1, initial=len(x))).min() >= 0 and (new < group).any():
         group = np.minimum(group, new)
-    got = {r.vec_id: r for r in near_vectors(table, window=32, block=16).collect()}
+    got = {r.vec_id: r for r in near_vectors(table, block=16).collect()}
     assert [got[i].component_id for i in range(400)] == group.tolist()
     assert [got[i].n_links for i in range(400)] == linked.sum(axis=1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept and got[i].component_id == i for i, _ in ODD)
@@ -34,6 +34,22 @@ def test_links_match_all_pairs(vectors):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_among_crowded_vectors(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # Half of 8,000 vectors have a cosine of about 0.8 with each other; the last 1,000 are each close to one of them.
+    x = unit(rng.standard_normal((8000, 64)))
+    x[3000:] = unit(2 * unit(rng.standard_normal(64)) + x[3000:])
+    x[7000:] = unit(x[3000:4000] + 0.322 * unit(rng.standard_normal((1000, 64))))
+    linked = x @ x.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 1000
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(8000 + i, [1.0, 2.0, i / 100]) for i in range(3)]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block=3000).collect()}
+    assert [got[i].n_links for i in range(8003)] == [*linked.sum(axis=1).tolist(), 2, 2, 2]
+    assert all(got[i].component_id == got[j].component_id for i, j in np.argwhere(linked).tolist())
+
+
 def test_top_k_matches_sorting(vectors):
     rows, table = vectors
     x = np.floor(64 * np.array([v for _, v in rows])).astype(int)
