@@ -1,12 +1,15 @@
 """Find the licence of every file, from its own text or from the nearest licence file above it.
 
-Statements in a text are compared with templates by the cosine of their TF-IDF vectors. A file without a
+Statements in a text are compared with templates by the cosine of their TF-IDF vectors. As statements may be
+wrapped or stand in the middle of a long line, groups of whole lines are compared as well as windows of words
+that lie around a licence's key words as they do in the templates. A file without a
 statement of its own takes the licence of the nearest ancestor directory that holds a licence file.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +33,30 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
-# Every template has one of these, so a line without them starts no statement.
-MARKS = r"(?i)licen[sc]e|permission is hereby|public domain|free software|source code form"
+# Every template has one of these, also if line breaks or comment signs stand between the words.
+MARKS = r"(?i)licen[sc]e|permission\W+is\W+hereby|public\W+domain|free\W+software|source\W+code\W+form"
+# Words by which windows are laid over a text; every template has at least one.
+KEY_WORD = r"^(licen[sc]e[ds]?|hereby|domain)$"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 
 
+_WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+
+
 def _words(text: Column) -> Column:
     """Lower-case words of letters and digits, with dots and hyphens inside them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _windows() -> list[tuple[int, int]]:
+    """Words before a key word and words in all, for every key word of every template."""
+    split = [re.findall(_WORD, text.lower()) for _, text in TEMPLATES]
+    return sorted({(i, len(words)) for words in split for i, word in enumerate(words) if re.match(KEY_WORD, word)})
 
 
 def _vectors(rows: DataFrame, key: list[str], rarity: DataFrame, rarest: float) -> DataFrame:
     """``key, word, weight`` with weights of length 1 per key; words that no template has are as rare as can be."""
-    terms = rows.select(*key, F.explode(_words(F.col("passage"))).alias("word")).groupBy(*key, "word").count()
+    terms = rows.select(*key, F.explode("words").alias("word")).groupBy(*key, "word").count()
     weighted = terms.join(F.broadcast(rarity), "word", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(rarest)))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*key)))
     return weighted.select(*key, "word", (F.col("weight") / length).alias("weight"))
@@ -53,13 +67,15 @@ def file_licences(files: DataFrame, threshold: float = 0.75, lines: int = 8) ->
 
     ``origin`` is ``own`` for the most similar statement in the text with a cosine of at least ``threshold``,
     ``inherited`` for the licence file of the nearest directory above, and null, like ``licence``, if there is
-    neither. All lines of a text count, alone and together with up to ``lines`` - 1 lines after them. Equally
+    neither. Each line with a licence's key words counts alone and together with each number of lines after it up to
+    ``lines`` - 1, and so do the words around each key word, whatever lines they stand on. Equally
     similar licences are chosen by name, and so are those of several licence files in a directory. Null and empty
     texts have no statement; rows without a path inherit nothing.
     """
     spark = files.sparkSession
     templates = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, licence string, passage string")
-    known = templates.select(F.explode(_words(F.col("passage"))).alias("word")).distinct()
+    templates = templates.withColumn("words", _words(F.col("passage")))
+    known = templates.select(F.explode("words").alias("word")).distinct()
     vocabulary = F.array(*(F.lit(r["word"]) for r in known.orderBy("word").collect()))  # a few dozen words of the templates
     spread = files.select(F.explode(F.array_intersect(_words(F.coalesce("text", F.lit(""))), vocabulary)).alias("word")).groupBy("word").agg(F.count("*").alias("files"))
     total = files.count()
@@ -69,14 +85,26 @@ def file_licences(files: DataFrame, threshold: float = 0.75, lines: int = 8) ->
     pattern = _vectors(templates, ["template", "licence"], rarity, rarest).withColumnRenamed("weight", "expected")
 
     key = F.xxhash64("path", "text")
-    split = F.split("text", "\n")
-    starts = F.filter(F.sequence(F.lit(1), F.size("all")), lambda i: F.get("all", i - 1).rlike(MARKS))
-    marked = files.where(F.col("text").rlike(MARKS)).select(key.alias("file"), split.alias("all")).distinct()
-    marked = marked.select("file", "all", F.explode(starts).alias("line"))
-    sizes = F.explode(F.array(F.lit(1), F.lit(lines))).alias("size")
-    passages = marked.select("file", "line", "all", sizes).select("file", "line", "size", F.array_join(F.slice("all", F.col("line"), F.col("size")), "\n").alias("passage"))
-    vectors = _vectors(passages, ["file", "line", "size"], rarity, rarest)
-    likeness = vectors.join(F.broadcast(pattern), "word").groupBy("file", "line", "size", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("similarity"))
+    marked = files.where(F.col("text").rlike(MARKS)).select(key.alias("file"), "text").distinct()
+    numbers = lambda name: F.sequence(F.lit(1), F.size(name))
+    starts = F.filter(numbers("all"), lambda i: F.get("all", i - 1).rlike(MARKS))
+    groups = F.explode(F.transform(starts, lambda i: F.struct(i.alias("at"), F.slice("all", i, lines).alias("some"))))
+    by_line = marked.select("file", F.split("text", "\n").alias("all")).select("file", groups.alias("group"))
+    by_line = by_line.select("file", "group.at", "group.some", F.explode(F.sequence(F.lit(1), F.size("group.some"))).alias("size"))
+    by_line = by_line.select("file", "at", "size", _words(F.array_join(F.slice("some", F.lit(1), F.col("size")), "\n")).alias("words"))
+    # Windows have negative places, so that they don't mix with lines.
+    keys = F.filter(F.when(F.size("all") > 0, numbers("all")), lambda i: F.get("all", i - 1).rlike(KEY_WORD))
+    around = [
+        lambda i, n=n, before=before, size=size: F.struct(
+            (-i).alias("at"), F.lit(n).alias("size"), F.slice("all", F.greatest(i - before, F.lit(1)), size + F.least(i - before - 1, F.lit(0))).alias("words")
+        )
+        for n, (before, size) in enumerate(_windows())
+    ]
+    by_word = marked.select("file", _words(F.col("text")).alias("all"))
+    by_word = by_word.select("file", F.explode(F.flatten(F.transform(keys, lambda i: F.array(*(f(i) for f in around))))).alias("window"))
+    passages = by_line.unionByName(by_word.select("file", "window.*"))
+    vectors = _vectors(passages, ["file", "at", "size"], rarity, rarest)
+    likeness = vectors.join(F.broadcast(pattern), "word").groupBy("file", "at", "size", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("similarity"))
     best = likeness.where(F.col("similarity") >= threshold).groupBy("file").agg(
         F.min(F.struct((-F.round("similarity", 9)).alias("order"), "licence")).alias("best")
     )

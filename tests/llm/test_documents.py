@@ -270,3 +270,22 @@ def test_licences(spark):
         8: (None, None),
         9: ("MIT", "inherited"),
     }
+
+
+def test_licence_statements_in_wrapped_and_long_lines(spark):
+    filler = words(7, 300)
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    rows = [
+        (1, "a/one.txt", f"{filler}\n{gpl}\n{filler}"),
+        (2, "b/two.txt", f"{filler} Licensed under the Apache License, Version 2.0. {filler}"),
+        (3, "c/three.txt", f"{filler}\n# Permission is\n# hereby granted, free of charge, to any person obtaining a copy of this software\n# and associated documentation files, to deal in the Software without restriction\n{filler}"),
+        (4, "d/LICENSE", f"{filler} released under the\nMIT License. {filler}"),
+        (5, "d/five.txt", filler),
+        (6, "e/six.txt", f"{filler} a licence to tell stories {filler}"),
+    ]
+    rows += [(10 + i, f"f/{i}.txt", "this is the text of a program and you can use it as it is or by the terms of any other version") for i in range(10)]
+    got = {r.doc_id: (r.licence, r.origin) for r in file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(1, 7)] == [("GPL-3.0", "own"), ("Apache-2.0", "own"), ("MIT", "own"), ("MIT", "own"), ("MIT", "inherited"), (None, None)]
