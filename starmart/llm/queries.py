@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.alignment import link_frequencies, token_groups
 from starmart.llm.credentials import LEARNT, PATTERNS, find_secrets, train_secrets
 from starmart.llm.katz import katz_scores
 from starmart.llm.languages import identify_languages, language_dictionaries
@@ -14,6 +15,7 @@ from starmart.llm.mixing import mix_sources
 from starmart.llm.near_documents import near_duplicates
 from starmart.llm.near_vectors import near_vectors
 from starmart.llm.packing import pack, token_pieces
+from starmart.llm.repeated_lines import without_repeated_lines
 from starmart.session import written
 from starmart.llm.top_k import top_k
 from starmart.llm.toxicity import score_toxicity, train_toxicity
@@ -28,8 +30,8 @@ def in_fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +94,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scores = katz_scores(docs, ~in_fold(10))
     return scores.select("doc_id", in_fold(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without long lines that five or more documents share: counts of lines and a checksum of the rest."""
+    kept = without_repeated_lines(table(spark, folder, "documents"), shortest=40, documents=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    groups = token_groups(table(spark, folder, "documents"), *paths)
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = written(groups.select("doc_id", "n_a", "n_b", "n_groups", "n_links", checksum, "links", "block"), "token-groups")
+    return link_frequencies(aligned, *paths)
