@@ -4,9 +4,9 @@ Lines are compared by 128-bit hashes of their trimmed, lower-cased text. The has
 sorted, with the largest document id first, so that reading them in order meets a line's first occurrence,
 which stays, before its repeats. What leaves the readers is one compressed bitmap per document, not its text.
 
-A range may end within a line's occurrences, and so may a batch inside it. Such lines, at most two a batch,
-are decided afterwards from their totals over all batches: a line in a third of all documents fills many
-ranges and no task has to hold it.
+A range may end within a line's occurrences, and so may a batch inside it. Where a batch alone can't tell whether
+a line stays, its totals over all batches decide. That concerns two lines a batch, and of a frequent line only the
+first document in each batch: a line in a third of all documents fills many ranges and meets in no task.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def _line_hashes(shortest: int):
 
 
 def _repeats(documents: int):
-    """Lines to drop, without hashes, and lines at a batch's edges, with hashes and a mark at each new document."""
+    """Lines to drop, without hashes, and undecided ones, with hashes; their ``held`` adds up to each line's documents."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -66,12 +66,12 @@ def _repeats(documents: int):
             held = np.add.reduceat(fresh.astype(np.int64), np.flatnonzero(starts))
             seen = np.cumsum(fresh)
             later = seen > seen[np.flatnonzero(starts)][line]  # not in the first document of its line
-            edge = (line == 0) | (line == line[-1])
-            out = np.flatnonzero(edge | (later & (held[line] >= documents)))
-            hidden = ~edge[out]
+            gone = later & (held[line] >= documents)
+            out = np.flatnonzero(gone | (line == 0) | (line == line[-1]))
+            hidden = gone[out]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(high[out], mask=hidden), pa.array(low[out], mask=hidden), *(batch.column(i).take(pa.array(out)) for i in (2, 3, 4)), pa.array(fresh[out])],
-                names=["high", "low", "doc_id", "digest", "line", "fresh"],
+                [pa.array(high[out], mask=hidden), pa.array(low[out], mask=hidden), *(batch.column(i).take(pa.array(out)) for i in (2, 3, 4)), pa.array(np.where(starts, held[line], 0)[out])],
+                names=["high", "low", "doc_id", "digest", "line", "held"],
             )
 
     return stream
@@ -103,11 +103,11 @@ def line_bitmaps(docs: DataFrame, shortest: int = 40, documents: int = 5) -> Dat
     order = ["high", "low", F.desc_nulls_last("doc_id")]
     ranges = hashes.repartitionByRange(*order).sortWithinPartitions(*order, "digest", "line")
     found = written(
-        ranges.mapInArrow(_repeats(documents), "high long, low long, doc_id long, digest long, line int, fresh boolean"), "repeated-lines"
+        ranges.mapInArrow(_repeats(documents), "high long, low long, doc_id long, digest long, line int, held long"), "repeated-lines"
     )
-    edges = found.where(F.col("high").isNotNull())
-    totals = edges.groupBy("high", "low").agg(F.count_if("fresh").alias("held"), F.max("doc_id").alias("largest")).where(F.col("held") >= documents)
-    late = edges.join(totals, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("largest")))
+    open_ = found.where(F.col("high").isNotNull())
+    totals = open_.groupBy("high", "low").agg(F.sum("held").alias("total"), F.max("doc_id").alias("largest")).where(F.col("total") >= documents)
+    late = open_.join(totals, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("largest")))
     dropped = found.where(F.col("high").isNull()).select("doc_id", "digest", "line").unionByName(late.select("doc_id", "digest", "line"))
     # Equal rows report the same lines, so a line may come more than once.
     lists = dropped.groupBy("doc_id", "digest").agg(F.collect_list("line").alias("lines"))
