@@ -1,9 +1,9 @@
 """Group spelling variants: words that differ by one inserted, deleted or replaced character.
 
-Pairs are found by asymmetric chunks. The shorter word of a pair gives two disjoint chunks, each half as long as the
-word; the other gives its positional grams of that length. One edit leaves one of the chunks whole, in its
-place or, after an insertion, one place further on. Words join on equal grams at such places, and each pair
-found is verified.
+Pairs are found by asymmetric chunks. The shorter word of a pair gives two disjoint chunks, its halves; the other gives
+its positional grams of that length. One edit leaves one half whole, in its place or, after an insertion, one place
+further on. It also leaves a quarter of the other half whole, and short halves alone are too common to join on. So
+words join on a half with such a quarter, each in one of two ways, and every pair found is verified.
 """
 
 from __future__ import annotations
@@ -52,32 +52,21 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     length = F.length("word")
 
-    def gram(place: Column, size: Column) -> Column:
-        return F.substring("word", place + 1, size)
-
-    half = F.floor(length / 2).cast("int")
-    chunks = F.array(
-        F.struct(F.lit(0).alias("place"), gram(F.lit(0), half).alias("gram")),
-        F.struct((length - half).alias("place"), gram(length - half, half).alias("gram")),
-    )
-    given = words.select("word", "n", length.alias("length"), F.explode(chunks).alias("chunk")).select("word", "n", "length", "chunk.*")
-
-    def grams(shift: int) -> Column:
-        """Grams for words shorter by ``shift``, at the places that their chunks take after the edit."""
-        size = F.floor((length - shift) / 2).cast("int")
-        there = length - shift - size
-        return F.array(
-            F.struct((length - shift).alias("length"), F.lit(0).alias("place"), gram(F.lit(0), size).alias("gram")),
-            F.struct((length - shift).alias("length"), there.alias("place"), gram(there + shift, size).alias("gram")),
-        )
-
-    asked = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.concat(grams(0), grams(1))).alias("chunk"))
-    met = given.join(asked.select("other", "other_n", "chunk.*"), ["length", "place", "gram"])
-    ordered = (F.length("other") > F.col("length")) | (F.col("other") > F.col("word"))
-    # Words that share both chunks met at the first one already.
-    front = F.floor(F.col("length") / 2).cast("int")
-    once = (F.col("place") == 0) | (F.substring("word", F.lit(1), front) != F.substring("other", F.lit(1), front))
-    return met.where(ordered & once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n")
+    def spared(word: Column, size: Column, shift: int | Column) -> list[Column]:
+        """What an edit in each quarter of a word of ``size`` leaves, seen from a word longer by ``shift``."""
+        half = F.floor(size / 2).cast("int")
+        cuts = [F.lit(0), F.floor(half / 2).cast("int"), half, half + F.floor((size - half) / 2).cast("int"), size]
+        return [F.xxhash64(size, F.lit(i), F.substring(word, F.lit(1), cuts[i]), F.substring(word, cuts[i + 1] + shift + 1, size)) for i in range(4)]
+
+    given = words.select("word", "n", F.explode(F.array(*spared(F.col("word"), length, 0))).alias("chunk"))
+    grams = F.array(*spared(F.col("word"), length, 0), *spared(F.col("word"), length - 1, 1))
+    asked = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(grams).alias("chunk"))
+    longer = F.length("other") - length
+    near = ((longer == 1) | ((longer == 0) & (F.col("other") > F.col("word")))) & (F.levenshtein("word", "other", 1) == 1)
+    # Words that share several chunks count where they share the first one.
+    pairs = zip(spared(F.col("word"), length, 0), spared(F.col("other"), length, longer), strict=True)
+    first = F.coalesce(*(F.when(one == other, one) for one, other in pairs))
+    return given.join(asked, "chunk").where(near).where(F.col("chunk") == first).select("word", "n", "other", "other_n")
 
 
 def spelling_variants(docs: DataFrame, shortest: int = 7, least: int = 2, factor: int = 10) -> DataFrame:
