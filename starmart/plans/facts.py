@@ -112,7 +112,7 @@ def _orders(orders: DataFrame) -> DataFrame:
 def _purchase_day_keys(dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     cal = dims.dim_date.select("time_sk", F.col("cal_date").alias("purchase_day"))
     fx = _bounded_broadcast(
-        dims.dim_fx_rate.select("fx_sk", F.col("rate_date").alias("purchase_day"), F.col("rate").cast("double")),
+        dims.dim_fx_rate.select("fx_sk", F.col("rate_date").alias("purchase_day"), F.round(F.col("rate").cast("double"), 6).alias("rate")),
         dims.fx_days,
     )
     return cal, fx
@@ -244,8 +244,11 @@ def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions) -> Data
     customer fan-out count. The first row per review id by position, then customer key, survives.
     """
     cal = dims.dim_date.select("time_sk", F.col("cal_date").alias("creation_day"))
-    order_side = orders.select("order_id", "customer_id").join(
-        dims.dim_customer.select("customer_id", "customer_sk"), "customer_id"
+    records = dims.dim_customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
+    order_side = (
+        orders.select("order_id", "customer_id")
+        .join(records, "customer_id")
+        .join(dims.dim_customer.select("customer_id", "customer_sk"), "customer_id")
     )
     joined = (
         reviews.select(
@@ -260,10 +263,15 @@ def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions) -> Data
         .join(order_side, "order_id")
         .join(cal, "creation_day")
     )
-    # Reviews per order as an aggregate joined back (not a window), so an order with a huge number of
-    # reviews is combined map-side and its join can be split by adaptive skew handling.
-    per_order = joined.groupBy("order_id").agg(F.count("review_id").alias("review_count"))
-    joined = joined.join(per_order, "order_id")
+    # Every review of an order meets every record of its customer, so the joined rows need no counting. The
+    # reviews are counted as an aggregate joined back (not a window): an order with a huge number of reviews is
+    # combined map-side and its join can be split by adaptive skew handling.
+    per_order = (
+        reviews.select("order_id", "review_id", F.to_date("review_creation_date").alias("creation_day"))
+        .join(cal.select("creation_day"), "creation_day", "left_semi")
+        .groupBy("order_id").agg(F.count("review_id").alias("reviews"))
+    )
+    joined = joined.join(per_order, "order_id").withColumn("review_count", F.col("reviews") * F.col("records"))
     first = keep_first(joined, ["review_id"], ["ord", "customer_sk"]).select(
         "ord",
         "review_id",

@@ -14,13 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_key
 from starmart.plans import facts as FF
 from starmart.plans.schema import TABLES
+from starmart.session import read_if_present
 
 COMMIT_SCHEMA = "purchase_day date, path string, rows bigint, last_key bigint, committed_at timestamp_ntz"
 
@@ -33,9 +33,8 @@ class DailyFactTable:
         self.root = root.rstrip("/")
 
     def commits(self) -> list[tuple]:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        log = read_if_present(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA)
+        if log is None:
             return []
         return sorted(tuple(r) for r in log.select(*[c.split()[0] for c in COMMIT_SCHEMA.split(", ")]).collect())
 

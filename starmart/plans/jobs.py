@@ -8,16 +8,21 @@ against the published dimensions. Reports read the published tables of the appli
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import audits as A
+from starmart.plans import backlog as B
 from starmart.plans import customers as C
 from starmart.plans import dimensions as D
+from starmart.plans import extract_loads as E
 from starmart.plans import facts as FF
+from starmart.plans import history as H
 from starmart.plans import incremental as I
 from starmart.plans import marketplace as M
 from starmart.plans import orders as O
 from starmart.plans import regions as G
 from starmart.plans import reports as R
+from starmart.plans import sales as SL
 from starmart.plans import validation as V
 from starmart.plans import warehouse as WH
 from starmart.plans.schema import DIMENSIONS, FACTS, conform, ddl
@@ -81,8 +86,27 @@ def monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh into this application's refresh folder; rows published per table."""
-    return WH.refresh(spark, root, scratch_root(spark, "refresh", root))
+    """Full refresh of this application's warehouse, which reports then read; rows published per table."""
+    return WH.refresh_session_warehouse(spark, root)
+
+
+def warehouse_incremental_refresh(spark: SparkSession, root: str, first_day: str = "2018-07-01") -> DataFrame:
+    """Load the orders purchased before ``first_day``, then apply each order extract; totals after every extract.
+
+    A further call goes on after the last applied extract.
+    """
+    x, wh = _x(spark, root), E.ExtractWarehouse(spark, scratch_root(spark, "extract-warehouse", root))
+    wh.first_load(x, x.table("order_headers", positioned=False).where(F.col("order_purchase_timestamp") < F.lit(first_day).cast("timestamp_ntz")))
+    wh.apply_extracts(x, x.table("order_extracts", positioned=False))
+    return wh.extract_report()
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    return WH.publish_result(spark, root, "dim_customer_history", H.dimension_history(_x(spark, root).table("customer_extracts")))
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.order_status_history(_x(spark, root).table("order_extracts"))
 
 
 # -- audits ----------------------------------------------------------------------------------------
@@ -163,6 +187,11 @@ def order_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
     return O.order_lifecycle_times(_x(spark, root).table("order_headers", positioned=False))
 
 
+def delivery_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return B.delivery_backlog_daily(x.table("order_headers", positioned=False), x.customers)
+
+
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
     return O.order_status_funnel(_x(spark, root).table("order_headers", positioned=False))
 
@@ -257,6 +286,8 @@ running_revenue_by_month = _report(R.running_revenue_by_month, ITEMS, "dim_date"
 fx_exposure_monthly = _report(R.fx_exposure_monthly, "dim_fx_rate", PAYS, "dim_date")
 payment_mix_by_installments = _report(R.payment_mix_by_installments, PAYS)
 freight_share_by_route = _report(R.freight_share_by_route, ITEMS, "dim_seller", "dim_customer")
+sales_cube = _report(SL.sales_cube, ITEMS, "dim_date", "dim_customer", "dim_product")
+like_for_like_price_index = _report(SL.like_for_like_price_index, ITEMS, "dim_date", "dim_product", WH.PRICE_INDEX)
 zip_centroids = _report(R.zip_centroids, "dim_location")
 
 
@@ -267,7 +298,8 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------------------------------
 def _stream_out(spark: SparkSession, root: str, name: str) -> str:
-    return scratch_root(spark, "streams", root, name, WH.new_run_id())
+    """A stream's own folder: a further call goes on from its checkpoint."""
+    return scratch_root(spark, "streams", root, name)
 
 
 def review_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -289,9 +321,12 @@ def rate_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental loads -----------------------------------------------------------------------------
 def fact_order_item_incremental(spark: SparkSession, root: str, days_per_job: int = 92) -> DataFrame:
-    """The order-line fact appended one purchase day at a time (days committed in date order)."""
+    """The order-line fact appended one purchase day at a time (days committed in date order).
+
+    A further call goes on after the last committed day.
+    """
     x = _x(spark, root)
-    work = scratch_root(spark, "incremental", root, WH.new_run_id())
+    work = scratch_root(spark, "incremental", root)
     cands = I.stage_candidates(
         x.order_items, x.table("order_headers", positioned=False), WH.published_dimensions(spark, root), f"{work}/_candidates"
     )

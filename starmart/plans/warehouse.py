@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from starmart.operators import audits as A
 from starmart.plans import dimensions as D
 from starmart.plans import facts as FF
 from starmart.plans.schema import DIMENSIONS, FACTS, FOREIGN_KEYS, TABLES, conform
-from starmart.session import scratch_root
+from starmart.session import read_if_present, scratch_root
 from starmart.sources.extracts import Extracts
 
 PRICE_INDEX = "price_index"
@@ -98,11 +97,8 @@ class Warehouse:
 
     def reload(self) -> list[tuple]:
         """Read the log from storage, picking up entries written by other processes."""
-        try:
-            log = self.spark.read.parquet(self.log_path)
-            entries = [tuple(r) for r in log.select(*[f.split()[0] for f in LOG_SCHEMA.split(", ")]).collect()]
-        except AnalysisException:
-            entries = []
+        log = read_if_present(self.spark, self.log_path, LOG_SCHEMA)
+        entries = [] if log is None else [tuple(r) for r in log.select(*[f.split()[0] for f in LOG_SCHEMA.split(", ")]).collect()]
         _LOGS[self.root] = entries
         return entries
 
@@ -337,6 +333,15 @@ def session_warehouse(spark: SparkSession, extracts_root: str) -> tuple[Warehous
     return _SESSION_RUNS[key]
 
 
+def refresh_session_warehouse(spark: SparkSession, extracts_root: str) -> DataFrame:
+    """Full refresh of this application's warehouse, so that later reports and audits see the refreshed tables."""
+    wh, _ = session_warehouse(spark, extracts_root)
+    run_id = new_run_id()
+    published = refresh(spark, extracts_root, wh.root, run_id)
+    _SESSION_RUNS[(spark.sparkContext.applicationId, extracts_root)] = (wh, run_id)
+    return published
+
+
 def staged_tables(
     spark: SparkSession, extracts_root: str, fx_window: tuple[str, str] = D.FX_WINDOW, names=None
 ) -> dict[str, DataFrame]:

@@ -6,7 +6,9 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffles, split skewed join partitions, and switch a join to
@@ -74,6 +76,16 @@ def scratch_root(spark: SparkSession, purpose: str, *keys: str) -> str:
     return f"{checkpoint_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}/{digest}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it as read back from there.
 

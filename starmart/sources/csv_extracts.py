@@ -6,8 +6,8 @@ read with its declared schema and gets ``ord``, its 0-based record position in f
 
 Text scans have no row index, so the position is rebuilt from each record's split (file and block
 start) and its order inside the split: rows are counted per split, the counts are prefix-summed into
-split offsets (one row per split), and rows are numbered inside their split. Only free-text tables are
-read in multi-line mode, which keeps a file in one split; the others stay splittable.
+split offsets (one row per split), and rows are numbered inside their split. Any quoted text may hold line
+breaks, which keeps each file in one split: deliver large tables as many files, or promise that there are none.
 """
 
 from __future__ import annotations
@@ -20,21 +20,18 @@ from starmart.sources.schemas import EXTRACT_SCHEMAS
 # Never found in the data, so only empty *unquoted* fields read as null.
 _NULL_SENTINEL = "\u0000"
 
-# Tables whose text fields may contain line breaks.
-MULTILINE_TABLES = frozenset({"reviews"})
-
 # Field separators that differ from a comma.
 SEPARATORS = {"inflation": ";"}
 
 
-def csv_options(table: str) -> dict[str, str]:
+def csv_options(table: str, line_breaks: bool = True) -> dict[str, str]:
     return {
         "header": "true",
         "sep": SEPARATORS.get(table, ","),
         "quote": '"',
         "escape": '"',
         "encoding": "UTF-8",
-        "multiLine": "true" if table in MULTILINE_TABLES else "false",
+        "multiLine": "true" if line_breaks else "false",
         "nullValue": _NULL_SENTINEL,
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "dateFormat": "yyyy-MM-dd",
@@ -43,15 +40,16 @@ def csv_options(table: str) -> dict[str, str]:
 
 
 def read_csv_positioned(
-    spark: SparkSession, path: str, table: str, position: str = "ord", null_tokens: tuple[str, ...] = ()
+    spark: SparkSession, path: str, table: str, position: str = "ord", null_tokens: tuple[str, ...] = (), line_breaks: bool = True
 ) -> DataFrame:
     """Read one extract's text file(s) with the declared schema and add its record position.
 
     ``null_tokens`` (such as ``("NA", "N/A")``) turns those exact text values into nulls, for
     deliveries that write missing values as tokens; by default text is kept exactly as delivered.
+    ``line_breaks=False`` promises that no quoted text holds a line break, so that large files can be split.
     """
     schema = EXTRACT_SCHEMAS[table]
-    df = spark.read.options(**csv_options(table)).schema(schema).csv(path)
+    df = spark.read.options(**csv_options(table, line_breaks)).schema(schema).csv(path)
     cols = [
         F.when(F.col(f.name).isin(*null_tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
         if null_tokens and f.dataType.simpleString() == "string"

@@ -33,9 +33,13 @@ RATE_BODY_SCHEMA = T.StructType(
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as a struct, or null unless it is exactly one JSON value: text after it makes it unusable."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(RATE_BODY_SCHEMA), {"mode": "PERMISSIVE"})
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    """The body as a struct, or null unless it is exactly one JSON value: text after it makes it unusable.
+
+    The parser stops at the end of the first value, so the body is read as a field with another one behind it.
+    """
+    schema = T.StructType([T.StructField("body", RATE_BODY_SCHEMA), T.StructField("end", T.IntegerType())])
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), schema, {"mode": "PERMISSIVE"})
+    return F.when(whole["end"] == 1, whole["body"])
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import money
 from starmart.plans import dimensions as D
 from starmart.plans.facts import delivery_measures
-from starmart.sources.rate_feed import parsed_body
 from starmart.operators.series import date_spine, fill_forward_backward
+from starmart.session import read_if_present
+from starmart.sources.rate_feed import classify_payloads
 from starmart.streaming.common import (
     first_seen_updates,
     latest_epoch,
@@ -43,10 +43,8 @@ def review_dedup(spark: SparkSession, source: str, out: str, glob: str | None =
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def late_delivery_alerts(spark: SparkSession, source: str, out: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -112,16 +110,11 @@ def rate_upsert(
     latest quote per date (state bounded by the calendar); every epoch rewrites the filled daily table.
     """
     payloads = stream_extract(spark, source, "rate_payloads", glob, max_files)
-    parsed = payloads.withColumn("_parsed", parsed_body(F.col("body")))
-    bad = (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("_parsed").isNull() | F.col("_parsed.rates").isNull()
-    quarantine = parsed.where(bad).select(
-        "window_start", "window_end", "fetched_at", "http_status",
-        F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status")).otherwise(F.lit("unparseable_body")).alias("reason"),
-        "body",
-    )
+    classified = classify_payloads(payloads)
+    quarantine = classified.where(F.col("reason").isNotNull()).select("window_start", "window_end", "fetched_at", "http_status", "reason", "body")
     run_to_completion(quarantine.writeStream.format("parquet").outputMode("append"), f"{out}/_checkpoint_quarantine", f"{out}/quarantine")
 
-    quotes = parsed.where(~bad).select("fetched_at", F.inline("_parsed.rates")).where(F.col("mid").isNotNull()).select(
+    quotes = classified.where(F.col("reason").isNull()).select("fetched_at", F.inline("_parsed.rates")).where(F.col("mid").isNotNull()).select(
         F.to_date("effectiveDate").alias("quote_date"), F.col("mid").alias("rate"), "fetched_at", F.col("no").alias("quote_no")
     )
     latest = quotes.groupBy("quote_date").agg(
