@@ -79,7 +79,7 @@ days AS (SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1
 grid AS (SELECT day, state FROM days, (SELECT DISTINCT state FROM counted))
 SELECT g.day, g.state,
        count(*) FILTER (WHERE c.bought = g.day) AS placed,
-       count(*) FILTER (WHERE c.delivered IS NULL OR c.delivered > g.day) AS awaiting,
-       count(*) FILTER (WHERE (c.delivered IS NULL OR c.delivered > g.day) AND c.promised < g.day) AS overdue
+       count(c.bought) FILTER (WHERE c.delivered IS NULL OR c.delivered > g.day) AS awaiting,
+       count(c.bought) FILTER (WHERE (c.delivered IS NULL OR c.delivered > g.day) AND c.promised < g.day) AS overdue
 FROM grid g LEFT JOIN counted c ON c.state IS NOT DISTINCT FROM g.state AND c.bought <= g.day
 GROUP BY ALL"""

@@ -16,9 +16,11 @@ from starmart.plans import customers as C
 from starmart.plans import dimensions as D
 from starmart.plans import extract_loads as E
 from starmart.plans import facts as FF
+from starmart.plans import features as FE
 from starmart.plans import history as H
 from starmart.plans import incremental as I
 from starmart.plans import marketplace as M
+from starmart.plans import models as ML
 from starmart.plans import orders as O
 from starmart.plans import regions as G
 from starmart.plans import reports as R
@@ -187,6 +189,29 @@ def order_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
     return O.order_lifecycle_times(_x(spark, root).table("order_headers", positioned=False))
 
 
+def order_features_asof(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    features = FE.order_features_asof(x.table("order_headers", positioned=False), x.table("order_items", positioned=False), x.customers, x.table("reviews", positioned=False))
+    return WH.publish_result(spark, root, "order_features", features)
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    orders, lines = x.table("order_headers", positioned=False), x.table("order_items", positioned=False)
+    examples = ML.delivery_examples(orders, lines, order_features_asof(spark, root), x.customers, x.sellers)
+    return ML.late_delivery_model(WH.publish_result(spark, root, "delivery_examples", examples))
+
+
+def review_text_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return ML.review_text_sentiment(_x(spark, root).table("reviews", positioned=False))
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    sold = ML.daily_category_lines(x.table("order_headers", positioned=False), x.table("order_items", positioned=False), x.table("products", positioned=False))
+    return ML.demand_forecast(WH.publish_result(spark, root, "daily_category_lines", sold))
+
+
 def delivery_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return B.delivery_backlog_daily(x.table("order_headers", positioned=False), x.customers)

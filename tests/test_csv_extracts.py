@@ -13,15 +13,16 @@ def test_text_dialect_bom_zip_quotes_newlines_and_nulls(spark):
         '"c1","u1","01037","sao ""paulo""","SP"\n'
         '"c2","u2","2000","",SP\n'
         '"c3","u3","03000",,"RJ"\n'
+        '"c4","u4","03000","rio\nclaro","SP"\n'
     )
     with open(os.path.join(folder, "customers.csv"), "w", encoding="utf-8") as f:
         f.write(text)
     rows = {r.customer_id: r for r in read_csv_positioned(spark, os.path.join(folder, "customers.csv"), "customers").collect()}
-    assert set(rows) == {"c1", "c2", "c3"}
+    assert set(rows) == {"c1", "c2", "c3", "c4"} and rows["c4"].customer_city == "rio\nclaro"
     assert rows["c1"].customer_zip_code_prefix == "01037" and rows["c1"].customer_city == 'sao "paulo"'
     assert rows["c2"].customer_city == "" and rows["c2"].customer_zip_code_prefix == "2000"
     assert rows["c3"].customer_city is None
-    assert [rows[c].ord for c in ("c1", "c2", "c3")] == [0, 1, 2]
+    assert [rows[c].ord for c in ("c1", "c2", "c3", "c4")] == [0, 1, 2, 3]
 
 
 def test_multiline_review_text_is_one_record(spark):

@@ -61,8 +61,10 @@ def test_text_after_the_json_and_missing_rates_change_nothing(spark):
         (2, good.replace("1.5", "2.5") + " and more"),
         (3, good.replace("1.5", "2.5") + "," + good),
         (4, good.replace("1.5", "null")),
+        (5, good.replace("1.5", "2.5") + "] junk"),
+        (6, good.replace("1.5", "2.5") + "}"),
     ]
     payloads = spark.createDataFrame([(dt.datetime(2020, 1, n), 200, body) for n, body in rows], "fetched_at timestamp_ntz, http_status int, body string")
     payloads = payloads.withColumn("window_start", F.to_date("fetched_at")).withColumn("window_end", F.to_date("fetched_at"))
     assert [q.rate for q in latest_quotes(payloads).collect()] == [1.5]
-    assert quarantined_payloads(payloads).count() == 2
+    assert quarantined_payloads(payloads).count() == 4

@@ -1,7 +1,9 @@
+import os
 import tempfile
 
 import pytest
 
+from starmart.plans import jobs as J
 from starmart.plans import warehouse as WH
 from starmart.plans.schema import DIMENSIONS, FACTS, TABLES
 from tests.helpers import mini_extracts, write_extracts
@@ -74,3 +76,14 @@ def test_a_refresh_with_a_value_out_of_range_publishes_nothing(spark):
     with pytest.raises(Exception, match="CAST_OVERFLOW"):
         WH.refresh(spark, write_extracts(spark, bad), target, run_id="bad", audit=False)
     assert WH.Warehouse(spark, target).current() == before
+
+
+def test_reports_and_audits_after_a_refresh_see_the_new_rows(spark):
+    first, later = mini_extracts(), mini_extracts()
+    later["payments"] = [*first["payments"], ("o1", 2, "voucher", 1, 5.0)]
+    root = write_extracts(spark, first)
+    assert J.payments_by_quarter_type(spark, root).count() == 1
+    os.replace(f"{write_extracts(spark, later)}/payments.parquet", f"{root}/payments.parquet")
+    J.warehouse_refresh(spark, root)
+    assert J.payments_by_quarter_type(spark, root).count() == 2
+    assert WH.staged_tables(spark, root, names=["fact_payment"])["fact_payment"].count() == 2
