@@ -168,6 +168,11 @@ def rate_request_windows(spark: SparkSession, root: str) -> DataFrame:
     return O.rate_request_windows(_x(spark, root).table("rate_payloads", positioned=False))
 
 
+def rate_feed_backfill(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return O.rate_feed_backfill(x.table("order_headers", positioned=False), x.table("rate_payloads", positioned=False))
+
+
 def fact_payment_all_rows(spark: SparkSession, root: str) -> DataFrame:
     """The payment fact without projection de-duplication: one row per payment row and customer record."""
     x = _x(spark, root)

@@ -7,10 +7,12 @@ Parsing stays in the JVM (``from_json`` + ``inline``), so the feed scales with t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.series import spine_between
+
 RATE_BODY_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -124,6 +126,27 @@ def request_urls(windows, template: str):
     )
 
 
+def missing_windows(purchases: DataFrame, payloads: DataFrame, max_days: int = 366) -> DataFrame:
+    """Windows still to request so that every day from the first to the last purchase is covered.
+
+    ``purchases`` has one row per purchase with its ``day``. A day is covered when it lies in the window of a good
+    payload, whether or not it has a quote: the feed has none on weekends. Each run of uncovered days is cut into
+    windows of at most ``max_days``: ``window_start, window_end, orders``, with the number of purchases that wait for it.
+    """
+    daily = purchases.groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    landed = classify_payloads(payloads).where(F.col("reason").isNull() & (F.col("window_start") <= F.col("window_end")))
+    covered = landed.select(F.explode(F.sequence("window_start", "window_end")).alias("day"))
+    missing = spine_between(bounds, "lo", "hi", "day").join(covered, "day", "left_anti").join(daily, "day", "left")
+    # All rows are days of one calendar. In a run of successive days, day minus position stays the same.
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    first = F.min("day").over(Window.partitionBy("run"))
+    windows = missing.withColumn("run", run).withColumn("part", F.floor(F.datediff("day", first) / max_days)).groupBy("run", "part")
+    return windows.agg(
+        F.min("day").alias("window_start"), F.max("day").alias("window_end"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")
+    ).drop("run", "part")
+
+
 def fetch_payloads(windows, fetch):
     """Call ``fetch(window_start, window_end) -> (http_status, body)`` once per window, on the executors.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starmart.sources.rate_feed import (
     fetch_payloads,
     latest_quotes,
+    missing_windows,
     parse_rate_payloads,
     quarantined_payloads,
     request_urls,
@@ -68,3 +69,19 @@ def test_text_after_the_json_and_missing_rates_change_nothing(spark):
     payloads = payloads.withColumn("window_start", F.to_date("fetched_at")).withColumn("window_end", F.to_date("fetched_at"))
     assert [q.rate for q in latest_quotes(payloads).collect()] == [1.5]
     assert quarantined_payloads(payloads).count() == 4
+
+
+def test_planned_requests_cover_what_failed_and_end_once_answered(spark):
+    day = dt.date.fromisoformat
+    purchases = spark.createDataFrame([(day(d),) for d in ("2016-01-01", "2017-06-01", "2017-06-01", "2018-01-10")], "day date")
+    landed = [  # made-up responses: one good window, one that failed
+        (day("2017-03-01"), day("2017-03-31"), dt.datetime(2019, 1, 1), 200, rate_body({"2017-03-01": 1.0})),
+        (day("2017-04-01"), day("2017-05-01"), dt.datetime(2019, 1, 1), 503, "busy"),
+    ]
+    payloads = spark.createDataFrame(landed, "window_start date, window_end date, fetched_at timestamp_ntz, http_status int, body string")
+    plan = missing_windows(purchases, payloads)
+    assert [(str(r.window_start), str(r.window_end), r.orders) for r in plan.orderBy("window_start").collect()] == [
+        ("2016-01-01", "2016-12-31", 1), ("2017-01-01", "2017-02-28", 0), ("2017-04-01", "2018-01-10", 3)
+    ]
+    answered = fetch_payloads(plan, lambda start, end: (200, rate_body({start.isoformat(): 1.1})))
+    assert missing_windows(purchases, payloads.unionByName(answered)).count() == 0
