@@ -1,6 +1,6 @@
 """Language-model scores by Katz backoff over word pairs.
 
-Counts of words and word pairs are kept in tables partitioned by their keys. Rare pairs are discounted by
+Counts of words and word pairs are kept in tables. Rare pairs are discounted by
 Good-Turing; what that frees goes to words not seen after the same predecessor, in proportion to their own
 discounted probability. Backoff weights are normalised exactly, from sums over all words that were seen.
 """
@@ -41,7 +41,7 @@ def good_turing(types: dict[int, int], rare: int = RARE) -> list[float]:
 
 def _discounted(count: Column, discounts: list[float]) -> Column:
     """Counts with Good-Turing discounts applied."""
-    return count * F.coalesce(F.get(F.array(*map(F.lit, discounts)), count.cast("int") - 1), F.lit(1.0))
+    return count * F.coalesce(F.get(F.array(*map(F.lit, discounts)), F.least(count, F.lit(len(discounts) + 1)).cast("int") - 1), F.lit(1.0))
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

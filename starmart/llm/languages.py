@@ -19,12 +19,13 @@ UNKNOWN = "und"
 def language_dictionaries(labelled: DataFrame, size: int = 96 << 10, documents: int = 64) -> dict[str, bytes]:
     """One raw-content dictionary per value of ``lang``, from ``text, lang, doc_id`` rows.
 
-    The sample is bounded: up to ``documents`` whole texts a language, picked by a hash of id and text, and of
-    those what fits into ``size`` bytes. Null languages and blank texts teach nothing.
+    The sample is bounded: up to ``documents`` texts a language, picked by a hash of id and text, and of those what
+    fits into ``size`` bytes. Texts that would fill more than a quarter of it come last, and only their first
+    ``size`` characters count. Null languages and blank texts teach nothing.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0) & (F.length("text") <= size // 4))
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text")
-    sample = rows.select("doc_id", "lang", "text").withColumn("_n", F.row_number().over(picked)).where(F.col("_n") <= documents)
+    rows = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
+    picked = Window.partitionBy("lang").orderBy(F.length("text") > size // 4, F.xxhash64("doc_id", "text"), "doc_id", "text")
+    sample = rows.select("doc_id", "lang", F.substring("text", 1, size).alias("text")).withColumn("_n", F.row_number().over(picked)).where(F.col("_n") <= documents)
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "_n").select("lang", "text").toLocalIterator():
         found.setdefault(row["lang"], []).append(row["text"].lower().encode())

@@ -46,6 +46,14 @@ class WordIds(dict):
         if not any(s["type"] == "Replace" and s["pattern"].get("Regex") == r"\s+" for s in steps):
             raise ValueError(f"{path} keeps white space; its words can't be tokenised one by one")
         self._letters = _byte_letters()
+        self._special = tuple(t["content"].encode() for t in told.get("added_tokens", ()) if t["special"])
+        self._whole = Tokenizer.from_file(path)
+
+    def of_text(self, text: bytes) -> bytes:
+        """Ids of a whole text. Special tokens written in it keep their own ids, which only the whole text tells."""
+        if any(name in text for name in self._special):
+            return array("I", self._whole.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -78,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int =
         for batch in batches:
             out: list[list] = [[], [], [], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-                data = b"".join(map(words.__getitem__, (text.as_py() or b"").lower().split())) + stop
+                data = words.of_text(text.as_py() or b"") + stop
                 for piece, at in enumerate(range(0, len(data), step)):
                     part = data[at : at + step]
                     for column, value in zip(out, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if ids else None), strict=True):

@@ -289,3 +289,30 @@ def test_licence_statements_in_wrapped_and_long_lines(spark):
     rows += [(10 + i, f"f/{i}.txt", "this is the text of a program and you can use it as it is or by the terms of any other version") for i in range(10)]
     got = {r.doc_id: (r.licence, r.origin) for r in file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert [got[i] for i in range(1, 7)] == [("GPL-3.0", "own"), ("Apache-2.0", "own"), ("MIT", "own"), ("MIT", "own"), ("MIT", "inherited"), (None, None)]
+
+
+def test_special_tokens_in_a_text_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    texts = ["One <|endoftext|> two", "a<|startoftext|>B <|ENDOFTEXT|>", "<|endoftext|>"]
+    found = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, ids=True).collect()
+    for row in found:
+        assert np.frombuffer(row.ids, np.uint32).tolist() == [*plain.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+
+
+def test_a_language_with_long_texts_only_is_learnt(spark):
+    long_text = "der hund und die katze gehen über die straße " * 900
+    rows = [(1, long_text, "de"), (2, "the dog and the cat walk across the street " * 5, "en"), (3, None, "fr"), (4, " ", "fr")]
+    known = language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(known) == {"de", "en"}
+    asked = spark.createDataFrame([(1, "die katze und der hund"), (2, "the cat and the dog")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, known).collect()} == {1: "de", 2: "en"}
+
+
+def test_discounts_take_counts_beyond_32_bits(spark):
+    from starmart.llm.katz import _discounted
+
+    counts = spark.createDataFrame([(1,), (2,), (3,), (3_000_000_000,)], "n long")
+    assert [r[0] for r in counts.select(_discounted(F.col("n"), [0.5, 0.75])).collect()] == [0.5, 1.5, 3.0, 3e9]
