@@ -3,13 +3,16 @@
 import math
 import os
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.credentials import LEARNT, find_secrets, redact_secrets, train_secrets
-from starmart.llm.katz import katz_scores
+from starmart.llm.katz import _answer, _packed, _rising, _unpacked, katz_scores
 from starmart.llm.languages import identify_languages, language_dictionaries
 from starmart.llm.licences import file_licences
 from starmart.llm.mixing import mix_sources, mixed_documents
@@ -185,64 +188,85 @@ def test_secrets(spark, odd):
     assert redact_secrets(odd, None).exceptAll(odd).count() == 0
 
 
+def split(text):
+    return ["<e>", *(text or "").lower().split(), "<e>"]
+
+
+def katz_by_hand(learnt):
+    """Probability of one word after another, from plain counts of all words and pairs of ``learnt``."""
+    pairs = Counter(p for t in learnt for p in pairwise(split(t)))
+    alone = Counter(w for t in learnt for w in split(t)[1:])
+
+    def discounted(table):
+        n = Counter(table.values())
+        trend = 6 * n[6] / n[1] if n[1] else 1
+        share = n[1] / (n[1] + 2 * n[2]) if n[2] else 0.5
+        cut = {}
+        for r in range(1, 6):
+            d = ((r + 1) * n[r + 1] / n[r] / r - trend) / (1 - trend) if n[r] and n[r + 1] and trend < 1 else 0
+            cut[r] = r * d if 0 < d < 1 else r - share
+        return {k: cut.get(r, r) for k, r in table.items()}
+
+    single, double = discounted(alone), discounted(pairs)
+    total = sum(alone.values())
+    unseen = max(1 - sum(single.values()) / total, 0.1 / total)
+    p = {w: v / sum(single.values()) * (1 - unseen) for w, v in single.items()}
+
+    def chance(a, b):
+        if (a, b) in pairs:
+            return double[a, b] / (alone[a] + 0.5)
+        after = [w for w in alone if (a, w) in pairs]
+        free = 1 - sum(double[a, w] for w in after) / (alone[a] + 0.5)
+        return free / (1 - sum(p[w] for w in after)) * p.get(b, unseen)
+
+    return chance
+
+
+def test_backoff_scores_match_plain_counts(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{int(k)}" for k in rng.zipf(1.4, 60) % 90)) for i in range(50)]
+    # "always" is followed by "so" each time, often enough to escape every discount.
+    rows += [(50 + i, "always so") for i in range(8)]
+    probes = [(1000, rows[0][1]), (1001, None), (1002, ""), (1003, "W1 w2 unheard unheard w3"), (1004, "always w1"), (1005, "unheard"), (None, "w5 w5 w5"), (1000, "w1")]
+    docs = spark.createDataFrame(rows + probes, "doc_id long, text string").repartition(5)
+    got = katz_scores(docs, F.col("doc_id") < 1000).collect()
+    chance = katz_by_hand([t for _, t in rows])
+    expected = [sum(math.log10(chance(a, b)) for a, b in pairwise(split(t))) for _, t in rows + probes]
+    assert sorted(r.score for r in got) == pytest.approx(sorted(expected), abs=1e-9)
+    by_id = {r.doc_id: r for r in got if r.doc_id != 1000}
+    assert {i: by_id[i].score for i, _ in probes if i != 1000} == pytest.approx({i: s for (i, _), s in zip(probes, expected[len(rows) :], strict=True) if i != 1000})
+
+
 def test_backoff_model_is_normalised(spark):
     rows = [(i, words(i, 60, 12)) for i in range(40)]
     known = sorted({w for _, t in rows for w in t.split()})
-    # One more text per possible next word: their last but one probabilities after "w3" must add up to 1.
+    # Each possible next word after "w3", between the same start and the same unknown word: the chances add up to 1.
     probes = [(1000 + i, f"w3 {w}") for i, w in enumerate([*known, "unheard"])] + [(2000, "w3"), (2001, None), (2002, "")]
-    docs = spark.createDataFrame(rows + probes, "doc_id long, text string")
-    got = {r.doc_id: r for r in katz_scores(docs, F.col("doc_id") < 1000).collect()}
-    single = {w: got_end for w, got_end in zip(known, _end_after(spark, rows, known), strict=True)}
-    start = _chance(spark, rows, "w3")
-    total = sum(10 ** (got[1000 + i].score - start - single[w]) for i, w in enumerate(known))
-    unheard = 10 ** (got[1000 + len(known)].score - start - _end_after(spark, rows, ["unheard"])[0])
-    end = 10 ** (got[2000].score - start)
-    assert total + unheard + end == pytest.approx(1, abs=1e-6)
+    got = {r.doc_id: r for r in katz_scores(spark.createDataFrame(rows + probes, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    chance = katz_by_hand([t for _, t in rows])
+    after = [10 ** got[1000 + i].score / chance("<e>", "w3") / chance(w, "<e>") for i, w in enumerate([*known, "unheard"])]
+    assert sum(after) + 10 ** got[2000].score / chance("<e>", "w3") == pytest.approx(1, abs=1e-6)
     assert got[2001].n_tokens == got[2002].n_tokens == 1
     assert got[2000].train_tokens == sum(len(t.split()) + 1 for _, t in rows)
-    count = sum(t.split().count("w3") for _, t in rows)
-    n, v = got[2000].train_tokens, len(known) + 1
+    count, n, v = sum(t.split().count("w3") for _, t in rows), got[2000].train_tokens, len(known) + 1
     assert got[2000].base_score == pytest.approx(math.log10((count + 0.1) / (n + 0.1 * (v + 1))) + math.log10((40 + 0.1) / (n + 0.1 * (v + 1))))
-    assert {r.score for r in katz_scores(docs, F.lit(False)).collect()} == {0.0}
-
 
-def _chance(spark, rows, word):
-    """log10 probability that a text starts with ``word``: its score without that of the end after it."""
-    got = katz_scores(spark.createDataFrame([*rows, (1000, word)], "doc_id long, text string"), F.col("doc_id") < 1000).where("doc_id = 1000").first()
-    return got.score - _end_after(spark, rows, [word])[0]
 
+def test_backoff_scores_without_training_or_rows(spark, odd):
+    assert {(r.base_score, r.score, r.n_known) for r in katz_scores(odd, F.lit(False)).collect()} == {(0.0, 0.0, 0)}
+    assert katz_scores(odd.limit(0), F.lit(True)).count() == 0
+    got = katz_scores(odd, F.lit(True)).collect()
+    assert len(got) == odd.count() and max(r.n_tokens for r in got) == 40_001
+    assert len({r.score for r in got if r.doc_id in (1, None)}) == 1
 
-def _end_after(spark, rows, found):
-    """log10 probability of an end after each word, from texts that differ by one more such word only."""
-    probes = [(1000 + 2 * i + k, " ".join([w] * (1 + k))) for i, w in enumerate(found) for k in (0, 1)]
-    probes += [(5000 + i, f"{w} {w} {w}") for i, w in enumerate(found)]
-    from collections import Counter
 
-    tokens = [["<e>", *t.split(), "<e>"] for _, t in rows]
-    pairs = Counter(p for t in tokens for p in zip(t, t[1:], strict=False))
-    before, alone = Counter(), Counter()
-    for (a, b), n in pairs.items():
-        before[a] += n
-        alone[b] += n
-    from starmart.llm.katz import good_turing
-
-    single, double = good_turing(Counter(alone.values())), good_turing(Counter(pairs.values()))
-    cut = lambda n, d: n * (d[n - 1] if n <= len(d) else 1.0)
-    total = sum(alone.values())
-    kept = sum(cut(n, single) for n in alone.values())
-    unseen = max(1 - kept / total, 0.1 / total)
-    p = {w: cut(n, single) / kept * (1 - unseen) for w, n in alone.items()}
-    out = []
-    for w in found:
-        if (w, "<e>") in pairs:
-            out.append(math.log10(cut(pairs[w, "<e>"], double) / before[w]))
-        elif w in before:
-            after = {b: n for (a, b), n in pairs.items() if a == w}
-            free = 1 - sum(cut(n, double) for n in after.values()) / before[w]
-            out.append(math.log10(free / (1 - sum(p[b] for b in after)) * p["<e>"]))
-        else:
-            out.append(math.log10(p["<e>"]))
-    return out
+def test_backoff_counts_beyond_32_bits():
+    many = 3_000_000_000
+    keys = np.array([5, 9], np.uint64)
+    asked = pa.table({"block": [1, 2], "part": [0, 0], "words": [_rising(keys)] * 2, "word_n": [_packed(np.array([many, 1], np.uint64))] * 2, "pairs": [_rising(keys)] * 2, "pair_n": [_packed(np.array([many, 0], np.uint64))] * 2})
+    told = _answer(asked)
+    assert [(_unpacked(a) >> np.uint64(1)).tolist() for a in told["words"].to_pylist()] == [[2 * many, 2]] * 2
+    assert told["total"].to_pylist() == [2 * many + 2, 0]
 
 
 def test_licences(spark):
