@@ -7,11 +7,14 @@ against the published dimensions. Reports read the published tables of the appli
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import audits as A
 from starmart.plans import backlog as B
+from starmart.plans import comparison as CO
 from starmart.plans import customers as C
 from starmart.plans import dimensions as D
 from starmart.plans import extract_loads as E
@@ -22,6 +25,7 @@ from starmart.plans import incremental as I
 from starmart.plans import marketplace as M
 from starmart.plans import models as ML
 from starmart.plans import orders as O
+from starmart.plans import recommendations as RE
 from starmart.plans import regions as G
 from starmart.plans import reports as R
 from starmart.plans import sales as SL
@@ -92,15 +96,26 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return WH.refresh_session_warehouse(spark, root)
 
 
+def _applied_extracts(spark: SparkSession, root: str, first_day: str) -> E.ExtractWarehouse:
+    x, wh = _x(spark, root), E.ExtractWarehouse(spark, scratch_root(spark, "extract-warehouse", root))
+    wh.first_load(x, x.table("order_headers", positioned=False).where(F.col("order_purchase_timestamp") < F.lit(first_day).cast("timestamp_ntz")))
+    wh.apply_extracts(x, x.table("order_extracts", positioned=False))
+    return wh
+
+
 def warehouse_incremental_refresh(spark: SparkSession, root: str, first_day: str = "2018-07-01") -> DataFrame:
     """Load the orders purchased before ``first_day``, then apply each order extract; totals after every extract.
 
     A further call goes on after the last applied extract.
     """
-    x, wh = _x(spark, root), E.ExtractWarehouse(spark, scratch_root(spark, "extract-warehouse", root))
-    wh.first_load(x, x.table("order_headers", positioned=False).where(F.col("order_purchase_timestamp") < F.lit(first_day).cast("timestamp_ntz")))
-    wh.apply_extracts(x, x.table("order_extracts", positioned=False))
-    return wh.extract_report()
+    return _applied_extracts(spark, root, first_day).extract_report()
+
+
+def warehouse_compare(spark: SparkSession, root: str, first_day: str = "2018-07-01") -> DataFrame:
+    """What all order extracts together changed in the tables of the first load; see ``comparison.compare_versions``."""
+    wh = _applied_extracts(spark, root, first_day)
+    first, *_, last = wh.versions()
+    return CO.compare_versions(_ten(wh.tables(first)), _ten(wh.tables(last)), scratch_root(spark, "comparison", root, uuid.uuid4().hex))
 
 
 def dimension_history(spark: SparkSession, root: str) -> DataFrame:
@@ -217,6 +232,13 @@ def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.demand_forecast(WH.publish_result(spark, root, "daily_category_lines", sold))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five products for every person, learnt from all purchases and reviews."""
+    x = _x(spark, root)
+    bought = RE.purchases(x.table("order_headers", positioned=False), x.order_items, x.customers, x.table("reviews", positioned=False))
+    return RE.product_recommendations(bought)
+
+
 def delivery_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return B.delivery_backlog_daily(x.table("order_headers", positioned=False), x.customers)
