@@ -27,11 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles.
 
-    Of rows with the same id one stays; rows without an id all do.
+    Rows are told apart by id and text together: different texts with one id, or without any, are judged each for itself,
+    and of repeated rows one stays.
     """
-    groups = near_duplicates(docs, width=5, threshold=(80, 100), rows=5)
-    first = groups.where(F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), width=5, threshold=(80, 100), rows=5)
+    first = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
