@@ -47,6 +47,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return levels.select("source", "source_size", F.least("cap", reached * F.col("weight")).alias("target"))
 
 
+ADDED = ("size", "source_size", "target", "copies", "finish")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -63,8 +66,7 @@ def mix_sources(
     lies within the target. Documents with null text have size 0, null sources form one source, repeated rows
     queue one by one, and an empty table gives an empty result. The same input gives the same mix.
     """
-    added = ("size", "source_size", "target", "copies", "finish")
-    columns = [c for c in docs.columns if c not in added]
+    columns = [c for c in docs.columns if c not in ADDED]
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source"))
     rows = docs.select(
         *columns, word_count(F.col("text")).alias("size"), key.alias("_key"), F.pmod(key, F.lit(buckets)).alias("_bucket")
@@ -90,11 +92,13 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, in order of virtual finish time.
 
-    Takes the settings of ``mix_sources`` and returns the columns of ``docs``.
+    Takes the settings of ``mix_sources`` and returns the columns of ``docs``, whatever their names, with their own values.
     """
-    plan = mix_sources(docs, **settings)
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ADDED}
+    columns = [aside.get(c, c) for c in docs.columns]
+    plan = mix_sources(docs.withColumnsRenamed(aside), **settings)
     lap = F.col("source_size") / F.col("target")
     again = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_lap")
-    taken = plan.where(F.col("copies") > 0).select(*docs.columns, "finish", lap.alias("_length"), again)
+    taken = plan.where(F.col("copies") > 0).select(*columns, "finish", lap.alias("_length"), again)
     time = F.when(F.col("_length").isNotNull(), F.col("finish") + F.col("_lap") * F.col("_length")).otherwise(0.0)
-    return taken.withColumn("_time", time).orderBy("_time", "doc_id").select(*docs.columns)
+    return taken.withColumn("_time", time).orderBy("_time", "doc_id").select(*columns).toDF(*docs.columns)
