@@ -315,6 +315,33 @@ def test_licence_statements_in_wrapped_and_long_lines(spark):
     assert [got[i] for i in range(1, 7)] == [("GPL-3.0", "own"), ("Apache-2.0", "own"), ("MIT", "own"), ("MIT", "own"), ("MIT", "inherited"), (None, None)]
 
 
+def test_licences_by_family_and_version(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    bsd = (
+        "Copyright (c) 2020, Someone\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n"
+    )
+    third = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    texts = {
+        "GPL-2.0": [gnu.format("", 2), "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989"],
+        "GPL-3.0": [gnu.format("", 3), "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007", "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}"],
+        "AGPL-3.0": [gnu.format("Affero ", 3)],
+        "LGPL-2.1": [gnu.format("Lesser ", 2.1)],
+        "Apache-2.0": ["                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/"],
+        "BSD-3-Clause": [bsd + third],
+        "BSD-2-Clause": [bsd],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."],
+        "MIT": ["# SPDX-License-Identifier: MIT"],
+        "MIT OR Apache-2.0": ["/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"],
+        None: ["GNU Affero General Public License, version 2", "er kam mit dem Zug", "the GNU project and its licence", "\n" * 5000, words(3, 50_000) + " license"],
+    }
+    cases = [(text, licence) for licence, some in texts.items() for text in some] * 2  # repeated texts
+    files = spark.createDataFrame([(i, f"{i}/file", text) for i, (text, _) in enumerate(cases)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.licence for r in file_licences(files).collect()}
+    assert got == {i: licence for i, (_, licence) in enumerate(cases)}
+    assert file_licences(files.limit(0)).count() == 0
+
+
 def test_special_tokens_in_a_text_keep_their_ids(spark):
     from tokenizers import Tokenizer
 
