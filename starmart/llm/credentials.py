@@ -1,15 +1,19 @@
 """Find and redact secrets with a linear-chain conditional random field beside fixed patterns.
 
 Fixed patterns find assignments to secret names, cloud access keys and long hex strings. The random field
-learns from these what secrets and their surroundings look like, and tags every token of a text as the begin
-of a secret, inside one or outside. Its features are a token's shape, the shapes of its neighbours, the word
+learns from these where secrets stand, and from made-up values in their places what other secrets and
+harmless ids, versions and paths look like. It tags every token of a text as the begin
+of a secret, inside one or outside. Its features are a token's shape and texture, the shapes of its neighbours, the word
 and mark before it, and how much of the file consists of digits. Viterbi decoding finds the best tags; tokens that can't be
 part of a secret under any neighbours' tags are settled beforehand, which changes no result.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +36,11 @@ LEARNT = "learnt"
 KINDS = (*(p[0] for p in PATTERNS), LEARNT)
 _COMPILED = [(kind, re.compile(p.replace("]+", "]{32,}") if kind == "hex" else p, re.ASCII), group, least) for kind, p, group, least in PATTERNS]
 _ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"""
-_NAMES = frozenset(b"password passwd pass pwd secret token api_key apikey api-key key auth credential credentials private".split())
+_NAMES = frozenset(b"password passwd pass pwd secret token api_key apikey api-key key auth bearer credential credentials private".split())
+# Alphabets of made-up secrets, and words around made-up names of secrets and of harmless values.
+_ALPHABETS = (string.ascii_letters + string.digits,) * 3 + (string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_", string.digits + "abcdef", string.digits + string.ascii_lowercase)
+_AROUND = ("", "", "", "my_", "db_", "app_", "user-", "client.")
+_PLAIN = ("commit", "version", "id", "request_id", "path", "build", "file", "release", "see", "url", "date", "name", "value", "call", "the", "and")
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 _byte = np.arange(256)
@@ -42,8 +50,9 @@ _LOWER = ((_byte >= 97) & (_byte <= 122)) | (_byte >= 128)
 _TOKEN = _DIGIT | _UPPER | _LOWER | np.isin(_byte, list(b"+/_.-"))
 _LENGTHS = np.array([4, 8, 12, 16, 24, 40])
 _SHAPES = 7 * 4 * 4
-# Features of a token: its shape, the previous and next shape, a mark of assignment before it, a secret's name before it, the file.
-_FIRST = np.cumsum([0, _SHAPES, _SHAPES + 1, _SHAPES + 1, 2, 2, 3])
+# Features of a token: its shape, the previous and next shape, a mark of assignment before it, a secret's name before it, the
+# file, and its texture: how often letters, digits and marks take turns, and how many marks it has.
+_FIRST = np.cumsum([0, _SHAPES, _SHAPES + 1, _SHAPES + 1, 2, 2, 3, 9])
 _OUT, _BEGIN, _IN = range(3)
 
 
@@ -79,22 +88,27 @@ class _Tokens:
         per_text = np.maximum(1, np.bincount(self.text, minlength=len(texts)))
         share = np.bincount(self.text, weights=digits > 0, minlength=len(texts)) / per_text
         file = np.searchsorted([0.05, 0.3], share)[self.text] if n else np.zeros(0, np.int64)
-        self.features = np.stack([shape, before, after, assigned, self._named(), file]) + _FIRST[:6, None]
+        kind = _DIGIT[data] + _UPPER[data] * np.int8(2) + _LOWER[data] * np.int8(3)
+        turns = self._count(np.concatenate(([False], kind[1:] != kind[:-1]))) / np.maximum(size, 1)
+        texture = np.searchsorted([0.25, 0.45], turns) * 3 + np.searchsorted([1, 3], size - digits - upper - lower, side="right")
+        self.features = np.stack([shape, before, after, assigned, self._named(), file, texture]) + _FIRST[:-1, None]
 
     def _count(self, marked: np.ndarray, whole: bool = False) -> np.ndarray:
         total = np.concatenate(([0], np.cumsum(marked, dtype=np.int32)))
         return total if whole else total[self.end] - total[self.start]
 
     def _named(self) -> np.ndarray:
-        """Whether each token follows a secret's name."""
+        """Whether each token follows one that is a secret's name or has it as a part, as "db_password" has."""
         after, small = np.zeros(len(self.start), np.int64), self.raw.lower()
         for name in _NAMES:
             at = small.find(name)
             while at >= 0:
-                i = int(np.searchsorted(self.start, at))
-                if i + 1 < len(self.start) and self.start[i] == at and self.end[i] == at + len(name):
-                    after[i + 1] = self.text[i] == self.text[i + 1]
-                at = small.find(name, at + len(name))
+                end = at + len(name)
+                if not small[at - 1 : at].isalnum() and not small[end : end + 1].isalnum():
+                    i = int(np.searchsorted(self.start, at, side="right")) - 1
+                    if i + 1 < len(self.start) and end <= self.end[i] and self.text[i] == self.text[i + 1]:
+                        after[i + 1] = 1
+                at = small.find(name, end)
         return after
 
 
@@ -145,34 +159,78 @@ def _viterbi(scores: list[tuple[float, ...]], move: list[list[float]]) -> list[i
     return tags[::-1]
 
 
+def _made_up(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[str, tuple[int, int], bool]]:
+    """Surroundings of one of a text's secrets with made-up values in its place, their place, and whether they are secret."""
+    rng = random.Random(zlib.crc32(text.encode()))
+    start, end, _ = rng.choice(spans)
+    before, behind = text[max(0, start - 200) : start], text[end : end + 200]
+    pick = lambda letters, least, most: "".join(rng.choices(letters, k=rng.randint(least, most)))
+    names = sorted(n.decode() for n in _NAMES)
+    word = lambda: pick(string.ascii_lowercase, 3, 9)
+    harmless = (
+        lambda: str(uuid.UUID(int=rng.getrandbits(128))),
+        lambda: pick(string.digits + "abcdef", 7, 12),
+        lambda: f"v{rng.randint(0, 20)}.{rng.randint(0, 40)}.{rng.randint(0, 99)}-rc{rng.randint(1, 9)}",
+        lambda: "/".join(word().title() if rng.random() < 0.3 else word() for _ in range(rng.randint(2, 6))) + f"{rng.randint(0, 99)}.txt",
+        lambda: pick(string.ascii_uppercase, 8, 40),
+        lambda: f"{rng.randint(1990, 2040)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}",
+        lambda: word() + "".join(rng.choice((word().title(), word().title(), str(rng.randint(0, 99)))) for _ in range(rng.randint(2, 7))),
+    )
+    for secret in (True, True, False, False, False):
+        if secret:
+            alphabet = rng.choice(_ALPHABETS)
+            value = pick(alphabet, 16, 64)
+            # Only values with letters of both cases are told by their looks; others need a name.
+            known = alphabet.islower() or len(value) < 24 or rng.random() < 0.8
+            name = rng.choice(_AROUND) + rng.choice(names) + rng.choice(("", "", "_id", "-1")) if known else rng.choice(_PLAIN)
+            mark = rng.choice((": ", "=", " = ", '": "', " ")) if known else " = "
+        else:
+            value, name = rng.choice(harmless)(), rng.choice(_PLAIN)
+            value = value.upper() if rng.random() < 0.1 else value
+            mark = rng.choice((": ", "=", " = ", " "))
+            if rng.random() < 0.2:
+                name, value = rng.choice(names), word()
+        head = f"{before} {name}{mark}"
+        yield f"{head}{value} {behind}", (len(head), len(head) + len(value)), secret
+
+
 def _windows(reach: int):
-    """Windows of tokens around secrets, around the longest other token and from the middle of a text, with tags."""
+    """Windows of tokens around secrets, around the longest other token and from the middle of a text, with tags.
+
+    Each text with secrets also gives windows around made-up values in the place of one.
+    """
     width = 2 * reach + 1
 
+    def tagged(text: str, more: list[tuple[int, int]]) -> tuple[_Tokens, np.ndarray]:
+        tokens = _Tokens([text.encode()])
+        tag = np.zeros(len(tokens.start), np.int64)
+        for start, end in [(a, b) for a, b, _ in pattern_spans(text)] + more:
+            a, b = (len(text[:x].encode()) + 1 for x in (start, end))
+            own = np.flatnonzero((tokens.start < b) & (tokens.end > a))
+            own = own[[tokens.raw[tokens.start[i] : tokens.end[i]].lower() not in _NAMES for i in own]]
+            tag[own] = _IN
+            tag[own[:1]] = _BEGIN
+        return tokens, tag
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, tags = [], []
             for text in batch.column(0).to_pylist():
-                tokens = _Tokens([text.encode()])
-                n = len(tokens.start)
-                if n < width:
-                    continue
-                tag = np.zeros(n, np.int64)
                 spans = pattern_spans(text)
-                for start, end, kind in spans:
-                    a, b = (len(text[:x].encode()) + 1 for x in (start, end))
-                    own = np.flatnonzero((tokens.start < b) & (tokens.end > a))
-                    own = own[[tokens.raw[tokens.start[i] : tokens.end[i]].lower() not in _NAMES for i in own]]
-                    tag[own] = _IN
-                    tag[own[:1]] = _BEGIN
-                size = np.where(tag == 0, tokens.end - tokens.start, 0)
-                centres = {int(i) for i in np.flatnonzero(tag == _BEGIN)}
-                if centres or zlib.crc32(text.encode()) % 8 == 0:  # some texts without secrets are enough
-                    centres |= {int(size.argmax()), n // 2}
-                for centre in sorted(centres):
-                    first = min(max(0, centre - reach), n - width)
-                    features.append(tokens.features[:, first : first + width].T.reshape(-1))
-                    tags.append(tag[first : first + width])
+                for some, place, secret in [(text, None, False), *(_made_up(text, spans) if spans else ())]:
+                    tokens, tag = tagged(some, [place] if secret else [])
+                    n = len(tag)
+                    if n < width:
+                        continue
+                    size = np.where(tag == 0, tokens.end - tokens.start, 0)
+                    if place:
+                        centres = {int(np.searchsorted(tokens.start, len(some[: place[0]].encode()) + 1))}
+                    else:
+                        centres = {int(i) for i in np.flatnonzero(tag == _BEGIN)} | {int(size.argmax()), n // 2}
+                    for centre in sorted(centres):
+                        first = min(max(0, centre - reach), n - width)
+                        features.append(tokens.features[:, first : first + width].T.reshape(-1))
+                        tags.append(tag[first : first + width])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f.tolist() for f in features], pa.list_(pa.int32())), pa.array([t.tolist() for t in tags], pa.list_(pa.int32()))], names=["features", "tags"]
             )
@@ -182,14 +240,16 @@ def _windows(reach: int):
 
 def _fit(features: np.ndarray, tags: np.ndarray, steps: int = 250, decay: float = 2e-4) -> SecretModel:
     """Maximum likelihood for windows x tokens x features, by forward-backward sums over all windows at once."""
-    n, width, _ = features.shape
+    n, width, each_has = features.shape
+    kinds, kind = np.unique(features.reshape(-1, each_has), axis=0, return_inverse=True)  # many tokens look the same
+    kind = kind.reshape(-1)
     size = int(_FIRST[-1])
     weights = np.zeros((size + 3, 3))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     truth = np.eye(3)[tags]
     moved = np.einsum("nts,ntu->su", truth[:, :-1], truth[:, 1:])
     for step in range(1, steps + 1):
-        emit, move = weights[features].sum(axis=2), weights[size:]
+        emit, move = weights[kinds].sum(axis=1)[kind].reshape(n, width, 3), weights[size:]
         factor = np.exp(move)
         local = np.exp(emit - emit.max(axis=2, keepdims=True))
         ahead, behind = np.empty_like(local), np.ones_like(local)
@@ -206,8 +266,8 @@ def _fit(features: np.ndarray, tags: np.ndarray, steps: int = 250, decay: float
         pair /= pair.sum(axis=(2, 3), keepdims=True)
         slope = np.empty_like(weights)
         for tag in range(3):
-            error = np.repeat((each - truth)[:, :, tag].reshape(-1), features.shape[2])
-            slope[:size, tag] = np.bincount(features.reshape(-1), weights=error, minlength=size)
+            error = np.bincount(kind, weights=(each - truth)[:, :, tag].reshape(-1))
+            slope[:size, tag] = np.bincount(kinds.reshape(-1), weights=np.repeat(error, each_has), minlength=size)
         slope[size:] = pair.sum(axis=(0, 1)) - moved
         slope = slope / n + decay * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -216,13 +276,16 @@ def _fit(features: np.ndarray, tags: np.ndarray, steps: int = 250, decay: float
     return SecretModel(weights[:size], weights[size:])
 
 
-def train_secrets(docs: DataFrame, documents: int = 20_000, reach: int = 4) -> SecretModel | None:
-    """Fit the random field on up to ``documents`` documents, picked by a hash of their id.
+def train_secrets(docs: DataFrame, documents: int = 1_500, reach: int = 4) -> SecretModel | None:
+    """Fit the random field on up to ``documents`` documents with matches of the patterns and as many without.
 
-    The patterns' matches in them serve as examples of secrets. Without any, there is no model.
+    Both are picked from the whole table by a hash of their id, so that rare secrets are learnt from as well.
+    Without any match, as in an empty table, there is no model. Repeated rows count as often as they occur.
     """
     known = docs.where("text is not null and doc_id is not null")
-    sample = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    marked = known.select("doc_id", F.col("text").rlike(_ANY).alias("holds"))
+    some = lambda rows: rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    sample = some(marked.where("holds")).union(some(marked.where("not holds"))).distinct()
     rows = known.join(F.broadcast(sample), "doc_id").select("text").mapInArrow(_windows(reach), "features array<int>, tags array<int>").toPandas()
     if not any(_BEGIN in t for t in rows["tags"]):
         return None
