@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import written
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -62,8 +64,9 @@ def mix_sources(
 
     Returns every row of ``docs`` with ``size`` (words), ``source_size``, ``target`` (words the source should
     give), ``copies`` (times the mix takes the document) and ``finish`` (its first virtual finish time);
-    input columns of these names are replaced. The last document of a source is taken if at least half of it
-    lies within the target. Documents with null text have size 0, null sources form one source, repeated rows
+    input columns of these names are replaced. A source's queue ends before the document that would exceed the target;
+    of all documents that can still be taken, the one whose size comes nearest to what is left then fills the gap, if it leaves
+    a smaller one. Documents with null text have size 0, null sources form one source, repeated rows
     queue one by one, and an empty table gives an empty result. The same input gives the same mix.
     """
     columns = [c for c in docs.columns if c not in ADDED]
@@ -83,10 +86,26 @@ def mix_sources(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_number"))
     )
     end = F.col("_start") + F.col("_run")
-    middle = end - F.col("size") / 2
-    copies = sum((F.when(middle + F.col("source_size") * i <= F.col("target"), 1).otherwise(0) for i in range(max_repeats)), F.lit(0))
-    finish = F.when(F.col("target") > 0, end / F.col("target")).otherwise(0.0)
-    return queued.select(*columns, "size", "source_size", "target", copies.alias("copies"), finish.alias("finish"))
+    copies = sum((F.when(end + F.col("source_size") * i <= F.col("target"), 1).otherwise(0) for i in range(max_repeats)), F.lit(0))
+    queued = queued.withColumn("_end", end).withColumn("copies", copies)
+    # Documents with words have places of their own in the queue, so this join finds one document per source.
+    here = F.col("source").eqNullSafe(F.col("_gap_source")) & (F.col("_end") == F.col("_gap_end")) & (F.col("size") > 0)
+    queued = queued.join(_gap_fillers(queued, max_repeats), here, "left")
+    fills = F.col("_gap_end").isNotNull().cast("int")
+    finish = F.when(F.col("target") > 0, F.col("_end") / F.col("target")).otherwise(0.0)
+    return queued.select(*columns, "size", "source_size", "target", (F.col("copies") + fills).alias("copies"), finish.alias("finish"))
+
+
+def _gap_fillers(queued: DataFrame, max_repeats: int) -> DataFrame:
+    """``_gap_source, _gap_end``: per source, the place in the queue of the document that best fills what is left of its target.
+
+    One row per source. Only ids of sources, sizes and places are kept for this, never texts.
+    """
+    placed = written(queued.select("source", "size", "target", "copies", "_end"), "queue")
+    left = placed.groupBy(F.col("source").alias("_of")).agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("left"))
+    open_ones = placed.where((F.col("copies") < max_repeats) & (F.col("size") > 0)).join(left, F.col("source").eqNullSafe(F.col("_of")))
+    gap = F.abs(F.col("left") - F.col("size"))
+    return open_ones.where(gap < F.col("left")).groupBy(F.col("source").alias("_gap_source")).agg(F.min_by("_end", F.struct(gap, "_end")).alias("_gap_end"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

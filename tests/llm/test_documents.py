@@ -2,6 +2,9 @@
 
 import math
 import os
+import random
+import string
+import uuid
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -97,6 +100,19 @@ def test_mix_meets_targets(spark, odd):
     assert mixed_documents(odd).where("doc_id = 5").count() <= 2
 
 
+def test_mix_fills_the_gap_after_a_long_document(spark):
+    sizes = {"a": [900, 40, 700, 33, 5, 12, 800, 21, 3, 64], "b": [1000, 1000, 1000], None: [7, 7, 7, 7, 0, 0]}
+    rows = [(i, " ".join(["w"] * n), source) for source, some in sizes.items() for i, n in enumerate(some)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        taken = {}
+        for r in mix_sources(docs, share=0.9, seed=seed, buckets=4).collect():
+            assert 0 <= r.copies <= 2
+            taken.setdefault(r.source, [r.target, 0])[1] += r["size"] * r.copies
+        # What is missing or too much is at most half a document.
+        assert all(abs(target - got) <= {"a": 450, "b": 500, None: 3.5}[source] for source, (target, got) in taken.items()), taken
+
+
 def test_packing_round_trip(odd):
     from tokenizers import Tokenizer
 
@@ -342,6 +358,33 @@ def test_licences_by_family_and_version(spark):
     assert file_licences(files.limit(0)).count() == 0
 
 
+def test_secrets_of_kinds_without_a_pattern(spark):
+    # All credentials here are made up.
+    rng = random.Random(8)
+    value = lambda n, letters=string.ascii_letters + string.digits: "".join(rng.choices(letters, k=n))
+    filler = "The service reads its settings from a file and then starts to answer requests of other parts."
+    known = [(i, f"{filler}\npassword = {value(rng.randint(12, 40))}\n{filler}") for i in range(300)]
+    known += [(i, f"{filler}\n{words(i, 60)}\n{filler}") for i in range(300, 600)]
+    model = train_secrets(spark.createDataFrame(known, "doc_id long, text string"))
+    kinds = {
+        "private_key = {}": (40, True),
+        "Authorization: Bearer {}": (40, True),
+        "aws_secret_access_key = {}": (40, True),
+        "commit {} mends it": (10, False),
+        "version: 3.{}.1-beta2": (1, False),
+        "request id {}": (0, False),
+    }
+    rows, wanted = [], {}
+    for kind, (size, secret) in kinds.items():
+        for _ in range(40):
+            letters = string.ascii_letters + string.digits if secret else "0123456789"
+            own = value(size, letters) if size else str(uuid.UUID(int=rng.getrandbits(128)))
+            wanted[len(rows)] = kind
+            rows.append((len(rows), f"{filler}\n{kind.format(own)}\n{filler}"))
+    found = Counter(wanted[r.doc_id] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), model).collect() if r.secrets)
+    assert all(found[kind] >= 32 if secret else found[kind] <= 2 for kind, (_, secret) in kinds.items()), found
+
+
 def test_special_tokens_in_a_text_keep_their_ids(spark):
     from tokenizers import Tokenizer
 
