@@ -89,3 +89,20 @@ def test_rate_upsert_equals_the_rate_dimension(spark, data_dir):
     dim = D.dim_fx_rate(spark.read.parquet(os.path.join(folder, "rate_payloads.parquet")))
     assert _rows(got) == _rows(dim.select("rate_date", F.col("rate").cast("decimal(10,6)")))
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+
+
+def _delivered_in_parts(data_dir, *tables):
+    """An extract folder whose ``tables`` are folders of part files; later parts are older files."""
+    root = tempfile.mkdtemp()
+    for table in tables:
+        os.mkdir(os.path.join(root, f"{table}.parquet"))
+        for i, path in enumerate(_split(data_dir, table, 3, os.path.join(root, f"{table}.parquet"))):
+            os.utime(path, (1_000_000_000 - i, 1_000_000_000 - i))
+    return root
+
+
+def test_late_alerts_and_reviews_of_tables_in_part_files(spark, data_dir):
+    whole, parts = os.path.join(data_dir, "sf0.001"), _delivered_in_parts(data_dir, "order_headers", "reviews")
+    for job in (S.late_delivery_alerts, S.review_dedup):
+        want = _rows(job(spark, whole, tempfile.mkdtemp()))
+        assert want and _rows(job(spark, parts, tempfile.mkdtemp())) == want
