@@ -106,3 +106,10 @@ def test_late_alerts_and_reviews_of_tables_in_part_files(spark, data_dir):
     for job in (S.late_delivery_alerts, S.review_dedup):
         want = _rows(job(spark, whole, tempfile.mkdtemp()))
         assert want and _rows(job(spark, parts, tempfile.mkdtemp())) == want
+
+
+def test_daily_revenue_of_lines_in_part_files(spark, data_dir):
+    whole, parts = os.path.join(data_dir, "sf0.001"), _delivered_in_parts(data_dir, "order_items")
+    orders = spark.read.parquet(os.path.join(whole, "order_headers.parquet"))
+    want = _rows(S.daily_line_revenue(spark, whole, orders, tempfile.mkdtemp()))
+    assert want and _rows(S.daily_line_revenue(spark, parts, orders, tempfile.mkdtemp())) == want
