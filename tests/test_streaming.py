@@ -113,3 +113,9 @@ def test_daily_revenue_of_lines_in_part_files(spark, data_dir):
     orders = spark.read.parquet(os.path.join(whole, "order_headers.parquet"))
     want = _rows(S.daily_line_revenue(spark, whole, orders, tempfile.mkdtemp()))
     assert want and _rows(S.daily_line_revenue(spark, parts, orders, tempfile.mkdtemp())) == want
+
+
+def test_rate_upsert_of_payloads_in_part_files(spark, data_dir):
+    whole, parts = os.path.join(data_dir, "sf0.001"), _delivered_in_parts(data_dir, "rate_payloads")
+    want = _rows(S.rate_upsert(spark, whole, tempfile.mkdtemp()))
+    assert want and _rows(S.rate_upsert(spark, parts, tempfile.mkdtemp())) == want
