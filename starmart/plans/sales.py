@@ -12,6 +12,7 @@ from starmart.plans.facts import FACT_CTES_SQL
 from starmart.plans.reports import Tables
 
 AMOUNTS = {"revenue": "price", "revenue_converted": "price_converted", "revenue_real": "price_real"}
+_LINES_PER_TASK = 1 << 15
 CUBE_KEYS = ("time_level", "year", "quarter", "all_states", "state", "all_categories", "category")
 
 
@@ -20,15 +21,17 @@ def sales_cube(t: Tables) -> DataFrame:
 
     Time is a quarter, a year or all of it; ``all_states`` and ``all_categories`` mark totals over those axes. Orders
     don't add up over categories. So lines are first dealt by order, which holds few of them, and each task forms the
-    twelve levels of its own orders; what is shuffled afterwards are sums per level, not copies of lines.
+    twelve levels of its own orders; what is shuffled afterwards are sums per level, not copies of lines. The number
+    of tasks follows that of lines, so that a task's orders and their levels fit in memory at any size.
     """
+    tasks = max(2, t["fact_order_item"].count() // _LINES_PER_TASK)
     lines = (
         t["fact_order_item"].select("order_id", "time_sk", "customer_sk", "product_sk", *AMOUNTS.values())
         .join(t["dim_date"].select("time_sk", "year", "quarter"), "time_sk")
         .join(t["dim_customer"].select("customer_sk", "state"), "customer_sk")
         .join(t["dim_product"].select("product_sk", "category"), "product_sk")
         .drop("time_sk", "customer_sk", "product_sk")
-        .repartition("order_id")
+        .repartition(tasks, "order_id")
     )
 
     def level(time: str, states: bool, categories: bool) -> F.Column:

@@ -97,6 +97,14 @@ def test_cube_totals_equal_the_sums_of_their_parts(star):
 
 def test_cube_deals_lines_by_order_once(star):
     plan = sales_cube(star)._jdf.queryExecution().executedPlan().toString()
-    assert "REPARTITION_BY_COL" in plan
+    assert "REPARTITION_BY_NUM" in plan
     expanded = plan.split("Generate")[0]  # what follows the twelve levels, as plans are read from the top
     assert expanded.count("Exchange hashpartitioning") == 1
+
+
+def test_cube_takes_more_tasks_for_more_lines(spark, star, monkeypatch):
+    whole = sorted(map(str, sales_cube(star).collect()))
+    monkeypatch.setattr("starmart.plans.sales._LINES_PER_TASK", 1)
+    dealt = sales_cube(star)
+    assert f", {star['fact_order_item'].count()})" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, dealt.collect())) == whole
