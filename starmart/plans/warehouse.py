@@ -351,16 +351,25 @@ def staged_tables(
 
 
 def published_tables(spark: SparkSession, extracts_root: str, names=None) -> dict[str, DataFrame]:
-    """Published tables of the session warehouse: ``names`` and what they depend on (all by default),
-    publishing the staged tables that are missing (dimensions before facts)."""
+    """Published tables of the session warehouse: ``names`` and what they depend on (all by default).
+
+    Missing ones are published first, dimensions before facts: from their staged rows if there are any, else as
+    they are built, without a staged copy.
+    """
     wh, run_id = session_warehouse(spark, extracts_root)
     wanted = with_dependencies(names if names is not None else (*DIMENSIONS, PRICE_INDEX, *FACTS))
     cur = wh.current()
     missing = [n for n in wanted if n not in cur]
     if missing:
-        staged = staged_tables(spark, extracts_root, names=missing)
-        wh.publish_many({n: staged[n] for n in missing if n not in FACTS}, run_id)
-        wh.publish_many({n: staged[n] for n in missing if n in FACTS}, run_id)
+        x = Extracts(spark, extracts_root)
+
+        def publish(names: list[str], build: Callable[[str], DataFrame]) -> None:
+            rows = lambda n: wh.read(wh.staged_path(run_id, n)) if wh.logged("staged", n, run_id) else build(n)
+            wh.publish_many(run_parallel({n: (lambda n=n: rows(n)) for n in names}), run_id)
+
+        publish([n for n in missing if n not in FACTS], lambda n: DIMENSION_BUILDERS[n](x, D.FX_WINDOW))
+        dims = dimensions_from(wh.tables([n for n in wanted if n not in FACTS]), D.FX_WINDOW)
+        publish([n for n in missing if n in FACTS], lambda n: build_fact(n, x, dims))
     return wh.tables(wanted)
 
 

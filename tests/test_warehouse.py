@@ -87,3 +87,10 @@ def test_reports_and_audits_after_a_refresh_see_the_new_rows(spark):
     J.warehouse_refresh(spark, root)
     assert J.payments_by_quarter_type(spark, root).count() == 2
     assert WH.staged_tables(spark, root, names=["fact_payment"])["fact_payment"].count() == 2
+
+
+def test_reports_publish_what_they_read_without_staged_copies(spark):
+    root = write_extracts(spark, mini_extracts())
+    assert J.real_vs_nominal_revenue(spark, root).count() == 1
+    kinds = {entry[0] for entry in WH.session_warehouse(spark, root)[0].log()}
+    assert kinds == {"published"}
