@@ -28,7 +28,7 @@ from starmart.session import written
 END = zlib.crc32(b"end of text")
 RARE = 5
 SPARE = 0.5
-_BLOCK = 1 << 21
+_BLOCK = 1 << 20
 _PART = 1 << 20
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,8 +50,10 @@ def good_turing(types: dict[int, int], rare: int = RARE) -> list[float]:
     return found
 
 
-def _discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+def _discounted(counts: np.ndarray | Column, discounts: list[float]) -> np.ndarray | Column:
     """Counts with Good-Turing discounts applied."""
+    if isinstance(counts, Column):
+        return counts * F.get(F.lit([1.0, *discounts, 1.0]), F.least(counts, F.lit(len(discounts) + 1)).cast("int"))
     return counts * np.array([1.0, *discounts, 1.0])[np.minimum(counts, len(discounts) + 1)]
 
 
