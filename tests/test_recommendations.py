@@ -1,5 +1,8 @@
 """Recommendations recover groups of products that the same people buy."""
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 
@@ -27,6 +30,19 @@ def test_people_are_offered_new_products_of_their_group(bought):
     assert all(scores[u, r] >= scores.get((u, r + 1), 0) > -1 for u, r in scores)
 
 
+def test_persons_are_not_shuffled_with_their_shortlist(spark, bought):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            product_recommendations(bought, count=3, segments=6, shortlist=24).explain(mode="formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [part for part in plan.getvalue().split("\n\n") if ") Exchange\n" in part]
+    assert any("taste#" in part for part in shuffles)
+    assert not any("taste#" in part and "offers#" in part for part in shuffles)
+
+
 def test_no_purchases_give_no_recommendations(bought):
     assert product_recommendations(bought.limit(0)).count() == 0
 
