@@ -6,15 +6,22 @@ read with its declared schema and gets ``ord``, its 0-based record position in f
 
 Text scans have no row index, so the position is rebuilt from each record's split (file and block
 start) and its order inside the split: rows are counted per split, the counts are prefix-summed into
-split offsets (one row per split), and rows are numbered inside their split. Any quoted text may hold line
-breaks, which keeps each file in one split: deliver large tables as many files, or promise that there are none.
+split offsets (one row per split), and rows are numbered as their split is read, without a shuffle.
+Any quoted text may hold line breaks, which keeps each file in one split: deliver large tables as many
+files, or promise that there are none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from starmart.sources.extracts import MAX_BROADCAST_FILES
 from starmart.sources.schemas import EXTRACT_SCHEMAS
 
 # Never found in the data, so only empty *unquoted* fields read as null.
@@ -56,23 +63,37 @@ def read_csv_positioned(
         else F.col(f.name)
         for f in schema.fields
     ]
-    located = df.select(
-        *cols,
-        F.col("_metadata.file_path").alias("_src_file"),
-        F.col("_metadata.file_block_start").alias("_src_block"),
-        F.monotonically_increasing_id().alias("_src_seq"),
-    )
+    located = df.select(*cols, F.col("_metadata.file_path").alias("_src_file"), F.col("_metadata.file_block_start").alias("_src_block"))
     counts = located.groupBy("_src_file", "_src_block").agg(F.count(F.lit(1)).alias("_src_rows"))
     earlier = Window.orderBy("_src_file", "_src_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_src_file", "_src_block", F.coalesce(F.sum("_src_rows").over(earlier), F.lit(0)).alias("_src_offset")
     )
-    within = Window.partitionBy("_src_file", "_src_block").orderBy("_src_seq")
-    return located.join(offsets, ["_src_file", "_src_block"]).select(
-        *cols, (F.col("_src_offset") + F.row_number().over(within) - 1).cast("long").alias(position)
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    numbered = located.mapInArrow(_number_in_split, StructType([*located.schema, StructField("_src_row", LongType())]))
+    return numbered.join(offsets, ["_src_file", "_src_block"]).select(
+        *schema.names, (F.col("_src_offset") + F.col("_src_row")).cast("long").alias(position)
     )
 
 
+def _number_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each row's place in its split, from 0. A task reads its splits one after another, each in file order."""
+    last, held = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files, blocks = batch.column("_src_file"), batch.column("_src_block")
+        codes, starts = files.dictionary_encode().indices.to_numpy(), blocks.to_numpy()
+        first = np.concatenate(([0], 1 + np.flatnonzero((np.diff(codes) != 0) | (np.diff(starts) != 0))))
+        sizes = np.diff(first, append=batch.num_rows)
+        before = np.zeros(len(first), np.int64)
+        before[0] = held if last == (files[0].as_py(), starts[0]) else 0
+        place = np.arange(batch.num_rows) + np.repeat(before - first, sizes)
+        last, held = (files[-1].as_py(), starts[-1]), int(place[-1]) + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], names=[*batch.schema.names, "_src_row"])
+
+
 def stage_csv_extracts(spark: SparkSession, csv_root: str, staging_root: str, tables) -> dict[str, DataFrame]:
     """Read ``<csv_root>/<table>.csv`` for each table and stage it as typed Parquet with ``ord``."""
     staged = {}

@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 import tempfile
 
@@ -48,3 +50,19 @@ def test_null_tokens_are_optional(spark):
     path = os.path.join(folder, "sellers.csv")
     assert read_csv_positioned(spark, path, "sellers").first().seller_city == "NA"
     assert read_csv_positioned(spark, path, "sellers", null_tokens=("NA",)).first().seller_city is None
+
+
+def test_rows_of_many_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    # Made-up sellers in three files, more than one batch of rows in the second.
+    sizes, cities = (3, 25_000, 40), []
+    for i, size in enumerate(sizes):
+        names = [f"city {i}-{k}" for k in range(size)]
+        cities += names
+        lines = "".join(f'"s","01037","{name}","SP"\n' for name in names)
+        (tmp_path / f"part-{i}.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\n" + lines, encoding="utf-8")
+    found = read_csv_positioned(spark, str(tmp_path), "sellers")
+    assert [(r.ord, r.seller_city) for r in found.orderBy("ord").collect()] == list(enumerate(cities))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain(mode="formatted")
+    shuffles = [part for part in plan.getvalue().split("\n\n") if ") Exchange\n" in part]
+    assert not any("seller_city" in part for part in shuffles)
