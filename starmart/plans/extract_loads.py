@@ -1,12 +1,16 @@
-"""A warehouse that order extracts keep current, rebuilding only what their orders touch.
+"""A warehouse that order extracts keep current, building only what their orders touch.
 
-The order states and the three facts are stored by month. An extract's orders are compared with the states before
-it; the rows of those that are new or changed are built anew, and only their months are written again. One manifest
-per extract then lists the folders that make up all tables. It is a single small file, so readers see all ten tables
-of an extract or none, and a run that stops before it leaves unused folders and nothing else. Folders never change,
-so the tables can be read as they were after any extract.
+The order states and the three facts are stored by load and month. An extract's orders are compared with the states
+before it; the rows of those that are new or changed are built anew and added in folders of their own, beside a list
+of the orders and reviews whose earlier rows they replace. Readers leave replaced rows out, which only concerns the
+months that have any. One manifest per extract then lists the folders that make up all tables. It is a single small
+file, so readers see all ten tables of an extract or none, and a run that stops before it leaves unused folders and
+nothing else. Folders never change, so the tables can be read as they were after any extract.
 
 Rows keep their surrogate keys as long as they stay; new ones get higher keys.
+
+Tables that grow with the data are joined by merging, never by sending one side to all executors: each of many loads
+would pass it through Spark's driver.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +28,7 @@ from starmart.plans import dimensions as D
 from starmart.plans import facts as FF
 from starmart.plans.schema import DIMENSIONS, FACTS, conform, ddl, primary_key
 from starmart.plans.warehouse import DIMENSION_BUILDERS, PRICE_INDEX, dimensions_from, run_parallel
-from starmart.session import read_if_present
+from starmart.session import read_if_present, written
 from starmart.sources.extracts import Extracts
 from starmart.sources.schemas import EXTRACT_SCHEMAS
 
@@ -32,16 +36,19 @@ ORDERS = "order_states"
 ORDER_COLUMNS = EXTRACT_SCHEMAS["order_headers"].names
 # Dimensions that order states can change; the others stay as the first load built them.
 FROM_ORDERS = {"dim_order_status": "status", "dim_date": "cal_date"}
-MANIFEST = "number int, extract_date date, orders_changed bigint, table_name string, load string, month date, rows bigint, last_key bigint"
+# Tables whose rows later loads replace, with the column that tells which.
+REPLACED_BY = {ORDERS: "order_id", "fact_order_item": "order_id", "fact_payment": "order_id", "fact_review": "review_id"}
+MANIFEST = "number int, extract_date date, orders_changed bigint, table_name string, load string, month date, rows bigint, last_key bigint, replaced boolean"
 
 
 class Part(NamedTuple):
-    """One folder of a table: a month of it, or all of a dimension."""
+    """One folder of a table: a month of a load, or all of a dimension. Later loads have ``replaced`` some of its rows or none."""
 
     load: str
     month: dt.date | None
     rows: int
     last_key: int
+    replaced: bool = False
 
 
 @dataclasses.dataclass
@@ -53,6 +60,29 @@ class Version:
     orders_changed: int
     parts: dict[str, list[Part]]
 
+    def loads(self) -> list[str]:
+        """Loads that added orders, oldest first; their names rise."""
+        return sorted({p.load for p in self.parts[ORDERS]})
+
+
+class Involved(NamedTuple):
+    """What a run of extracts can touch, written once for all of them.
+
+    ``states`` has each order's state before the run, without a date, and one for each extract that changes it.
+    """
+
+    states: DataFrame
+    order_items: DataFrame
+    payments: DataFrame
+    reviews: DataFrame
+    customers: DataFrame
+    locations: DataFrame
+
+
+def _of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is found in ``others``."""
+    return rows.join(others.select(column).hint("merge"), column, "left_semi")
+
 
 def _month(day: str) -> Column:
     return F.trunc(day, "month")
@@ -80,7 +110,7 @@ class ExtractWarehouse:
         rows = [
             (version.number, version.extract_date, version.orders_changed, table, *part)
             for table, parts in version.parts.items()
-            for part in parts or [(None,) * 4]
+            for part in parts or [(None,) * 5]
         ]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{self.root}/_manifests/batch={uuid.uuid4().hex}")
 
@@ -89,18 +119,35 @@ class ExtractWarehouse:
             return "period date, pct double, cpi double, base_cpi double"
         return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_SCHEMAS["order_headers"]) if name == ORDERS else ddl(name)
 
-    def read(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        """Folders of a table, with the columns ``load`` and ``part_month`` that name them."""
+    def _folders(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """All rows in folders of a table, with the columns ``load`` and ``part_month`` that name them."""
         schema = f"{self._schema(name)}, load string, part_month date"
         if not parts:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{name}/load={p.load}" + (f"/part_month={p.month}" if p.month else "") for p in parts]
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
 
+    def _until(self, name: str, version: Version) -> DataFrame:
+        """Rows of all loads up to ``version``, with ``until``: the first of these loads that replaces them, or null."""
+        parts, column = version.parts[name], REPLACED_BY.get(name)
+        rows = self._folders(name, [p for p in parts if not p.replaced]).withColumn("until", F.lit(None).cast("string"))
+        old = [p for p in parts if p.replaced]
+        if not old:
+            return rows
+        folder = f"{self.root}/replaced/{column}"
+        told = self.spark.read.schema(f"{column} string, load string").option("basePath", folder).parquet(*(f"{folder}/load={n}" for n in version.loads()[1:]))
+        loads = told.groupBy(column).agg(F.collect_set("load").alias("loads"))
+        until = F.array_min(F.filter("loads", lambda load: load > F.col("load")))
+        return rows.unionByName(self._folders(name, old).join(loads.hint("merge"), column, "left").withColumn("until", until).drop("loads"))
+
+    def read(self, name: str, version: Version) -> DataFrame:
+        """A table as of ``version``."""
+        return self._until(name, version).where(F.col("until").isNull()).select(*(c.split()[0] for c in self._schema(name).split(", ")))
+
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
         """The ten tables and the price index after ``version``, the latest by default."""
         version = version or self.versions()[-1]
-        return {n: self.read(n, version.parts[n]).drop("load", "part_month") for n in (*DIMENSIONS, PRICE_INDEX, *FACTS)}
+        return {n: self.read(n, version) for n in (*DIMENSIONS, PRICE_INDEX, *FACTS)}
 
     def _write(self, name: str, load: str, rows: DataFrame, by_month: bool = True) -> list[Part]:
         path = f"{self.root}/{name}/load={load}"
@@ -110,101 +157,139 @@ class ExtractWarehouse:
         counts = back.groupBy("part_month").agg(F.count(F.lit(1)), key.cast("long")).collect()
         return [Part(load, *count) for count in counts]
 
-    def _replace(self, name: str, load: str, before: list[Part], months: set[dt.date], gone: DataFrame, added: DataFrame) -> list[Part]:
-        """Write ``months`` again without the rows that match ``gone`` and with those of ``added``; keep the other months."""
-        touched = [p for p in before if p.month in months]
-        kept = self.read(name, touched).drop("load").join(gone, gone.columns, "left_anti")
-        return [p for p in before if p.month not in months] + self._write(name, load, kept.unionByName(added))
+    def _add(self, name: str, load: str, before: list[Part], rows: DataFrame, months: set[dt.date]) -> list[Part]:
+        """Write the rows that a load adds; it replaces earlier ones in ``months`` only."""
+        return [p._replace(replaced=p.replaced or p.month in months) for p in before] + self._write(name, load, rows)
 
     # -- loads ------------------------------------------------------------------------------------
     def first_load(self, x: Extracts, orders: DataFrame, fx_window: tuple[str, str] = D.FX_WINDOW) -> None:
         """Build all tables from ``orders`` and the other extracts in ``x``, unless that was done before."""
         if self.versions():
             return
-        load = uuid.uuid4().hex
+        load = self._name(0)
         fixed = [n for n in (*DIMENSIONS, PRICE_INDEX) if n not in FROM_ORDERS]
 
         def build(name: str) -> list[Part]:
             table = DIMENSION_BUILDERS[name](x, fx_window)
             return self._write(name, load, table if name == PRICE_INDEX else conform(table, name), by_month=False)
 
-        parts = run_parallel({n: (lambda n=n: build(n)) for n in fixed})
-        self._load(x, fx_window, load, Version(-1, None, 0, parts), None, orders.select(*ORDER_COLUMNS))
+        version = Version(0, None, 0, run_parallel({n: (lambda n=n: build(n)) for n in fixed}))
+        version.parts[ORDERS] = self._write(ORDERS, load, orders.select(*ORDER_COLUMNS, _month("order_purchase_timestamp").alias("part_month")))
+        states = self.read(ORDERS, version)
+        dims = self._dimensions(x, fx_window, load, version)
+        version.parts |= run_parallel({
+            "fact_order_item": lambda: self._add_fact("fact_order_item", load, [], FF.fact_order_item(x.order_items, states, dims), dims, set()),
+            "fact_payment": lambda: self._add_fact("fact_payment", load, [], FF.fact_payment(x.payments, states, dims), dims, set()),
+            "fact_review": lambda: self._add_fact("fact_review", load, [], FF.fact_review(x.reviews, states, dims), dims, set()),
+        })
+        version.orders_changed = sum(p.rows for p in version.parts[ORDERS])
+        self._publish(version)
 
     def apply_extracts(self, x: Extracts, extracts: DataFrame, fx_window: tuple[str, str] = D.FX_WINDOW, stop_after: int | None = None) -> None:
         """Apply the extracts in ``extracts`` that are younger than the last applied one, by ascending ``extract_date``.
 
         Repeated rows and file order don't matter. ``stop_after`` ends the run after so many extracts; a later call goes on.
         """
-        last = self.versions()[-1].extract_date
-        days = extracts.select("extract_date").distinct().where(F.lit(True) if last is None else F.col("extract_date") > last)
-        for (day,) in days.orderBy("extract_date").collect()[:stop_after]:
-            of_day = extracts.where(F.col("extract_date") == day)
-            rest = F.max(F.struct(*ORDER_COLUMNS[1:])).alias("state")
-            self._load(x, fx_window, uuid.uuid4().hex, self.versions()[-1], day, of_day.groupBy("order_id").agg(rest).select("order_id", "state.*"))
-
-    def _changed(self, orders: DataFrame, before: Version, load: str) -> DataFrame:
-        """Orders that are new or differ from their last state, with the months of both states, written once."""
-        states = self.read(ORDERS, before.parts.get(ORDERS, []))
-        old = states.select("order_id", F.struct(*ORDER_COLUMNS[1:]).alias("old"), F.col("part_month").alias("old_month"))
-        changed = orders.join(old, "order_id", "left").where(~F.struct(*ORDER_COLUMNS[1:]).eqNullSafe(F.col("old")))
-        path = f"{self.root}/changes/load={load}"
-        changed.select(*ORDER_COLUMNS, _month("order_purchase_timestamp").alias("part_month"), "old_month").write.parquet(path)
-        return self.spark.read.schema(f"{self._schema(ORDERS)}, part_month date, old_month date").parquet(path)
-
-    def _load(self, x: Extracts, fx_window: tuple[str, str], load: str, before: Version, day: dt.date | None, orders: DataFrame) -> None:
-        changed = self._changed(orders, before, load)
-        ids, news = changed.select("order_id"), changed.drop("old_month")
-        months = {m for m, in changed.select(F.explode(F.array("part_month", "old_month"))).distinct().collect() if m is not None}
-        parts = dict(before.parts)
-        parts[ORDERS] = self._replace(ORDERS, load, parts.get(ORDERS, []), months, ids, news)
-        states = self.read(ORDERS, parts[ORDERS]).drop("load", "part_month")
-
-        reviews = x.table("reviews", positioned=False)
-        build = {"dim_order_status": lambda: D.dim_order_status(states), "dim_date": lambda: D.dim_date(states, reviews)}
-        parts |= run_parallel({n: (lambda n=n: self._keyed_as_before(n, load, parts.get(n, []), build[n]())) for n in build})
-
-        dims = dimensions_from({n: self.read(n, parts[n]).drop("load", "part_month") for n in (*DIMENSIONS, PRICE_INDEX)}, fx_window)
-        calendar = dims.dim_date.select("time_sk", _month("cal_date").alias("part_month"))
-        news = news.drop("part_month")
-
-        def add(name: str, rows: DataFrame, months: set[dt.date], gone: DataFrame) -> list[Part]:
-            old, key = parts.get(name, []), primary_key(name)
-            highest = max((p.last_key for p in old), default=0)
-            added = conform(rows.withColumn(key, F.col(key) + highest), name).join(calendar, "time_sk").select(*(c.split()[0] for c in ddl(name).split(", ")), "part_month")
-            return self._replace(name, load, old, months, gone, added)
-
-        def of_orders(name: str, table: str, fact) -> list[Part]:
-            rows = getattr(x, table).join(ids, "order_id", "left_semi")
-            return add(name, fact(rows, news, self._of_customers(dims, news)), months, ids)
+        last = self.versions()[-1]
+        young = extracts if last.extract_date is None else extracts.where(F.col("extract_date") > last.extract_date)
+        days = [day for day, in young.select("extract_date").distinct().orderBy("extract_date").collect()][:stop_after]
+        if days:
+            involved = self._involved(x, young.where(F.col("extract_date") <= days[-1]), last)
+            for day in days:
+                self._apply(x, fx_window, involved, day)
+
+    def _involved(self, x: Extracts, extracts: DataFrame, before: Version) -> Involved:
+        # A review id may stand on several orders, and its first known one counts. So all orders with a review id of
+        # an extract's order take part, with all their reviews, which are counted per order.
+        ids = written(extracts.select("order_id").distinct(), "extracted-orders")
+        reviews = x.reviews.select("ord", "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
+        near = _of(reviews.select("review_id", "order_id"), _of(reviews, ids, "order_id"), "review_id")
+        near = written(near.select("order_id").unionByName(ids).distinct(), "involved-orders")
+
+        state = F.struct(*ORDER_COLUMNS[1:])
+        known = _of(self.read(ORDERS, before), near, "order_id").select("order_id", F.lit(None).cast("date").alias("extract_date"), state.alias("state"))
+        states = known.unionByName(extracts.groupBy("order_id", "extract_date").agg(F.max(state).alias("state")))
+        earlier = F.lag("state").over(Window.partitionBy("order_id").orderBy("extract_date"))
+        changed = F.col("extract_date").isNull() | ~F.col("state").eqNullSafe(F.col("earlier"))
+        states = states.withColumn("earlier", earlier).where(changed).select(
+            "order_id", "extract_date", "state.*", _month("earlier.order_purchase_timestamp").alias("earlier_month")
+        )
+        states = written(states, "involved-states")
+        dims = {n: self.read(n, before) for n in ("dim_customer", "dim_location")}
+        parts = run_parallel({
+            "order_items": lambda: written(_of(x.order_items, ids, "order_id"), "involved-lines"),
+            "payments": lambda: written(_of(x.payments, ids, "order_id"), "involved-payments"),
+            "reviews": lambda: written(_of(reviews, near, "order_id"), "involved-reviews"),
+            "customers": lambda: written(_of(dims["dim_customer"], states, "customer_id"), "involved-customers"),
+            "locations": lambda: written(FF.first_locations(dims["dim_location"]), "first-locations"),
+        })
+        return Involved(states, **parts)
+
+    def _apply(self, x: Extracts, fx_window: tuple[str, str], involved: Involved, day: dt.date) -> None:
+        before = self.versions()[-1]
+        load = self._name(before.number + 1)
+        changed = involved.states.where(F.col("extract_date") == day)
+        news = changed.select(*ORDER_COLUMNS)
+        months = {m for m, in changed.select("earlier_month").distinct().collect() if m is not None}
+        version = Version(before.number + 1, day, changed.count(), dict(before.parts))
+        ids = self._write_replaced(load, changed, "order_id")
+        version.parts[ORDERS] = self._add(ORDERS, load, before.parts[ORDERS], news.withColumn("part_month", _month("order_purchase_timestamp")), months)
+        dims = dataclasses.replace(self._dimensions(x, fx_window, load, version), dim_location=involved.locations)
+
+        def of_orders(name: str, rows: DataFrame, build: Callable[..., DataFrame]) -> list[Part]:
+            own = dataclasses.replace(dims, dim_customer=_of(involved.customers, news, "customer_id").hint("merge"))
+            return self._add_fact(name, load, before.parts[name], build(_of(rows, ids, "order_id"), news, own), dims, months)
 
         def of_reviews() -> list[Part]:
-            # A review id may stand on several orders, and its first known one counts. So all orders with a review
-            # id of a changed order take part, with all their reviews, which are counted per order.
-            own = x.reviews.join(ids, "order_id", "left_semi").select("review_id").distinct()
-            rows = x.reviews.join(own, "review_id", "left_semi")
-            near = rows.select("order_id").distinct()
+            own = self._write_replaced(load, _of(involved.reviews, ids, "order_id"), "review_id")
+            rows = _of(involved.reviews, own, "review_id")
             touched = {m for m, in rows.select(_month("review_creation_date")).distinct().collect()}
-            known = states.join(near, "order_id", "left_semi")
-            fact = FF.fact_review(x.reviews.join(near, "order_id", "left_semi"), known, self._of_customers(dims, known))
-            return add("fact_review", fact.join(own, "review_id", "left_semi"), touched, own)
-
-        parts |= run_parallel({
-            "fact_order_item": lambda: of_orders("fact_order_item", "order_items", FF.fact_order_item),
-            "fact_payment": lambda: of_orders("fact_payment", "payments", FF.fact_payment),
+            rows = _of(involved.reviews, rows, "order_id")
+            until_now = involved.states.where(F.col("extract_date").isNull() | (F.col("extract_date") <= day))
+            latest = F.max(F.struct("extract_date", "customer_id"))["customer_id"].alias("customer_id")
+            known = _of(until_now, rows, "order_id").groupBy("order_id").agg(latest)
+            customers = dataclasses.replace(dims, dim_customer=_of(involved.customers, known, "customer_id").hint("merge"))
+            fact = _of(FF.fact_review(rows, known, customers), own, "review_id")
+            return self._add_fact("fact_review", load, before.parts["fact_review"], fact, dims, touched)
+
+        version.parts |= run_parallel({
+            "fact_order_item": lambda: of_orders("fact_order_item", involved.order_items, FF.fact_order_item),
+            "fact_payment": lambda: of_orders("fact_payment", involved.payments, FF.fact_payment),
             "fact_review": of_reviews,
         })
-        self._publish(Version(before.number + 1, day, changed.count(), parts))
-
-    def _of_customers(self, dims: FF.Dimensions, orders: DataFrame) -> FF.Dimensions:
-        own = dims.dim_customer.join(orders.select("customer_id"), "customer_id", "left_semi")
-        return dataclasses.replace(dims, dim_customer=own)
+        self._publish(version)
+
+    def _name(self, number: int) -> str:
+        return f"{number:06d}-{uuid.uuid4().hex}"
+
+    def _write_replaced(self, load: str, rows: DataFrame, column: str) -> DataFrame:
+        """Write which orders or reviews a load builds anew."""
+        path = f"{self.root}/replaced/{column}/load={load}"
+        rows.select(column).distinct().write.parquet(path)
+        return self.spark.read.schema(f"{column} string").parquet(path)
+
+    def _dimensions(self, x: Extracts, fx_window: tuple[str, str], load: str, version: Version) -> FF.Dimensions:
+        """Bring the dimensions that follow the orders up to date in ``version``; returns all of them."""
+        day = F.to_date("order_purchase_timestamp").alias("order_purchase_timestamp")
+        states = written(self.read(ORDERS, version).select("order_status", day).distinct(), "order-days")
+        build = {"dim_order_status": lambda: D.dim_order_status(states), "dim_date": lambda: D.dim_date(states, x.table("reviews", positioned=False))}
+        version.parts |= run_parallel({n: (lambda n=n: self._keyed_as_before(n, load, version.parts.get(n, []), build[n]())) for n in build})
+        tables = {n: self.read(n, version) for n in (*DIMENSIONS, PRICE_INDEX)}
+        tables |= {n: tables[n].hint("merge") for n in ("dim_customer", "dim_product", "dim_location")}
+        return dimensions_from(tables, fx_window)
+
+    def _add_fact(self, name: str, load: str, before: list[Part], rows: DataFrame, dims: FF.Dimensions, months: set[dt.date]) -> list[Part]:
+        """Add a fact's new rows, with keys above all earlier ones."""
+        key, highest = primary_key(name), max((p.last_key for p in before), default=0)
+        calendar = dims.dim_date.select("time_sk", _month("cal_date").alias("part_month"))
+        rows = conform(rows.withColumn(key, F.col(key) + highest), name).join(F.broadcast(calendar), "time_sk")
+        return self._add(name, load, before, rows.select(*(c.split()[0] for c in ddl(name).split(", ")), "part_month"), months)
 
     def _keyed_as_before(self, name: str, load: str, before: list[Part], rows: DataFrame) -> list[Part]:
         """Write a dimension as small as a calendar or a vocabulary; rows known before keep their keys."""
         key, natural = primary_key(name), FROM_ORDERS[name]
         if before:
-            known = self.read(name, before).select(natural, F.col(key).alias("_known"))
+            known = self._folders(name, before).select(natural, F.col(key).alias("_known"))
             fresh = F.row_number().over(Window.partitionBy(F.col("_known").isNull()).orderBy(natural)) + max(p.last_key for p in before)
             rows = rows.join(known, natural, "left").withColumn(key, F.coalesce("_known", fresh))
         return self._write(name, load, conform(rows, name), by_month=False)
@@ -213,7 +298,7 @@ class ExtractWarehouse:
     def extract_report(self) -> DataFrame:
         """One row per applied extract, from the tables as they were after it.
 
-        Each folder is added up once, however many versions it belongs to; a version's totals are sums over its folders.
+        Each row is read once, however many versions it belongs to: from its load until the one that replaces it.
         """
         versions = [v for v in self.versions() if v.extract_date is not None]
         sums = {
@@ -221,12 +306,14 @@ class ExtractWarehouse:
             "fact_payment": {"payments": F.count(F.lit(1)), "paid": F.sum("amount")},
             "fact_review": {"reviews": F.count(F.lit(1))},
         }
-        report = self.spark.createDataFrame([(v.extract_date, v.orders_changed) for v in versions], "extract_date date, orders_changed bigint")
-        for name, measures in sums.items():
-            folders = list({(p.load, p.month): p for v in versions for p in v.parts[name]}.values())
-            each = self.read(name, folders).groupBy("load", "part_month").agg(*(c.alias(n) for n, c in measures.items()))
-            held = self.spark.createDataFrame([(v.extract_date, p.load, p.month) for v in versions for p in v.parts[name]], "extract_date date, load string, part_month date")
-            total = held.join(each, ["load", "part_month"]).groupBy("extract_date").agg(*(F.sum(n).alias(n) for n in measures))
+        rows = [(v.extract_date, v.orders_changed, max(v.loads(), default="")) for v in versions]
+        dated = self.spark.createDataFrame(rows, "extract_date date, orders_changed bigint, last_load string")
+        report = dated.drop("last_load")
+        for name, measures in sums.items() if versions else ():
+            each = self._until(name, versions[-1]).groupBy("load", "until").agg(*(c.alias(n) for n, c in measures.items()))
+            held = (F.col("load") <= F.col("last_load")) & (F.col("until").isNull() | (F.col("until") > F.col("last_load")))
+            total = each.join(F.broadcast(dated), held).groupBy("extract_date").agg(*(F.sum(n).alias(n) for n in measures))
             report = report.join(total, "extract_date", "left")
         kinds = {n: "decimal(22,2)" if n in ("revenue", "paid") else "bigint" for own in sums.values() for n in own}
-        return report.select("extract_date", "orders_changed", *(F.coalesce(n, F.lit(0)).cast(kind).alias(n) for n, kind in kinds.items()))
+        found = [F.coalesce(n, F.lit(0)) if n in report.columns else F.lit(0) for n in kinds]
+        return report.select("extract_date", "orders_changed", *(c.cast(kind).alias(n) for c, (n, kind) in zip(found, kinds.items(), strict=True)))

@@ -82,3 +82,19 @@ def test_an_applied_extract_changes_nothing_again(loaded):
     # Months that no changed order touches keep their folders.
     first, second = before[0].parts["fact_order_item"], before[1].parts["fact_order_item"]
     assert set(first) & set(second)
+
+
+def test_a_load_writes_only_what_its_orders_touch(spark, loaded):
+    _, _, wh = loaded
+    first, second = wh.versions()[:2]
+    load = second.loads()[-1]
+    assert sum(p.rows for p in second.parts["order_states"] if p.load == load) == second.orders_changed
+    assert [p[:4] for p in second.parts["fact_payment"] if p.load != load] == [p[:4] for p in first.parts["fact_payment"]]
+
+
+def test_growing_tables_are_joined_without_sending_them_to_all_executors(spark):
+    from starmart.plans.extract_loads import _of
+
+    ids = spark.range(3).selectExpr("cast(id AS string) AS order_id")
+    plan = _of(ids, ids, "order_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
