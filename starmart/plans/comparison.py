@@ -6,7 +6,7 @@ natural keys, and a dimension key in a fact stands for the row that it names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.schema import DIMENSIONS, FACTS, FOREIGN_KEYS, TABLES, primary_key
@@ -43,20 +43,30 @@ def _dimension_changes(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _fact_changes(name: str, old: DataFrame, new: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def _renamed(name: str, rows: DataFrame) -> DataFrame:
+    """Keys of a dimension that are not the common key of their row; written, so that few are joined as few."""
+    key = primary_key(name)
+    return written(rows.where(F.col("named") != F.col(key)).select(key, "in_new", "named"), f"renamed-{name}")
+
+
+def _fact_changes(name: str, old: DataFrame, new: DataFrame, renamed: dict[str, DataFrame]) -> DataFrame:
     keys = FACT_KEYS[name]
     named = {column: dimension for fact, column, dimension in FOREIGN_KEYS if fact == name}
 
     def side(rows: DataFrame, label: str, is_new: bool) -> DataFrame:
         rows = rows.withColumn(label, F.struct(*rows.columns))
         for column, dimension in named.items():
-            of_side = dimensions[dimension].where(F.col("in_new") == is_new)
+            of_side = renamed[dimension].where(F.col("in_new") == is_new)
             rows = rows.join(of_side.select(F.col(primary_key(dimension)).alias(column), F.col("named").alias(f"_{column}")), column, "left")
-            rows = rows.drop(column).withColumnRenamed(f"_{column}", column)
-        return rows.select(*keys, label, F.struct(*(c for c in _values(name) if c not in keys)).alias(f"{label}_values"))
+            rows = rows.withColumn(column, F.coalesce(f"_{column}", column)).drop(f"_{column}")
+        return rows.select(*keys, label, F.struct(*(c for c in named if c not in keys)).alias(f"{label}_named"))
+
+    def differ(column: str) -> Column:
+        of = "_named" if column in named else ""
+        return ~F.col(f"old{of}.{column}").eqNullSafe(F.col(f"new{of}.{column}"))
 
     pairs = side(old, "old", False).join(side(new, "new", True), list(keys), "full_outer")
-    differs = [F.when(~F.col(f"old_values.{c}").eqNullSafe(F.col(f"new_values.{c}")), c) for c in _values(name) if c not in keys]
+    differs = [F.when(differ(c), c) for c in _values(name) if c not in keys]
     matched = F.col("old").isNotNull() & F.col("new").isNotNull()
     columns = F.when(matched, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("columns") > 0, "changed")
@@ -72,9 +82,10 @@ def compare_versions(old: dict[str, DataFrame], new: dict[str, DataFrame], folde
     """
     spark = next(iter(new.values())).sparkSession
     dimensions = run_parallel({n: (lambda n=n: written(_dimension(n, old[n], new[n]), f"compared-{n}")) for n in DIMENSIONS})
+    renamed = run_parallel({n: (lambda n=n: _renamed(n, dimensions[n])) for n in DIMENSIONS})
 
     def count(name: str) -> list[tuple[str, str, str, int]]:
-        changes = _fact_changes(name, old[name], new[name], dimensions) if name in FACTS else _dimension_changes(name, dimensions[name])
+        changes = _fact_changes(name, old[name], new[name], renamed) if name in FACTS else _dimension_changes(name, dimensions[name])
         changes.write.parquet(f"{folder}/{name}")
         told = spark.read.schema(changes.schema).parquet(f"{folder}/{name}")
         each = told.select("change", F.explode(F.concat(F.array(F.lit("*")), "columns")).alias("column"))

@@ -66,14 +66,17 @@ class Version:
 
 
 class Involved(NamedTuple):
-    """What a run of extracts can touch, written once for all of them.
+    """What each extract of a run needs, found once for all of them and told apart by ``extract_date``.
 
-    ``states`` has each order's state before the run, without a date, and one for each extract that changes it.
+    ``changed`` has the new states of orders, ``reviews`` all reviews of ``reviewed`` orders: those that share a review
+    id with a changed one. ``replaced_reviews`` are the ids on changed orders.
     """
 
-    states: DataFrame
+    changed: DataFrame
     order_items: DataFrame
     payments: DataFrame
+    replaced_reviews: DataFrame
+    reviewed: DataFrame
     reviews: DataFrame
     customers: DataFrame
     locations: DataFrame
@@ -84,10 +87,24 @@ def _of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return rows.join(others.select(column).hint("merge"), column, "left_semi")
 
 
+def _each(rows: DataFrame, days: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each ``extract_date`` that ``days`` has for their ``column``."""
+    return rows.join(days.select(column, "extract_date").distinct().hint("merge"), column)
+
+
 def _month(day: str) -> Column:
     return F.trunc(day, "month")
 
 
+def _per_day(orders: DataFrame, n: Column) -> DataFrame:
+    return orders.select("order_status", F.to_date("order_purchase_timestamp").alias("order_purchase_timestamp"), n.alias("n"))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Number of orders per status and purchase day, without zeros."""
+    return written(rows.groupBy("order_status", "order_purchase_timestamp").agg(F.sum("n").alias("n")).where("n > 0"), "orders-per-day")
+
+
 class ExtractWarehouse:
     """The ten tables under ``root``, as of the first load and of every extract applied since."""
 
@@ -176,7 +193,7 @@ class ExtractWarehouse:
         version = Version(0, None, 0, run_parallel({n: (lambda n=n: build(n)) for n in fixed}))
         version.parts[ORDERS] = self._write(ORDERS, load, orders.select(*ORDER_COLUMNS, _month("order_purchase_timestamp").alias("part_month")))
         states = self.read(ORDERS, version)
-        dims = self._dimensions(x, fx_window, load, version)
+        dims = self._dimensions(x, fx_window, load, version, _counted(_per_day(states, F.lit(1))))
         version.parts |= run_parallel({
             "fact_order_item": lambda: self._add_fact("fact_order_item", load, [], FF.fact_order_item(x.order_items, states, dims), dims, set()),
             "fact_payment": lambda: self._add_fact("fact_payment", load, [], FF.fact_payment(x.payments, states, dims), dims, set()),
@@ -195,8 +212,9 @@ class ExtractWarehouse:
         days = [day for day, in young.select("extract_date").distinct().orderBy("extract_date").collect()][:stop_after]
         if days:
             involved = self._involved(x, young.where(F.col("extract_date") <= days[-1]), last)
+            orders = _counted(_per_day(self.read(ORDERS, last), F.lit(1)))
             for day in days:
-                self._apply(x, fx_window, involved, day)
+                orders = self._apply(x, fx_window, involved, day, orders)
 
     def _involved(self, x: Extracts, extracts: DataFrame, before: Version) -> Involved:
         # A review id may stand on several orders, and its first known one counts. So all orders with a review id of
@@ -204,75 +222,70 @@ class ExtractWarehouse:
         ids = written(extracts.select("order_id").distinct(), "extracted-orders")
         reviews = x.reviews.select("ord", "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
         near = _of(reviews.select("review_id", "order_id"), _of(reviews, ids, "order_id"), "review_id")
-        near = written(near.select("order_id").unionByName(ids).distinct(), "involved-orders")
+        near = written(near.select("order_id").unionByName(ids).distinct(), "near-orders")
+        reviews = written(_of(reviews, near, "order_id"), "near-reviews")
 
         state = F.struct(*ORDER_COLUMNS[1:])
         known = _of(self.read(ORDERS, before), near, "order_id").select("order_id", F.lit(None).cast("date").alias("extract_date"), state.alias("state"))
         states = known.unionByName(extracts.groupBy("order_id", "extract_date").agg(F.max(state).alias("state")))
-        earlier = F.lag("state").over(Window.partitionBy("order_id").orderBy("extract_date"))
-        changed = F.col("extract_date").isNull() | ~F.col("state").eqNullSafe(F.col("earlier"))
-        states = states.withColumn("earlier", earlier).where(changed).select(
-            "order_id", "extract_date", "state.*", _month("earlier.order_purchase_timestamp").alias("earlier_month")
-        )
-        states = written(states, "involved-states")
+        states = states.withColumn("earlier", F.lag("state").over(Window.partitionBy("order_id").orderBy("extract_date")))
+        states = written(states.where(F.col("extract_date").isNull() | ~F.col("state").eqNullSafe(F.col("earlier"))), "near-states")
+        changed = states.where(F.col("extract_date").isNotNull()).select("order_id", "extract_date", "state.*", "earlier")
+
+        replaced = written(_each(reviews, changed, "order_id").select("review_id", "extract_date").distinct(), "replaced-reviews")
+        asked = _each(reviews.select("review_id", "order_id"), replaced, "review_id").select("order_id", F.col("extract_date").alias("day")).distinct()
+        latest = F.max(F.struct("extract_date", "state.customer_id"))["customer_id"].alias("customer_id")
+        until = F.col("extract_date").isNull() | (F.col("extract_date") <= F.col("day"))
+        reviewed = states.select("order_id", "extract_date", "state").join(asked.hint("merge"), "order_id").where(until).groupBy("order_id", "day").agg(latest)
+        reviewed = written(reviewed.withColumnRenamed("day", "extract_date"), "reviewed-orders")
+        buyers = changed.select("customer_id", "extract_date").unionByName(reviewed.select("customer_id", "extract_date"))
         dims = {n: self.read(n, before) for n in ("dim_customer", "dim_location")}
-        parts = run_parallel({
-            "order_items": lambda: written(_of(x.order_items, ids, "order_id"), "involved-lines"),
-            "payments": lambda: written(_of(x.payments, ids, "order_id"), "involved-payments"),
-            "reviews": lambda: written(_of(reviews, near, "order_id"), "involved-reviews"),
-            "customers": lambda: written(_of(dims["dim_customer"], states, "customer_id"), "involved-customers"),
+        return Involved(changed=changed, replaced_reviews=replaced, reviewed=reviewed, **run_parallel({
+            "order_items": lambda: written(_each(x.order_items, changed, "order_id"), "extracts-lines"),
+            "payments": lambda: written(_each(x.payments, changed, "order_id"), "extracts-payments"),
+            "reviews": lambda: written(_each(reviews, reviewed, "order_id"), "extracts-reviews"),
+            "customers": lambda: written(_each(dims["dim_customer"], buyers, "customer_id"), "extracts-customers"),
             "locations": lambda: written(FF.first_locations(dims["dim_location"]), "first-locations"),
-        })
-        return Involved(states, **parts)
+        }))
 
-    def _apply(self, x: Extracts, fx_window: tuple[str, str], involved: Involved, day: dt.date) -> None:
+    def _apply(self, x: Extracts, fx_window: tuple[str, str], involved: Involved, day: dt.date, orders: DataFrame) -> DataFrame:
+        """Apply one extract; ``orders`` counts them per status and day before it, the result after it."""
         before = self.versions()[-1]
         load = self._name(before.number + 1)
-        changed = involved.states.where(F.col("extract_date") == day)
-        news = changed.select(*ORDER_COLUMNS)
-        months = {m for m, in changed.select("earlier_month").distinct().collect() if m is not None}
-        version = Version(before.number + 1, day, changed.count(), dict(before.parts))
-        ids = self._write_replaced(load, changed, "order_id")
+        own = Involved(*(f if n == "locations" else f.where(F.col("extract_date") == day).drop("extract_date") for n, f in involved._asdict().items()))
+        news = own.changed.select(*ORDER_COLUMNS)
+        earlier = own.changed.where(F.col("earlier").isNotNull()).select("earlier.*")
+        months = {m for m, in earlier.select(_month("order_purchase_timestamp")).distinct().collect()}
+        touched = {m for m, in own.reviews.select(_month("review_creation_date")).distinct().collect()}
+        version = Version(before.number + 1, day, own.changed.count(), dict(before.parts))
+        self._write_replaced(load, news, "order_id")
+        self._write_replaced(load, own.replaced_reviews, "review_id")
         version.parts[ORDERS] = self._add(ORDERS, load, before.parts[ORDERS], news.withColumn("part_month", _month("order_purchase_timestamp")), months)
-        dims = dataclasses.replace(self._dimensions(x, fx_window, load, version), dim_location=involved.locations)
-
-        def of_orders(name: str, rows: DataFrame, build: Callable[..., DataFrame]) -> list[Part]:
-            own = dataclasses.replace(dims, dim_customer=_of(involved.customers, news, "customer_id").hint("merge"))
-            return self._add_fact(name, load, before.parts[name], build(_of(rows, ids, "order_id"), news, own), dims, months)
-
-        def of_reviews() -> list[Part]:
-            own = self._write_replaced(load, _of(involved.reviews, ids, "order_id"), "review_id")
-            rows = _of(involved.reviews, own, "review_id")
-            touched = {m for m, in rows.select(_month("review_creation_date")).distinct().collect()}
-            rows = _of(involved.reviews, rows, "order_id")
-            until_now = involved.states.where(F.col("extract_date").isNull() | (F.col("extract_date") <= day))
-            latest = F.max(F.struct("extract_date", "customer_id"))["customer_id"].alias("customer_id")
-            known = _of(until_now, rows, "order_id").groupBy("order_id").agg(latest)
-            customers = dataclasses.replace(dims, dim_customer=_of(involved.customers, known, "customer_id").hint("merge"))
-            fact = _of(FF.fact_review(rows, known, customers), own, "review_id")
-            return self._add_fact("fact_review", load, before.parts["fact_review"], fact, dims, touched)
+        orders = _counted(orders.unionByName(_per_day(news, F.lit(1))).unionByName(_per_day(earlier, F.lit(-1))))
+        dims = self._dimensions(x, fx_window, load, version, orders)
+        dims = dataclasses.replace(dims, dim_location=own.locations, dim_customer=own.customers.hint("merge"))
+
+        def add(name: str, rows: DataFrame, months: set[dt.date]) -> list[Part]:
+            return self._add_fact(name, load, before.parts[name], rows, dims, months)
 
         version.parts |= run_parallel({
-            "fact_order_item": lambda: of_orders("fact_order_item", involved.order_items, FF.fact_order_item),
-            "fact_payment": lambda: of_orders("fact_payment", involved.payments, FF.fact_payment),
-            "fact_review": of_reviews,
+            "fact_order_item": lambda: add("fact_order_item", FF.fact_order_item(own.order_items, news, dims), months),
+            "fact_payment": lambda: add("fact_payment", FF.fact_payment(own.payments, news, dims), months),
+            "fact_review": lambda: add("fact_review", _of(FF.fact_review(own.reviews, own.reviewed, dims), own.replaced_reviews, "review_id"), touched),
         })
         self._publish(version)
+        return orders
 
     def _name(self, number: int) -> str:
         return f"{number:06d}-{uuid.uuid4().hex}"
 
-    def _write_replaced(self, load: str, rows: DataFrame, column: str) -> DataFrame:
+    def _write_replaced(self, load: str, rows: DataFrame, column: str) -> None:
         """Write which orders or reviews a load builds anew."""
-        path = f"{self.root}/replaced/{column}/load={load}"
-        rows.select(column).distinct().write.parquet(path)
-        return self.spark.read.schema(f"{column} string").parquet(path)
+        rows.select(column).write.parquet(f"{self.root}/replaced/{column}/load={load}")
 
-    def _dimensions(self, x: Extracts, fx_window: tuple[str, str], load: str, version: Version) -> FF.Dimensions:
+    def _dimensions(self, x: Extracts, fx_window: tuple[str, str], load: str, version: Version, orders: DataFrame) -> FF.Dimensions:
         """Bring the dimensions that follow the orders up to date in ``version``; returns all of them."""
-        day = F.to_date("order_purchase_timestamp").alias("order_purchase_timestamp")
-        states = written(self.read(ORDERS, version).select("order_status", day).distinct(), "order-days")
-        build = {"dim_order_status": lambda: D.dim_order_status(states), "dim_date": lambda: D.dim_date(states, x.table("reviews", positioned=False))}
+        build = {"dim_order_status": lambda: D.dim_order_status(orders), "dim_date": lambda: D.dim_date(orders, x.table("reviews", positioned=False))}
         version.parts |= run_parallel({n: (lambda n=n: self._keyed_as_before(n, load, version.parts.get(n, []), build[n]())) for n in build})
         tables = {n: self.read(n, version) for n in (*DIMENSIONS, PRICE_INDEX)}
         tables |= {n: tables[n].hint("merge") for n in ("dim_customer", "dim_product", "dim_location")}

@@ -71,3 +71,12 @@ def test_swapped_and_equal_versions(versions):
     swap = {"added": "removed", "removed": "added", "changed": "changed"}
     assert forth == {(t, swap[k], c): n for (t, k, c), n in back.items()}
     assert set(compared(old, old)[0].values()) == {0}
+
+
+def test_only_keys_that_changed_are_looked_up_for_facts(versions):
+    from starmart.plans.comparison import _dimension, _renamed
+
+    old, new = versions
+    renamed = {n: _renamed(n, _dimension(n, old[n], new[n])) for n in ("dim_product", "dim_seller")}
+    assert renamed["dim_product"].count() == 0
+    assert renamed["dim_seller"].where("in_new").count() == renamed["dim_seller"].count() == new["dim_seller"].count()
