@@ -4,8 +4,8 @@ Both tokenizers cut a text's bytes. Where tokens of both end together, the text
 stretches that are whole tokens on either side. The ends are intersected by galloping: each end of the shorter
 list is searched in the longer one by steps that double, then by halving.
 
-The tokenizers never join a letter with a space after it, so texts are encoded in runs from one such space to the
-next, and a run's tokens are remembered.
+The tokenizers never join a letter with a space after it, so no group crosses such a space. Texts are encoded and
+aligned in runs from one such space to the next, and a run's groups are remembered.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, compress, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -47,46 +49,49 @@ class TokenPair:
             if _SPACE in name.lstrip(_SPACE):
                 raise ValueError(f"{pieces} has pieces across spaces")
             self._bytes[1].append(bytes([int(name[3:5], 16)]) if self._second.is_byte(i) else name.replace(_SPACE, " ").encode())
-        self._lengths = [np.array([len(b) for b in side], np.uint64) << np.uint64(32) for side in self._bytes]
+        self._lengths = [np.array([len(b) for b in side], np.int64) for side in self._bytes]
         self.sizes = len(self._bytes[0]), len(self._bytes[1])
-        self._known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-        # From one space after a letter or mark to the next, with any other white space in between.
-        self._runs = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+").findall
-
-    def _encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """Ids with byte lengths in their upper halves; None where tokens don't spell out the text. Texts begin with a space."""
-        first = [e.ids for e in self._first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self._second.encode([t[1:] for t in texts], num_threads=1)
-        for text, *ids in zip(texts, first, second, strict=True):
-            data = text.encode()
-            if all(b"".join(map(names.__getitem__, own)) == data for names, own in zip(self._bytes, ids, strict=True)):
-                yield tuple((np.array(own, np.uint64) | lengths[own]).tobytes() for lengths, own in zip(self._lengths, ids, strict=True))
-            else:
-                yield None
-
-    def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None]:
-        """For each text, the ids and end bytes of both tokenizers; None for null, empty and unfaithfully encoded texts."""
-        first, second = self._known
-        if len(first) > _REMEMBERED:
-            first.clear(), second.clear()
-        runs = [self._runs(" " + t) if t else [] for t in texts]
-        new = list({run for own in runs for run in own if run not in first})
-        for run, found in zip(new, self._encode(new) if new else (), strict=True):
-            first[run], second[run] = found or (None, None)
+        self._decimals = _decimals(self.sizes[0]), _decimals(self.sizes[1])
+        # A link's code, and how many tokens its group has on either side.
+        self._link = np.dtype([("link", np.min_scalar_type(self.sizes[0] * self.sizes[1])), ("a", np.uint32), ("b", np.uint32)])
+        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self._runs = re.compile(r" (?<=\S )").split  # at each space after a letter or mark
+
+    def _align(self, runs: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Written groups and links of each run with a space before it; None where tokens don't spell it out."""
+        spaced = [" " + run for run in runs]
+        first = [e.ids for e in self._first.encode_batch_fast(spaced, add_special_tokens=False)]
+        second = self._second.encode(runs, num_threads=1)  # adds the space itself
+        name_a, name_b = (names.__getitem__ for names in self._bytes)
+        spelt = [b"".join(map(name_a, a)) == b"".join(map(name_b, b)) == run.encode() for run, a, b in zip(spaced, first, second, strict=True)]
+        sides = [list(compress(side, spelt)) for side in (first, second)]
+        if not sides[0]:
+            yield from (None for _ in runs)
+            return
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in sides)
+        at_a, at_b = common_ends(*(np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b), strict=True)))
+        last = np.searchsorted(at_a, np.cumsum([len(ids) for ids in sides[0]]) - 1)  # each run's last group
+        links = np.empty(len(at_a), self._link)
+        links["link"] = a[at_a] * self.sizes[1] + b[at_b]
+        links["a"], links["b"] = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        data, stops = links.tobytes(), ((last + 1) * links.itemsize).tolist()
+        found = zip(_written_groups(a, b, at_a, at_b, last, self._decimals), (data[i:j] for i, j in pairwise([0, *stops])), strict=True)
+        yield from (next(found) if whole else None for whole in spelt)
+
+    def groups(self, texts: list[str | None]) -> Iterator[tuple[bytes, np.ndarray]]:
+        """For each text, its groups in writing and its links; empty for null, empty and unfaithfully encoded texts."""
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        runs = [self._runs(t) if t else [] for t in texts]
+        new = list(set().union(*runs).difference(self._known))
+        self._known.update(zip(new, self._align(new), strict=True))
         for text, own in zip(texts, runs, strict=True):
-            if not text:
-                yield None
-                continue
             try:
-                sides = b"".join(map(first.__getitem__, own)), b"".join(map(second.__getitem__, own))
+                found = list(map(self._known.__getitem__, own))
+                told, linked = b";".join(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found))
             except TypeError:  # a run is not spelt out alone; the whole text decides
-                sides = next(self._encode([" " + text]))
-            if sides is None:
-                yield None
-                continue
-            a, b = (np.frombuffer(s, np.uint64) for s in sides)
-            low, up = np.uint64(0xFFFFFFFF), np.uint64(32)
-            yield (a & low).astype(np.int64), np.cumsum(a >> up).astype(np.int64), (b & low).astype(np.int64), np.cumsum(b >> up).astype(np.int64)
+                told, linked = next(self._align([text])) or (b"", b"")
+            yield told, np.frombuffer(linked, self._link)
 
 
 def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +128,15 @@ def _decimals(size: int) -> np.ndarray:
     return np.array([str(i) for i in range(size)], "S8").view(np.uint64)
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, names: tuple[np.ndarray, np.ndarray]) -> bytes:
-    """``a1,a2|b1;a3|b2,b3``: both sides' ids of each group."""
+def _written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, last: np.ndarray, names: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """``a1,a2|b1;a3|b2,b3``: both sides' ids of each group, in one piece up to each of the ``last`` groups."""
     sizes_a, sizes_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+    signs_a, signs_b = (np.full(len(side), ord(","), np.uint64) for side in (a, b))
+    signs_a[at_a], signs_b[at_b], signs_b[at_b[last]] = ord("|"), ord(";"), ord("\n")
     out = np.empty(len(a) + len(b), np.uint64)
-    mark = lambda n, ends, sign: np.where(np.isin(np.arange(n), ends, assume_unique=True), ord(sign), ord(",")).astype(np.uint64) << np.uint64(56)
-    out[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = names[0][a] | mark(len(a), at_a, "|")
-    out[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = names[1][b] | mark(len(b), at_b, ";")
-    return out.tobytes().translate(None, b"\0")[:-1]
+    out[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = names[0][a] | signs_a << np.uint64(56)
+    out[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = names[1][b] | signs_b << np.uint64(56)
+    return out.tobytes().translate(None, b"\0").split(b"\n")[:-1]
 
 
 def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -147,21 +153,13 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = TokenPair(byte_level, pieces)
-        names = _decimals(both.sizes[0]), _decimals(both.sizes[1])
-        code = np.min_scalar_type(both.sizes[0] * both.sizes[1])
         block, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for found in both.tokens(part.column(1).to_pylist()):
-                    if found is None:
-                        rows.append((0, 0, 0, "", b"", block))
-                        continue
-                    a, ends_a, b, ends_b = found
-                    at_a, at_b = common_ends(ends_a, ends_b)
-                    links = (a[at_a] * both.sizes[1] + b[at_b]).astype(code)
-                    rows.append((len(a), len(b), len(links), _written_groups(a, b, at_a, at_b, names).decode(), links.tobytes(), block))
+                for groups, links in both.groups(part.column(1).to_pylist()):
+                    rows.append((int(links["a"].sum()), int(links["b"].sum()), len(links), groups, links["link"].tobytes(), block))
                     held += len(links)
                     if held >= _BLOCK:
                         block, held = block + 1, 0

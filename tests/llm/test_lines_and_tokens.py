@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import alignment
 from starmart.llm.alignment import TokenPair, common_ends, link_frequencies, token_groups
 from starmart.llm.repeated_lines import without_repeated_lines
 from starmart.llm.spellings import spelling_variants
@@ -156,3 +157,13 @@ def test_alignment_matches_whole_texts(spark, data_dir, tokenizers):
     found = link_frequencies(written(token_groups(docs(spark, rows), *tokenizers), "groups"), *tokenizers)
     assert sorted(map(tuple, found.collect()), key=str) == plain_alignment(rows, tokenizers)
     assert link_frequencies(written(token_groups(docs(spark, []), *tokenizers), "groups"), *tokenizers).count() == 0
+
+
+def test_repeated_words_are_aligned_once(tokenizers, monkeypatch):
+    aligned = []
+    monkeypatch.setattr(alignment, "common_ends", lambda one, other: aligned.append(len(one)) or common_ends(one, other))
+    both = TokenPair(*tokenizers)
+    text = "every word stands here again " * 500 + "end"
+    (told, links), (empty, none) = both.groups([text, None])
+    assert told.count(b";") + 1 == len(links) >= 2501 and sum(aligned) < 50
+    assert (empty, len(none)) == (b"", 0)
