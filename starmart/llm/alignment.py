@@ -5,7 +5,7 @@ stretches that are whole tokens on either side. The ends are intersected by gall
 list is searched in the longer one by steps that double, then by halving.
 
 The tokenizers never join a letter with a space after it, so no group crosses such a space. Texts are encoded and
-aligned in runs from one such space to the next, and a run's groups are remembered.
+aligned in runs from one such space to the next, and a run's tokens are remembered in their groups.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain, compress, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from starmart.llm.packing import _byte_letters
 from starmart.session import written
 
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 _BLOCK = 4_000_000
 _SPACE = "▁"
 
@@ -51,14 +50,14 @@ class TokenPair:
             self._bytes[1].append(bytes([int(name[3:5], 16)]) if self._second.is_byte(i) else name.replace(_SPACE, " ").encode())
         self._lengths = [np.array([len(b) for b in side], np.int64) for side in self._bytes]
         self.sizes = len(self._bytes[0]), len(self._bytes[1])
-        self._decimals = _decimals(self.sizes[0]), _decimals(self.sizes[1])
-        # A link's code, and how many tokens its group has on either side.
-        self._link = np.dtype([("link", np.min_scalar_type(self.sizes[0] * self.sizes[1])), ("a", np.uint32), ("b", np.uint32)])
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        # Tokens are held as 2 * id, with the second side's ids after the first's, plus 1 for the last one in a group.
+        self._names = np.concatenate([_decimals(size, ends) for size, ends in zip(self.sizes, "|;", strict=True)])
+        self._code = np.min_scalar_type(self.sizes[0] * self.sizes[1])
+        self._known: dict[str, bytes | None] = {}
         self._runs = re.compile(r" (?<=\S )").split  # at each space after a letter or mark
 
-    def _align(self, runs: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """Written groups and links of each run with a space before it; None where tokens don't spell it out."""
+    def _align(self, runs: list[str]) -> Iterator[bytes | None]:
+        """Tokens of each run with a space before it, group by group; None where they don't spell it out."""
         spaced = [" " + run for run in runs]
         first = [e.ids for e in self._first.encode_batch_fast(spaced, add_special_tokens=False)]
         second = self._second.encode(runs, num_threads=1)  # adds the space itself
@@ -70,16 +69,22 @@ class TokenPair:
             return
         a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in sides)
         at_a, at_b = common_ends(*(np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b), strict=True)))
-        last = np.searchsorted(at_a, np.cumsum([len(ids) for ids in sides[0]]) - 1)  # each run's last group
-        links = np.empty(len(at_a), self._link)
-        links["link"] = a[at_a] * self.sizes[1] + b[at_b]
-        links["a"], links["b"] = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
-        data, stops = links.tobytes(), ((last + 1) * links.itemsize).tolist()
-        found = zip(_written_groups(a, b, at_a, at_b, last, self._decimals), (data[i:j] for i, j in pairwise([0, *stops])), strict=True)
+        sizes_a, sizes_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        tokens = np.empty(len(a) + len(b), np.uint32)
+        a, b = 2 * a, 2 * (b + self.sizes[0])
+        a[at_a] += 1
+        b[at_b] += 1
+        tokens[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = a
+        tokens[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = b
+        data, stops = tokens.tobytes(), np.cumsum([4 * (len(x) + len(y)) for x, y in zip(*sides, strict=True)]).tolist()
+        found = (data[i:j] for i, j in pairwise([0, *stops]))
         yield from (next(found) if whole else None for whole in spelt)
 
-    def groups(self, texts: list[str | None]) -> Iterator[tuple[bytes, np.ndarray]]:
-        """For each text, its groups in writing and its links; empty for null, empty and unfaithfully encoded texts."""
+    def groups(self, texts: list[str | None]) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+        """For each text, both numbers of tokens, its groups in writing and its links.
+
+        Zeros and empty for null, empty and unfaithfully encoded texts.
+        """
         if len(self._known) > _REMEMBERED:
             self._known.clear()
         runs = [self._runs(t) if t else [] for t in texts]
@@ -87,11 +92,14 @@ class TokenPair:
         self._known.update(zip(new, self._align(new), strict=True))
         for text, own in zip(texts, runs, strict=True):
             try:
-                found = list(map(self._known.__getitem__, own))
-                told, linked = b";".join(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found))
+                data = b"".join(map(self._known.__getitem__, own))
             except TypeError:  # a run is not spelt out alone; the whole text decides
-                told, linked = next(self._align([text])) or (b"", b"")
-            yield told, np.frombuffer(linked, self._link)
+                data = next(self._align([text])) or b""
+            tokens = np.frombuffer(data, np.uint32)
+            n_a = int(np.count_nonzero(tokens < 2 * self.sizes[0]))
+            ends = tokens[tokens % 2 == 1].astype(np.int64) // 2
+            links = ends[::2] * self.sizes[1] + ends[1::2] - self.sizes[0]
+            yield n_a, len(tokens) - n_a, self._names[tokens].tobytes().translate(None, b"\0")[:-1], links.astype(self._code)
 
 
 def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,20 +131,10 @@ def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndar
     return here, high[here] - 1
 
 
-def _decimals(size: int) -> np.ndarray:
-    """Ids in decimal, up to seven digits, as eight bytes that end with a zero byte for a separator."""
-    return np.array([str(i) for i in range(size)], "S8").view(np.uint64)
-
-
-def _written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, last: np.ndarray, names: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
-    """``a1,a2|b1;a3|b2,b3``: both sides' ids of each group, in one piece up to each of the ``last`` groups."""
-    sizes_a, sizes_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
-    signs_a, signs_b = (np.full(len(side), ord(","), np.uint64) for side in (a, b))
-    signs_a[at_a], signs_b[at_b], signs_b[at_b[last]] = ord("|"), ord(";"), ord("\n")
-    out = np.empty(len(a) + len(b), np.uint64)
-    out[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = names[0][a] | signs_a << np.uint64(56)
-    out[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = names[1][b] | signs_b << np.uint64(56)
-    return out.tobytes().translate(None, b"\0").split(b"\n")[:-1]
+def _decimals(size: int, end: str) -> np.ndarray:
+    """Each id in decimal, up to seven digits, before a comma and before ``end``, as eight bytes with zeros between."""
+    digits = np.array([str(i) for i in range(size)], "S8").view(np.uint64)
+    return np.column_stack([digits | np.uint64(ord(sign) << 56) for sign in (",", end)]).ravel()
 
 
 def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -158,8 +156,8 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for groups, links in both.groups(part.column(1).to_pylist()):
-                    rows.append((int(links["a"].sum()), int(links["b"].sum()), len(links), groups, links["link"].tobytes(), block))
+                for n_a, n_b, groups, links in both.groups(part.column(1).to_pylist()):
+                    rows.append((n_a, n_b, len(links), groups, links.tobytes(), block))
                     held += len(links)
                     if held >= _BLOCK:
                         block, held = block + 1, 0

@@ -164,6 +164,6 @@ def test_repeated_words_are_aligned_once(tokenizers, monkeypatch):
     monkeypatch.setattr(alignment, "common_ends", lambda one, other: aligned.append(len(one)) or common_ends(one, other))
     both = TokenPair(*tokenizers)
     text = "every word stands here again " * 500 + "end"
-    (told, links), (empty, none) = both.groups([text, None])
+    (_, _, told, links), (*counts, empty, none) = both.groups([text, None])
     assert told.count(b";") + 1 == len(links) >= 2501 and sum(aligned) < 50
-    assert (empty, len(none)) == (b"", 0)
+    assert (counts, empty, len(none)) == ([0, 0], b"", 0)
